@@ -80,13 +80,13 @@ def group_stats(df: DataFrame, by: list[str], c: str, scale: int | None = None,
 
 
 def distinct_counts(df: DataFrame, by: list[str], c: str, name: str = "total") -> DataFrame:
-    """Number of distinct non-NULL values of `c` per group.
+    """Number of distinct non-NULL values of `c` per group (0 when all are NULL).
 
-    Written as distinct (group, value) pairs followed by a count, which Spark
-    plans as two partial aggregates instead of one task per group.
+    Spark rewrites a single distinct count into an aggregate over distinct
+    (group, value) pairs followed by a count, both with partial aggregation,
+    so a hot group is never collected into one task.
     """
-    return (df.where(F.col(c).isNotNull()).select(*by, c).distinct()
-            .groupBy(*by).agg(F.count(F.lit(1)).alias(name)))
+    return df.groupBy(*by).agg(F.count_distinct(F.col(c)).alias(name))
 
 
 def count_and_max(df: DataFrame, by: list[str], c: str,
