@@ -31,7 +31,6 @@ from martline.functions.time import hour_end, stamp
 from martline.operators.filters import segment
 from martline.operators.joins import widen
 from martline.sources.catalog import read_snapshot, read_table, write_snapshot, write_table
-from martline.sources.files import read_csv
 from martline.sources.jdbc import quote, read_jdbc, replace_slice
 
 MALE = "Male"
@@ -239,15 +238,20 @@ def run_segment(spark: SparkSession, cfg: WarehouseConfig) -> DataFrame:
     return read_table(spark, f"{cfg.database}.segment")
 
 
-def audit(spark: SparkSession, tables: list[str]) -> DataFrame:
+def audit(spark: SparkSession, tables: list[str], database: str | None = None) -> DataFrame:
     """(table_name, table_exists, row_count) per listed name; row_count NULL when missing.
 
-    Existence is a catalog lookup; counts of existing tables run as one
-    union of count aggregates. Errors other than a missing table propagate.
+    Names are looked up in `database` when given (else as written) and are
+    reported as given. Existence is a catalog lookup; counts of existing
+    tables run as one union of count aggregates. Errors other than a missing
+    table propagate.
     """
-    present = [t for t in tables if spark.catalog.tableExists(t)]
+    def qualified(t: str) -> str:
+        return f"{database}.{t}" if database else t
+
+    present = [t for t in tables if spark.catalog.tableExists(qualified(t))]
     missing = [t for t in tables if t not in present]
-    parts = [spark.table(t).agg(F.count(F.lit(1)).alias("row_count"))
+    parts = [spark.table(qualified(t)).agg(F.count(F.lit(1)).alias("row_count"))
              .select(F.lit(t).alias("table_name"), F.lit(True).alias("table_exists"), "row_count")
              for t in present]
     absent = spark.createDataFrame([(t,) for t in missing], "table_name string").select(

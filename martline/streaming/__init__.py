@@ -1,0 +1,7 @@
+"""Structured Streaming jobs over the account landing folder."""
+
+from martline.streaming.ingest import ACCOUNT_SCHEMA, landed_accounts, start_account_ingest
+from martline.streaming.refresh import RefreshTargets, refresh_batch, start_mart_refresh
+
+__all__ = ["ACCOUNT_SCHEMA", "RefreshTargets", "landed_accounts", "refresh_batch",
+           "start_account_ingest", "start_mart_refresh"]
