@@ -5,9 +5,9 @@ starting point, so totals per output partition can differ by more than one.
 Here every row gets a global index instead: the input is checkpointed to the
 shared folder so its partitions are fixed, per-partition counts give each
 partition an offset, and row i goes to bucket i mod n. Buckets are then
-hash-distributed under labels chosen so that each lands in its own
-partition. Nothing but the per-partition counts (one row per partition)
-leaves the executors.
+hash-distributed under labels observed to land each in its own partition.
+Nothing but the per-partition counts (one row per partition) and the n labels
+reach the driver.
 """
 
 from __future__ import annotations
@@ -19,10 +19,15 @@ from martline.session import materialize
 
 
 def _partition_labels(df: DataFrame, n: int) -> list[int]:
-    """For each target partition p, a long whose hash partition among n is p."""
+    """For each target partition p, a long that `repartition(n, col)` sends to p.
+
+    Found by observation: a small range of longs is hash-repartitioned into n
+    partitions the same way the data will be, and each partition's smallest
+    value becomes its label (n values reach the driver).
+    """
     spark = df.sparkSession
-    probe = (spark.range(0, 64 * n)
-             .select(F.col("id"), F.pmod(F.hash(F.col("id")), F.lit(n)).alias("p"))
+    probe = (spark.range(0, 64 * n).repartition(n, "id")
+             .select("id", F.spark_partition_id().alias("p"))
              .groupBy("p").agg(F.min("id").alias("label")))
     labels = {r["p"]: r["label"] for r in probe.collect()}
     if len(labels) != n:
@@ -44,7 +49,8 @@ def spread_evenly(df: DataFrame, n: int) -> DataFrame:
     offsets = sizes.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_o"))
     local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
     bucket = F.pmod(F.col("_o") + local, F.lit(n)).cast("int")
-    labels = F.array(*[F.lit(v) for v in _partition_labels(df, n)])
+    # Labels must be longs, the type they were observed with: ints hash differently.
+    labels = F.array(*[F.lit(v).cast("bigint") for v in _partition_labels(df, n)])
     placed = (idx.join(F.broadcast(offsets), "_p")
               .withColumn("_label", F.element_at(labels, bucket + 1)))
     return placed.repartition(n, "_label").select(*cols)

@@ -127,11 +127,11 @@ def artist_song_time(spark: SparkSession, root: str, strategy: str | None = None
     return song_time(_artists(spark, root), _songs(spark, root), strategy)
 
 
-def physical_plan(df: DataFrame) -> str:
-    """The text of `df.explain()` (the physical plan)."""
+def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
+    """The text of `df.explain(mode)`: the physical plan with scan details."""
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain()
+        df.explain(mode)
     return buf.getvalue()
 
 
