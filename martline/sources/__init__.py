@@ -1,5 +1,6 @@
-"""Sources and sinks: text, number and CSV files, catalog tables, JDBC databases."""
+"""Sources and sinks: text, number and CSV files, catalog tables, JDBC databases, generators."""
 
+from martline.sources import generate
 from martline.sources.catalog import (
     append_table, read_snapshot, read_sql, read_table, read_table_by_parameter, write_even_table,
     write_snapshot, write_table)
@@ -8,7 +9,7 @@ from martline.sources.files import (
 from martline.sources.jdbc import delete_rows, read_jdbc, replace_slice, write_jdbc
 
 __all__ = [
-    "append_table", "delete_rows", "number_tokens", "read_csv", "read_jdbc", "read_lines",
+    "generate", "append_table", "delete_rows", "number_tokens", "read_csv", "read_jdbc", "read_lines",
     "read_numbers", "read_snapshot", "read_sql", "read_table", "read_table_by_parameter",
     "replace_slice", "write_csv", "write_even_table", "write_jdbc", "write_lines",
     "write_snapshot", "write_table",

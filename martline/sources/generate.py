@@ -1,0 +1,149 @@
+"""Distributed, seeded generation of test tables of any size.
+
+Every table starts from `spark.range(n)` and derives each field from a hash
+of (seed, field name, row id), so a table is the same whatever the number of
+partitions, and the same seed always gives the same rows. Nothing is built on
+the driver except the small value lists passed in. Ranges are inclusive.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SCALE = 1 << 30
+
+# Small default vocabularies (invented): name parts, places, hobbies, words.
+SURNAMES = ("Иванов", "Смирнов", "Кузнецов", "Попов", "Соколов", "Лебедев", "Козлов", "Новиков")
+FIRST_NAMES = ("Петр", "Иван", "Анна", "Мария", "Олег", "Елена", "Сергей", "Ольга")
+PATRONYMICS = ("Петрович", "Иванович", "Олегович", "Сергеевич", "Андреевич", "Павлович")
+PLACE_TYPES = ("г.", "д.", "с.", "п.", "клх")
+PLACES = ("Тула", "Луга", "Заря", "Южный", "Березки", "Сосновка", "Кедровый", "Озерки")
+HOBBIES = ("рыбалка", "кулинария", "шахматы", "бег", "чтение", "танцы", "футбол", "вязание",
+           "фотография", "туризм", "плавание", "рисование", "музыка", "театр", "кино",
+           "садоводство", "йога", "лыжи", "теннис", "волейбол", "рыбалка", "чтение",
+           "бег", "шахматы", "кулинария")
+WORDS = ("дом", "лес", "река", "поле", "небо", "море", "город", "дорога", "окно", "книга",
+         "ветер", "солнце", "звезда", "гора", "сад", "мост", "берег", "остров", "зима", "лето")
+COMMENTS = ("Great", "Fresh and sweet", "Too sour", "Ok", "Will buy again", "Not ripe")
+# Sale and review times fall between these instants (UTC).
+FIRST_TIME = dt.datetime(2023, 1, 2, tzinfo=dt.timezone.utc)
+LAST_TIME = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def uniform(seed: int, field: str, row: Column | None = None) -> Column:
+    """A value in [0, 1) that depends only on (seed, field, row id)."""
+    row = F.col("id") if row is None else row
+    h = F.xxhash64(F.lit(int(seed)), F.lit(field), row)
+    return F.pmod(h, F.lit(_SCALE)).cast("double") / F.lit(float(_SCALE))
+
+
+def between(lo: int, hi: int, u: Column) -> Column:
+    """An integer in [lo, hi] from a uniform value."""
+    return (F.lit(lo) + F.floor(u * F.lit(hi - lo + 1))).cast("long")
+
+
+def pick(values: Sequence, u: Column) -> Column:
+    """One of `values` (repeats weight it), from a uniform value."""
+    arr = F.array(*[F.lit(v) for v in values])
+    return F.element_at(arr, (F.floor(u * F.lit(len(values))) + 1).cast("int"))
+
+
+def _uuid(seed: int, field: str) -> Column:
+    h = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(field), F.col("id").cast("string")))
+    return F.concat_ws("-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4),
+                       F.substring(h, 17, 4), F.substring(h, 21, 12))
+
+
+def _time_text(seed: int, field: str) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' (UTC) between FIRST_TIME and LAST_TIME, whatever the session zone."""
+    lo, hi = int(FIRST_TIME.timestamp()), int(LAST_TIME.timestamp())
+    secs = between(lo, hi, uniform(seed, field))
+    day = F.date_from_unix_date(F.floor(secs / 86400).cast("int"))
+    rest = F.pmod(secs, F.lit(86400))
+
+    def two(x: Column) -> Column:
+        return F.lpad(x.cast("string"), 2, "0")
+
+    return F.concat(F.date_format(day, "yyyy-MM-dd"), F.lit(" "), two(F.floor(rest / 3600)),
+                    F.lit(":"), two(F.floor(F.pmod(rest, F.lit(3600)) / 60)), F.lit(":"),
+                    two(F.pmod(rest, F.lit(60))))
+
+
+def people(spark: SparkSession, n: int, seed: int = 0, hobbies: Sequence[str] = HOBBIES
+           ) -> DataFrame:
+    """People rows: Cyrillic full name, age 18..99, place with a type prefix, hobby, '+7' phone."""
+    fio = F.concat_ws(" ", pick(SURNAMES, uniform(seed, "surname")),
+                      pick(FIRST_NAMES, uniform(seed, "first")),
+                      pick(PATRONYMICS, uniform(seed, "patronymic")))
+    city = F.concat_ws(" ", pick(PLACE_TYPES, uniform(seed, "place_type")),
+                       pick(PLACES, uniform(seed, "place")))
+    phone = F.concat(F.lit("+7"), F.lpad(between(0, 9_999_999_999, uniform(seed, "phone"))
+                                         .cast("string"), 10, "0"))
+    return spark.range(n).select(fio.alias("fio"), between(18, 99, uniform(seed, "age")).alias("age"),
+                                 city.alias("city"), pick(hobbies, uniform(seed, "hobby")).alias("hobby"),
+                                 phone.alias("phone"))
+
+
+def text(spark: SparkSession, n: int, vocabulary: Sequence[str] = WORDS, seed: int = 0,
+         words: tuple[int, int] = (3, 12), numerals: int = 50) -> DataFrame:
+    """Text lines of `words` tokens, each a vocabulary word or, from `numerals` extra slots, a number 1..100."""
+    slots = len(vocabulary) + numerals
+    length = between(words[0], words[1], uniform(seed, "length"))
+
+    def token(i: Column) -> Column:
+        u = uniform(seed, "token", F.col("id") * F.lit(100003) + i)
+        slot = F.floor(u * F.lit(slots)).cast("int")
+        number = between(1, 100, uniform(seed, "numeral", F.col("id") * F.lit(100003) + i))
+        return F.when(slot < len(vocabulary), F.element_at(
+            F.array(*[F.lit(w) for w in vocabulary]), slot + 1)).otherwise(number.cast("string"))
+
+    line = F.array_join(F.transform(F.sequence(F.lit(1), length), token), " ")
+    return spark.range(n).select(line.alias("sentence"))
+
+
+def key_domain(spark: SparkSession, n: int, hot: int = 2, seed: int = 0,
+               prefix: str = "fruit_") -> DataFrame:
+    """n key names with a hot flag on `hot` of them, chosen by a seeded rotation."""
+    if not 0 <= hot <= n:
+        raise ValueError("hot must be between 0 and n")
+    is_hot = F.pmod(F.col("id") + F.lit(int(seed)), F.lit(n)) < F.lit(hot)
+    return spark.range(n).select(F.concat(F.lit(prefix), F.col("id").cast("string")).alias("name"),
+                                 is_hot.alias("hot"))
+
+
+def _skewed_key(keys: Sequence[str], hot: Sequence[str], n: int, hot_share: float,
+                seed: int) -> tuple[Column, Column]:
+    in_hot = F.col("id") < F.lit(int(n * hot_share))
+    key = F.when(in_hot, pick(hot, uniform(seed, "hot_key"))).otherwise(
+        pick(keys, uniform(seed, "key")))
+    return key, in_hot
+
+
+def reviews(spark: SparkSession, n: int, keys: Sequence[str], hot: Sequence[str],
+            hot_share: float = 0.85, seed: int = 0) -> DataFrame:
+    """Reviews: the first n * hot_share on hot keys rated 3..5, the rest on any key rated 1..4."""
+    key, in_hot = _skewed_key(keys, hot, n, hot_share, seed)
+    rating = F.when(in_hot, between(3, 5, uniform(seed, "rating"))).otherwise(
+        between(1, 4, uniform(seed, "rating")))
+    return spark.range(n).select(
+        _uuid(seed, "uuid").alias("uuid"), key.alias("name"),
+        _time_text(seed, "review_time").alias("review_datetime"), rating.cast("int").alias("rating"),
+        pick(COMMENTS, uniform(seed, "comment")).alias("comment"))
+
+
+def sales(spark: SparkSession, n: int, keys: Sequence[str], hot: Sequence[str],
+          hot_share: float = 0.9, seed: int = 0) -> DataFrame:
+    """Sales: hot rows have quantity 5..49 and price 25..4999, the rest 1..9 and 10..4999."""
+    key, in_hot = _skewed_key(keys, hot, n, hot_share, seed)
+    quantity = F.when(in_hot, between(5, 49, uniform(seed, "quantity"))).otherwise(
+        between(1, 9, uniform(seed, "quantity")))
+    price = F.when(in_hot, between(25, 4999, uniform(seed, "price"))).otherwise(
+        between(10, 4999, uniform(seed, "price")))
+    return spark.range(n).select(
+        _uuid(seed, "order").alias("order_uuid"), key.alias("name"),
+        _time_text(seed, "sale_time").alias("sale_datetime"), quantity.cast("int").alias("quantity"),
+        price.cast("double").alias("price"))

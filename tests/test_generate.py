@@ -1,0 +1,49 @@
+"""Generated tables: same rows under any partitioning, ranges and skew as declared."""
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from martline.sources import generate
+
+
+def bag(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_same_rows_whatever_the_partitioning(spark):
+    keys = [f"fruit_{i}" for i in range(25)]
+    a = generate.sales(spark, 2000, keys, keys[:2], 0.9, seed=7)
+    b = generate.sales(spark, 2000, keys, keys[:2], 0.9, seed=7).repartition(13)
+    assert bag(a) == bag(b)
+    assert bag(generate.people(spark, 300, seed=1)) == bag(generate.people(spark, 300, seed=1).coalesce(1))
+    assert bag(a) != bag(generate.sales(spark, 2000, keys, keys[:2], 0.9, seed=8))
+
+
+def test_sales_and_reviews_ranges_and_skew(spark):
+    keys = [f"fruit_{i}" for i in range(25)]
+    hot = keys[:2]
+    s = generate.sales(spark, 5000, keys, hot, 0.9, seed=3)
+    stats = s.agg(F.min("quantity"), F.max("quantity"), F.min("price"), F.max("price"),
+                  F.avg(F.col("name").isin(hot).cast("int")), F.min("sale_datetime"),
+                  F.max("sale_datetime"), F.countDistinct("order_uuid")).collect()[0]
+    assert 1 <= stats[0] and stats[1] <= 49 and 10 <= stats[2] and stats[3] <= 4999
+    assert stats[4] >= 0.9
+    assert "2023-01-02 00:00:00" <= stats[5] and stats[6] <= "2024-01-01 00:00:00"
+    assert stats[7] == 5000
+    hot_rows = s.where(F.col("name").isin(hot) & (F.col("quantity") < 5)).count()
+    assert hot_rows <= 5000 * 0.1
+    r = generate.reviews(spark, 3000, keys, hot, 0.85, seed=3)
+    rr = r.groupBy(F.col("name").isin(hot).alias("h")).agg(F.min("rating"), F.max("rating")).collect()
+    assert all(1 <= row[1] and row[2] <= 5 for row in rr)
+
+
+def test_people_text_and_keys(spark):
+    p = generate.people(spark, 500, seed=2)
+    assert p.where(~F.col("phone").rlike(r"^\+7[0-9]{10}$")).count() == 0
+    assert p.agg(F.min("age"), F.max("age")).collect()[0][0] >= 18
+    t = generate.text(spark, 200, seed=2)
+    n_words = t.select(F.size(F.split("sentence", " ")).alias("n")).agg(F.min("n"), F.max("n")).collect()[0]
+    assert 3 <= n_words[0] and n_words[1] <= 12
+    k = generate.key_domain(spark, 25, 2, seed=4)
+    assert k.where("hot").count() == 2 and k.count() == 25
