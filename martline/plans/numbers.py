@@ -58,13 +58,15 @@ def largest_values(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
     return top_k(values(spark, root), "value", k)
 
 
-def kth_largest_job(spark, path: str, output: str, rejects: str, k: int = TOP_K) -> DataFrame:
+def kth_largest_job(spark, path: str, output: str, rejects: str, k: int = TOP_K,
+                    replace: bool = False) -> DataFrame:
     """The batch job: read a number file, write its k-th largest value and its bad tokens.
 
-    The value goes to `output` as one text line (the folder is replaced); bad
-    tokens go with their line to `rejects`. Returns the (k, value) row, or no
-    row when the file holds fewer than k values.
+    The value goes to `output` as one text line; bad tokens go with their
+    line to `rejects`. With `replace`, both folders' previous content is
+    removed first. Returns the (k, value) row, or no row when the file holds
+    fewer than k values.
     """
-    result = kth_largest(read_numbers(spark, path, rejects=rejects), "value", k)
-    write_lines(result.select(F.col("value").cast("string")), output)
+    result = kth_largest(read_numbers(spark, path, rejects=rejects, replace=replace), "value", k)
+    write_lines(result.select(F.col("value").cast("string")), output, replace=replace)
     return result

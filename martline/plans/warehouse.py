@@ -262,8 +262,12 @@ def audit(spark: SparkSession, tables: list[str], database: str | None = None) -
     return out
 
 
-def write_audit(report: DataFrame, path: str) -> None:
-    """Save the audit report as text lines 'name,exists,count', replacing the folder."""
+def write_audit(report: DataFrame, path: str, replace: bool = False) -> None:
+    """Save the audit report as text lines 'name,exists,count'.
+
+    With `replace`, the folder's previous report is removed first; otherwise
+    the write fails if the folder exists.
+    """
     line = F.concat_ws(",", F.col("table_name"), F.col("table_exists").cast("string"),
                        F.coalesce(F.col("row_count").cast("string"), F.lit("")))
-    report.select(line.alias("value")).write.mode("overwrite").text(path)
+    report.select(line.alias("value")).write.mode("overwrite" if replace else "errorifexists").text(path)

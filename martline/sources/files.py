@@ -22,11 +22,20 @@ def read_lines(spark: SparkSession, path: str, name: str = "sentence") -> DataFr
     return spark.read.text(path).withColumnRenamed("value", name)
 
 
-def write_lines(df: DataFrame, path: str) -> None:
-    """Replace the folder at `path` with one line per value of `df`'s single column."""
+def _mode(replace: bool) -> str:
+    # Replacing deletes what is at the path, so it happens only when the caller asks.
+    return "overwrite" if replace else "errorifexists"
+
+
+def write_lines(df: DataFrame, path: str, replace: bool = False) -> None:
+    """Write one line per value of `df`'s single column to the folder at `path`.
+
+    With `replace`, the folder's previous content is removed first; otherwise
+    the write fails if the folder exists.
+    """
     if len(df.columns) != 1:
         raise ValueError("write_lines takes a DataFrame with one column")
-    df.select(F.col(df.columns[0]).cast("string")).write.mode("overwrite").text(path)
+    df.select(F.col(df.columns[0]).cast("string")).write.mode(_mode(replace)).text(path)
 
 
 def number_tokens(lines: DataFrame, c: str = "line", sep: str = ";") -> DataFrame:
@@ -48,19 +57,20 @@ def _regex_literal(sep: str) -> str:
 
 
 def read_numbers(spark: SparkSession, path: str, sep: str = ";",
-                 rejects: str | None = None) -> DataFrame:
+                 rejects: str | None = None, replace: bool = False) -> DataFrame:
     """The valid 64-bit values of a number file, one row per token, duplicates kept.
 
     When `rejects` is given, every bad token is written there with its line
-    (as JSON lines), replacing what was there. The tokens are checkpointed to
-    the shared folder first, so the file is parsed only once for both outputs.
+    (as JSON lines; `replace` as in `write_lines`). The tokens are
+    checkpointed to the shared folder first, so the file is parsed only once
+    for both outputs.
     """
     toks = number_tokens(read_lines(spark, path, "line"), "line", sep)
     if rejects is not None:
         from martline.session import materialize
         toks = materialize(toks)
         (toks.where(F.col("value").isNull()).select("line", "token")
-         .write.mode("overwrite").json(rejects))
+         .write.mode(_mode(replace)).json(rejects))
     return toks.where(F.col("value").isNotNull()).select("value")
 
 
@@ -81,6 +91,6 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return conform(df, schema) if schema is not None else df
 
 
-def write_csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    """Replace the folder at `path` with CSV files that have a header line."""
-    df.write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+def write_csv(df: DataFrame, path: str, sep: str = ",", replace: bool = False) -> None:
+    """Write CSV files with a header line to the folder at `path` (`replace` as in `write_lines`)."""
+    df.write.mode(_mode(replace)).option("header", True).option("sep", sep).csv(path)

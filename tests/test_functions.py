@@ -68,6 +68,7 @@ def test_tokens_split_on_unicode_space(spark):
     assert got == [["a", "b", "c", "d,"], [], []]
 
 
+# Made-up phone numbers.
 @pytest.mark.parametrize("phone,expected", [
     ("+79161234567", "8-(916)-123-45-67"), ("9161234567", "8-(916)-123-45-67"),
     ("89161234567", "8-(916)-123-45-67"), ("+7 (916) 123-45-67", "8-(916)-123-45-67"),
@@ -86,7 +87,7 @@ def test_place_prefix(spark, city, expected):
 
 
 def test_suffix_with_id_keeps_dash_for_null_name(spark):
-    df = spark.createDataFrame([("1", "Ann"), ("6", None)], "id string, name string")
+    df = spark.createDataFrame([("1", "Ann"), ("6", None)], "id string, name string")  # made-up names
     assert column(df.select(suffix_with_id("name", "id").alias("l")), "l") == ["Ann-1", "-6"]
 
 

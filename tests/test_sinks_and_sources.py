@@ -73,7 +73,9 @@ def test_text_sink_replaces_folder(spark):
     with open(os.path.join(path, "old.txt"), "w") as f:
         f.write("stale\n")
     lines = spark.createDataFrame([(" a\t",), ("",), ("б в",)], "sentence string")
-    write_lines(lines, path)
+    with pytest.raises(Exception):
+        write_lines(lines, path)
+    write_lines(lines, path, replace=True)
     assert rows(read_lines(spark, path), "sentence") == [("",), (" a\t",), ("б в",)]
     assert not os.path.exists(os.path.join(path, "old.txt"))
 
