@@ -132,6 +132,50 @@ def band_counts_from_sources(person: DataFrame, card: DataFrame, address: DataFr
         F.sum(F.col("n_c") * F.col("n_m") * F.col("n_a") * F.col("n_f")).alias("mans"))
 
 
+def band_mart_history(person: DataFrame, card: DataFrame, address: DataFrame,
+                      account: DataFrame, hours: list[int]) -> DataFrame:
+    """The band mart of every hour in `hours`, each over the lines landed by its end.
+
+    `account` carries `landed_hour` (the hour key of its file's landing). Wide
+    rows are additive over account lines, so each guid's contribution is
+    counted once per landing hour from per-guid factors (as in
+    `band_counts_from_sources`), and the mart of hour H sums the
+    contributions of all landing hours up to H: a running sum per band over
+    at most nine bands times len(hours) rows. No hour is recomputed from
+    scratch and the four-way fan-out is never built.
+    """
+    def per_guid(df: DataFrame, *aggs: Column, extra: tuple = ()) -> DataFrame:
+        return df.where(F.col("guid").isNotNull()).groupBy("guid", *extra).agg(*aggs)
+
+    p = per_guid(person, F.count(F.lit(1)).alias("n_p"),
+                 F.count_if(F.coalesce(F.col("gender") == MALE, F.lit(False))).alias("n_m"))
+    c = per_guid(card, F.count(F.lit(1)).alias("n_c"),
+                 extra=(amount_band("amount").alias("category"),))
+    a = per_guid(address, F.count(F.lit(1)).alias("n_a"))
+    t = per_guid(account, F.count(F.lit(1)).alias("n_t"),
+                 F.count_if(F.coalesce(F.col("account") == FOREIGN_ACCOUNT, F.lit(False))).alias("n_f"),
+                 extra=(F.col("landed_hour"),))
+    added = (c.join(p, "guid").join(a, "guid").join(t, "guid")
+             .groupBy(F.col("landed_hour").alias("hour"), "category").agg(
+                 F.sum(F.col("n_c") * F.col("n_p") * F.col("n_a") * F.col("n_t")).alias("_n"),
+                 F.sum(F.col("n_c") * F.col("n_m") * F.col("n_a") * F.col("n_f")).alias("_men")))
+    # Every (band, hour) cell, so a band keeps its running total in hours
+    # where nothing new landed for it.
+    grid = added.select("category").distinct().select(
+        "category", F.explode(F.array(*[F.lit(int(h)).cast("bigint") for h in sorted(hours)])).alias("hour"))
+    cells = grid.join(added.withColumnRenamed("category", "_cat").withColumnRenamed("hour", "_hour"),
+                      F.col("category").eqNullSafe(F.col("_cat")) & (F.col("hour") == F.col("_hour")),
+                      "left").select("category", "hour", F.coalesce("_n", F.lit(0)).alias("_n"),
+                                     F.coalesce("_men", F.lit(0)).alias("_men"))
+    upto = Window.partitionBy("category").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    running = cells.select("category", "hour", F.sum("_n").over(upto).alias("n"),
+                           F.sum("_men").over(upto).alias("men")).where(F.col("n") > 0)
+    total = F.sum("n").over(Window.partitionBy("hour"))
+    return running.select("category", percent(F.col("n"), total).alias("weight"),
+                          percent(F.col("men"), F.col("n")).alias("mans_weight"),
+                          F.col("hour").cast("bigint").alias("hour"))
+
+
 # --- pipeline steps -------------------------------------------------------
 
 def load_time(at: dt.datetime | None) -> dt.datetime:

@@ -18,6 +18,7 @@ CASES = [
     (bank.hour_keys, bank.HOUR_KEY_SQL),
     (bank.load_timestamp, bank.LOAD_TIMESTAMP_SQL),
     (bank.balance_band_mart, bank.BALANCE_BAND_MART_SQL),
+    (bank.band_mart_history_query, bank.BAND_MART_HISTORY_SQL),
     (people.people_filter, people.FILTER_PEOPLE_SQL),
     (people.phone_format_violations, people.VALIDATE_PHONE_FORMAT_SQL),
     (people.clean_phone, people.CLEAN_PHONE_SQL),
