@@ -95,3 +95,9 @@ def test_pair_joins_match_reference_sql(spark, case):
 
 def test_conform_songs_typed(spark, root):
     assert_same(music.conform_songs(spark, root), music.CONFORM_SCHEMA_SQL, root)
+
+
+@pytest.mark.skipif(not os.path.isdir(ODD), reason="no odd-row tables")
+def test_conform_songs_fails_on_null_title(spark):
+    with pytest.raises(Exception, match="required"):
+        music.conform_songs(spark, ODD).collect()
