@@ -44,13 +44,49 @@ def top_k(df: DataFrame, c: str, k: int, position: str = "position",
     return best.select(F.row_number().over(w).cast("int").alias(position), F.col(c).alias(value))
 
 
-def kth_largest(df: DataFrame, c: str, k: int) -> DataFrame:
+# Largest k answered by one bounded ordered take; beyond it, ranges narrow first.
+TAKE_LIMIT = 10_000
+
+
+def kth_largest(df: DataFrame, c: str, k: int, take_limit: int = TAKE_LIMIT,
+                fanout: int = 1024) -> DataFrame:
     """One row (k, value) with the k-th largest non-NULL value, duplicates counted.
 
-    No row when there are fewer than k values. Planned as one bounded
-    ordered take with an offset.
+    No row when there are fewer than k values. Up to `take_limit`, planned as
+    one ordered take with an offset (k rows per task). Beyond it, the value
+    range is narrowed first: each pass counts the rows in at most `fanout`
+    sub-ranges of the current range (a partial aggregate; only the counts
+    reach the driver), keeps the sub-range holding the k-th value, and
+    continues until the range holds at most `take_limit` rows or one value.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    kth = df.where(F.col(c).isNotNull()).orderBy(F.col(c).desc()).offset(k - 1).limit(1)
-    return kth.select(F.lit(k).cast("int").alias("k"), F.col(c).alias("value"))
+    vals = df.where(F.col(c).isNotNull()).select(F.col(c).alias("_v"))
+    if k <= take_limit:
+        return _kth_by_take(vals, k, k)
+    row = vals.agg(F.min("_v"), F.max("_v"), F.count(F.lit(1))).collect()[0]
+    if row[2] < k:
+        return _kth_by_take(vals.limit(0), k, 1)
+    lo, hi, inside, rank = int(row[0]), int(row[1]), int(row[2]), k
+    while inside > take_limit and lo < hi:
+        width = -(-(hi - lo + 1) // fanout)
+        offset = F.col("_v").cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
+        w = F.lit(width).cast("decimal(20,0)")
+        bucket = ((offset - offset % w) / w).cast("long")
+        counts = dict(vals.where(F.col("_v").between(lo, hi))
+                      .groupBy(bucket.alias("_b")).count().collect())
+        above = 0
+        for b in sorted(counts, reverse=True):
+            if above + counts[b] >= rank:
+                rank -= above
+                inside = counts[b]
+                lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
+                break
+            above += counts[b]
+    narrowed = vals.where(F.col("_v").between(lo, hi))
+    return _kth_by_take(narrowed, k, rank)
+
+
+def _kth_by_take(vals: DataFrame, k: int, rank: int) -> DataFrame:
+    kth = vals.orderBy(F.col("_v").desc()).offset(rank - 1).limit(1)
+    return kth.select(F.lit(k).cast("int").alias("k"), F.col("_v").alias("value"))

@@ -139,3 +139,15 @@ def test_segment_edges(spark):
             ("Female", 60, "qc", Decimal("4000"), "81234"),
             ("Female", 60, "QC", Decimal("4000"), " 81234")]
     assert segment(spark.createDataFrame(rows, schema)).count() == 1
+
+
+def test_kth_largest_by_range_narrowing_equals_sorting(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up values: wide range, many duplicates, both signs.
+    values = [rng.choice([rng.randint(-2**62, 2**62), rng.randint(0, 50), 7]) for _ in range(3000)]
+    df = one_col(spark, values + [None], "bigint", "value")
+    ordered = sorted(values, reverse=True)
+    for k in (1, 2, 150, 1499, 2999, 3000, 3001):
+        got = column(kth_largest(df, "value", k, take_limit=40, fanout=16), "value")
+        assert got == ([ordered[k - 1]] if k <= len(values) else []), k
