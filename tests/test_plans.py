@@ -32,6 +32,12 @@ def test_join_strategies_are_as_requested(spark, root):
     assert "SortMergeJoin" in plan(fruit.fruit_salted_join(spark, root))
 
 
+def test_join_strategies_give_the_same_rows(spark, root):
+    merge = sorted((tuple(r) for r in music.artist_song_time(spark, root, "merge").collect()), key=repr)
+    broadcast = sorted((tuple(r) for r in music.artist_song_time(spark, root, "broadcast").collect()), key=repr)
+    assert merge == broadcast and merge
+
+
 def test_only_the_udf_query_uses_python(spark, root):
     assert "ArrowEvalPython" in plan(people.udf_map_column(spark, root))
     for df in (text.words(spark, root), people.people_contact_cleanup(spark, root),
