@@ -54,6 +54,8 @@ CASES = [
     (fruit.fruit_salted_stats, fruit.FRUIT_SALTED_STATS_SQL),
     (fruit.fruit_sales_typed_load, fruit.FRUIT_SALES_TYPED_LOAD_SQL),
     (fruit.row_count, fruit.ROW_COUNT_SQL),
+    (fruit.fruit_daily_revenue, fruit.FRUIT_DAILY_REVENUE_SQL),
+    (fruit.fruit_review_stats, fruit.FRUIT_REVIEW_STATS_SQL),
     (fruit.sink_repartitioned, fruit.SINK_REPARTITIONED_SQL),
 ]
 
