@@ -126,6 +126,9 @@ def test_jdbc_parallel_read_and_hour_replace(spark):
     back = read_jdbc(spark, url, "card", partition_column="card_id", num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert rows(back, "card_id", "guid", "amount") == rows(cards, "card_id", "guid", "amount")
+    split = read_jdbc(spark, url, "card", predicates=['"card_id" < 20', '"card_id" >= 20'])
+    assert split.rdd.getNumPartitions() == 2
+    assert rows(split, "card_id", "guid", "amount") == rows(cards, "card_id", "guid", "amount")
     mart = spark.createDataFrame([("a", 7), ("b", 7), ("a", 8)], "category string, hour bigint")
     for h in (7, 8, 7):
         replace_slice(mart.where(F.col("hour") == h), url, "mart", f'"hour" = {h}')
