@@ -26,13 +26,20 @@ PLACE_PREFIXES = (
 )
 
 
-def national_phone(c: Column | str) -> Column:
+def national_phone(c: Column | str, compat: bool = False) -> Column:
     """Phone digits as '8-(XXX)-XXX-XX-XX', or NULL when not a Russian number.
 
     Only ASCII digits are kept. Ten digits, or eleven starting with 7 or 8,
     are accepted and their last ten are formatted; anything else is NULL.
+    With `compat`, the older rule is reproduced instead: a 7 is put in front
+    of every digit string and characters 2..11 are formatted, so a full
+    '+7' number shifts right and loses its last digit.
     """
     d = F.regexp_replace(col_of(c), "[^0-9]", "")
+    if compat:
+        s = F.concat(F.lit("7"), d)
+        return F.concat(F.lit("8-("), F.substring(s, 2, 3), F.lit(")-"), F.substring(s, 5, 3),
+                        F.lit("-"), F.substring(s, 8, 2), F.lit("-"), F.substring(s, 10, 2))
     n = F.length(d)
     ok = (n == 10) | ((n == 11) & (F.substring(d, 1, 1).isin("7", "8")))
     t = F.substring(d, -10, 10)
@@ -47,11 +54,13 @@ def phone_is_valid(c: Column | str) -> Column:
     return F.coalesce(col_of(c).rlike(PHONE_PATTERN), F.lit(False))
 
 
-def expand_place_prefix(c: Column | str, prefixes=PLACE_PREFIXES) -> Column:
+def expand_place_prefix(c: Column | str, prefixes=PLACE_PREFIXES, compat: bool = False) -> Column:
     """Replace a leading settlement abbreviation by its full word, ignoring case.
 
     The prefix is compared literally (its dot is a dot), so 'ст. Луга' or
-    'Самара' stay unchanged; the rest of the text is kept as it is.
+    'Самара' stay unchanged; the rest of the text is kept as it is. With
+    `compat`, a dot matches any character, as in the older rule, so
+    'Самара' becomes 'селомара'.
     """
     c = col_of(c)
     out = c
@@ -59,7 +68,11 @@ def expand_place_prefix(c: Column | str, prefixes=PLACE_PREFIXES) -> Column:
         n = len(abbr)
         head = F.lower(F.substring(c, 1, n))
         rest = F.substring(c, n + 1, 1 << 30)
-        out = F.when(head == F.lit(abbr.lower()), F.concat(F.lit(word), rest)).otherwise(out)
+        if compat and abbr.endswith("."):
+            hit = (F.lower(F.substring(c, 1, n - 1)) == F.lit(abbr[:-1].lower())) & (F.length(c) >= n)
+        else:
+            hit = head == F.lit(abbr.lower())
+        out = F.when(hit, F.concat(F.lit(word), rest)).otherwise(out)
     return out
 
 

@@ -151,3 +151,19 @@ def test_kth_largest_by_range_narrowing_equals_sorting(spark):
     for k in (1, 2, 150, 1499, 2999, 3000, 3001):
         got = column(kth_largest(df, "value", k, take_limit=40, fanout=16), "value")
         assert got == ([ordered[k - 1]] if k <= len(values) else []), k
+
+
+def test_compat_modes_reproduce_the_older_rules(spark):
+    # Made-up words, phones, cities and amounts.
+    words = one_col(spark, ["арбуз", "альбом", "а", "банан"], "string", "word")
+    assert sorted(column(filter_words(words, compat=True), "word")) == sorted(["арбуз", "альбом"])
+    phones = one_col(spark, ["+79161234567", "9161234567"])
+    assert column(phones.select(national_phone("x", compat=True).alias("p")), "p") == [
+        "8-(791)-612-34-56", "8-(916)-123-45-67"]
+    cities = one_col(spark, ["г. Тула", "П. Южный", "Самара", "ст. Луга"])
+    assert column(cities.select(expand_place_prefix("x", compat=True).alias("c")), "c") == [
+        "город Тула", "поселок Южный", "селомара", "село. Луга"]
+    amounts = one_col(spark, ["499.99", "500", "1000", "1001", "6000", "6000.01", "1000.50", None])
+    bands = amounts.select(amount_band(F.col("x").cast("decimal(12,2)"), compat=True).alias("b"))
+    assert [b.split(".")[0] for b in column(bands, "b")] == ["i", "ii", "ii", "iii", "vii", "viii",
+                                                            "viii", "viii"]
