@@ -68,5 +68,6 @@ def kth_largest_job(spark, path: str, output: str, rejects: str, k: int = TOP_K,
     fewer than k values.
     """
     result = kth_largest(read_numbers(spark, path, rejects=rejects, replace=replace), "value", k)
-    write_lines(result.select(F.col("value").cast("string")), output, replace=replace)
+    write_lines(result.select(F.col("value").cast("string")), output, replace=replace,
+                single_file=True)
     return result

@@ -27,15 +27,25 @@ def _mode(replace: bool) -> str:
     return "overwrite" if replace else "errorifexists"
 
 
-def write_lines(df: DataFrame, path: str, replace: bool = False) -> None:
+# Most rows `write_lines` funnels through one task for a single output file.
+SINGLE_FILE_ROWS = 1_000_000
+
+
+def write_lines(df: DataFrame, path: str, replace: bool = False, single_file: bool = False) -> None:
     """Write one line per value of `df`'s single column to the folder at `path`.
 
     With `replace`, the folder's previous content is removed first; otherwise
-    the write fails if the folder exists.
+    the write fails if the folder exists. `single_file` writes one file
+    through one task, so it is refused for more than SINGLE_FILE_ROWS rows.
     """
     if len(df.columns) != 1:
         raise ValueError("write_lines takes a DataFrame with one column")
-    df.select(F.col(df.columns[0]).cast("string")).write.mode(_mode(replace)).text(path)
+    out = df.select(F.col(df.columns[0]).cast("string"))
+    if single_file:
+        if out.limit(SINGLE_FILE_ROWS + 1).count() > SINGLE_FILE_ROWS:
+            raise ValueError("too many rows for a single output file")
+        out = out.coalesce(1)
+    out.write.mode(_mode(replace)).text(path)
 
 
 def number_tokens(lines: DataFrame, c: str = "line", sep: str = ";") -> DataFrame:

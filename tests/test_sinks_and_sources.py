@@ -78,6 +78,9 @@ def test_text_sink_replaces_folder(spark):
     write_lines(lines, path, replace=True)
     assert rows(read_lines(spark, path), "sentence") == [("",), (" a\t",), ("б в",)]
     assert not os.path.exists(os.path.join(path, "old.txt"))
+    one = work_dir(spark, "t_text_one")
+    write_lines(lines.repartition(3), one, single_file=True)
+    assert len(glob.glob(os.path.join(one, "part-*"))) == 1
 
 
 def test_number_file_reports_bad_tokens(spark):
