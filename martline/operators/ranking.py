@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from martline.session import materialize
+
 
 def dense_rank_within(df: DataFrame, by: list[str], order: str, descending: bool = True,
                       name: str = "rank") -> DataFrame:
@@ -34,14 +36,43 @@ def dense_rank_within(df: DataFrame, by: list[str], order: str, descending: bool
 
 
 def top_k(df: DataFrame, c: str, k: int, position: str = "position",
-          value: str = "value") -> DataFrame:
-    """The k largest non-NULL values (duplicates kept) with their 1-based position."""
+          value: str = "value", take_limit: int | None = None, fanout: int = 1024) -> DataFrame:
+    """The k largest non-NULL values (duplicates kept) with their 1-based position.
+
+    Up to `take_limit` (default TAKE_LIMIT), one bounded ordered take. For a
+    larger k, the k-th value is found by range narrowing (`kth_largest`), the
+    values above it and just enough of its ties are kept, and positions come
+    from a distributed sort: the sorted rows are checkpointed and each
+    partition's offset is the count of rows in the partitions before it.
+    """
     if k < 1:
         raise ValueError("k must be at least 1")
-    best = df.where(F.col(c).isNotNull()).orderBy(F.col(c).desc()).limit(k)
-    # At most k rows remain, so this window runs on a bounded input.
-    w = Window.orderBy(F.col(c).desc())
-    return best.select(F.row_number().over(w).cast("int").alias(position), F.col(c).alias(value))
+    limit = TAKE_LIMIT if take_limit is None else take_limit
+    vals = df.where(F.col(c).isNotNull()).select(F.col(c).alias("_v"))
+    if k <= limit:
+        best = vals.orderBy(F.col("_v").desc()).limit(k)
+        # At most k rows remain, so this window runs on a bounded input.
+        w = Window.orderBy(F.col("_v").desc())
+        return best.select(F.row_number().over(w).cast("int").alias(position),
+                           F.col("_v").alias(value))
+    kth = kth_largest(vals, "_v", k, limit, fanout).collect()
+    if kth:
+        v = kth[0]["value"]
+        above = vals.where(F.col("_v") > F.lit(v))
+        ties = k - above.count()
+        keep = above.unionByName(vals.where(F.col("_v") == F.lit(v)).limit(ties))
+    else:
+        keep = vals
+    ordered = materialize(keep.orderBy(F.col("_v").desc()))
+    idx = ordered.select("_v", F.spark_partition_id().alias("_p"),
+                         F.monotonically_increasing_id().alias("_m"))
+    sizes = idx.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per partition, so this unpartitioned window is bounded.
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_o"))
+    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return idx.join(F.broadcast(offsets), "_p").select(
+        (F.col("_o") + local + 1).cast("int").alias(position), F.col("_v").alias(value))
 
 
 # Largest k answered by one bounded ordered take; beyond it, ranges narrow first.

@@ -167,3 +167,15 @@ def test_compat_modes_reproduce_the_older_rules(spark):
     bands = amounts.select(amount_band(F.col("x").cast("decimal(12,2)"), compat=True).alias("b"))
     assert [b.split(".")[0] for b in column(bands, "b")] == ["i", "ii", "ii", "iii", "vii", "viii",
                                                             "viii", "viii"]
+
+
+def test_top_k_large_path_equals_sorting(spark):
+    import random
+    rng = random.Random(9)
+    # Made-up values with heavy ties.
+    values = [rng.choice([rng.randint(-10**12, 10**12), rng.randint(0, 30)]) for _ in range(2500)]
+    df = one_col(spark, values, "bigint", "value").repartition(6)
+    ordered = sorted(values, reverse=True)
+    for k in (200, 1700, 2500, 4000):
+        got = sorted(tuple(r) for r in top_k(df, "value", k, take_limit=50, fanout=8).collect())
+        assert got == [(i + 1, v) for i, v in enumerate(ordered[:k])], k
