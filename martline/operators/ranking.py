@@ -17,17 +17,30 @@ from pyspark.sql import functions as F
 from martline.session import materialize
 
 
+# Distinct values per group up to which one task ranks a group with a window.
+WINDOW_VALUES = 1_000_000
+
+
 def dense_rank_within(df: DataFrame, by: list[str], order: str, descending: bool = True,
-                      name: str = "rank") -> DataFrame:
+                      name: str = "rank", window_values: int = WINDOW_VALUES) -> DataFrame:
     """Dense rank of `order` within each `by` group: ties share a rank, no gaps.
 
     Highest first when `descending`; NULL values rank after all others and a
-    NULL group is a group of its own. Every input row is kept.
+    NULL group is a group of its own. Every input row is kept. Ranks are
+    computed on the distinct (group, value) pairs and joined back. When no
+    group has more than `window_values` distinct values, a window per group
+    ranks them; otherwise the pairs are range-sorted across tasks and each
+    rank is the count of the group's pairs before it (see `_sorted_ranks`),
+    so no task holds more than one sorted range.
     """
     keys = by + [order]
     pairs = df.select(*keys).distinct()
-    sort = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
-    ranks = pairs.withColumn(name, F.dense_rank().over(Window.partitionBy(*by).orderBy(sort)))
+    widest = pairs.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
+    if widest <= window_values:
+        sort = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
+        ranks = pairs.withColumn(name, F.dense_rank().over(Window.partitionBy(*by).orderBy(sort)))
+    else:
+        ranks = _sorted_ranks(pairs, by, order, descending, name)
     ranks = ranks.select(*[F.col(k).alias(f"_r_{k}") for k in keys], F.col(name).cast("int"))
     # No broadcast hint: the distinct pairs are measured at run time, and
     # adaptive execution broadcasts them only if they are actually small.
@@ -35,6 +48,32 @@ def dense_rank_within(df: DataFrame, by: list[str], order: str, descending: bool
     return df.join(ranks, cond, "inner").select(*df.columns, name)
 
 
+def _sorted_ranks(pairs: DataFrame, by: list[str], order: str, descending: bool,
+                  name: str) -> DataFrame:
+    """Dense ranks of distinct (group, value) pairs from a distributed sort.
+
+    After a range sort on (group, value) the pairs of one group lie in
+    consecutive partitions, in rank order. A pair's rank is the number of
+    its group's pairs in earlier partitions, plus its place within its own
+    partition (from the monotonically increasing row id), plus one.
+    """
+    sort = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
+    ordered = materialize(pairs.orderBy(*[F.col(b).asc_nulls_first() for b in by], sort))
+    idx = ordered.select("*", F.spark_partition_id().alias("_p"),
+                         F.monotonically_increasing_id().alias("_m"))
+    pieces = idx.groupBy("_p", *by).agg(F.count(F.lit(1)).alias("_c"), F.min("_m").alias("_m0"))
+    # A group spans at most all partitions, so each window holds few rows.
+    before = Window.partitionBy(*by).orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select("_p", *[F.col(b).alias(f"_o_{b}") for b in by], "_m0",
+                            F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_o"))
+    match = reduce(lambda a, b: a & b,
+                   [F.col(b).eqNullSafe(F.col(f"_o_{b}")) for b in by],
+                   idx["_p"] == offsets["_p"])
+    joined = idx.join(offsets, match, "inner")
+    rank = F.col("_o") + (idx["_m"] - F.col("_m0")) + 1
+    return joined.select(*[idx[k] for k in by + [order]], rank.alias(name))
+
+
 def top_k(df: DataFrame, c: str, k: int, position: str = "position",
           value: str = "value", take_limit: int | None = None, fanout: int = 1024) -> DataFrame:
     """The k largest non-NULL values (duplicates kept) with their 1-based position.

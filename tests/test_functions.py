@@ -179,3 +179,16 @@ def test_top_k_large_path_equals_sorting(spark):
     for k in (200, 1700, 2500, 4000):
         got = sorted(tuple(r) for r in top_k(df, "value", k, take_limit=50, fanout=8).collect())
         assert got == [(i + 1, v) for i, v in enumerate(ordered[:k])], k
+
+
+def test_dense_rank_sorted_path_equals_window_path(spark, root):
+    from martline.session import load
+    people = load(spark, root, "people").repartition(5)
+    window = dense_rank_within(people, ["hobby"], "age", True, "r")
+    spread = dense_rank_within(people, ["hobby"], "age", True, "r", window_values=1)
+    assert sorted(map(repr, window.collect())) == sorted(map(repr, spread.collect()))
+    df = spark.createDataFrame([("g", 90), ("g", 90), ("g", 80), ("g", None), (None, 5), (None, 7)],
+                               "grp string, score int")
+    got = sorted((r["grp"] or "", r["score"] or -1, r["rank"])
+                 for r in dense_rank_within(df, ["grp"], "score", window_values=1).collect())
+    assert got == [("", 5, 2), ("", 7, 1), ("g", -1, 3), ("g", 80, 2), ("g", 90, 1), ("g", 90, 1)]
