@@ -34,7 +34,9 @@ def dense_rank_within(df: DataFrame, by: list[str], order: str, descending: bool
     so no task holds more than one sorted range.
     """
     keys = by + [order]
-    pairs = df.select(*keys).distinct()
+    # The distinct pairs are small next to `df` and are used twice, so they
+    # are written once to the shared checkpoint folder.
+    pairs = materialize(df.select(*keys).distinct())
     widest = pairs.groupBy(*by).count().agg(F.max("count")).collect()[0][0] or 0
     if widest <= window_values:
         sort = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
