@@ -31,6 +31,7 @@ from martline.functions.time import hour_end, stamp
 from martline.operators.filters import segment
 from martline.operators.joins import widen
 from martline.sources.catalog import read_snapshot, read_table, write_snapshot, write_table
+from martline.session import materialize
 from martline.sources.jdbc import quote, read_jdbc, replace_slice
 
 MALE = "Male"
@@ -159,6 +160,9 @@ def band_mart_history(person: DataFrame, card: DataFrame, address: DataFrame,
              .groupBy(F.col("landed_hour").alias("hour"), "category").agg(
                  F.sum(F.col("n_c") * F.col("n_p") * F.col("n_a") * F.col("n_t")).alias("_n"),
                  F.sum(F.col("n_c") * F.col("n_m") * F.col("n_a") * F.col("n_f")).alias("_men")))
+    # At most nine bands per landing hour, read twice below: written once so
+    # the per-guid aggregates over the large tables run only once.
+    added = materialize(added)
     # Every (band, hour) cell, so a band keeps its running total in hours
     # where nothing new landed for it.
     grid = added.select("category").distinct().select(
