@@ -145,6 +145,10 @@ def band_mart_history(person: DataFrame, card: DataFrame, address: DataFrame,
     at most nine bands times len(hours) rows. No hour is recomputed from
     scratch and the four-way fan-out is never built.
     """
+    if not hours:
+        return person.sparkSession.createDataFrame(
+            [], "category string, weight decimal(5,2), mans_weight decimal(5,2), hour bigint")
+
     def per_guid(df: DataFrame, *aggs: Column, extra: tuple = ()) -> DataFrame:
         return df.where(F.col("guid").isNotNull()).groupBy("guid", *extra).agg(*aggs)
 

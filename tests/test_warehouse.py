@@ -120,3 +120,19 @@ def test_refresh_on_arrival_equals_batch_marts(spark, bank):
         warehouse.run_hour(spark, bank, hour)
     assert streamed == marts(warehouse.read_export(spark, bank))
     assert spark.table(targets.staging_table).where(F.col("batch_id").isNotNull()).count() == 4
+
+
+def test_band_mart_history_per_hour_and_empty(spark):
+    person = spark.createDataFrame(PERSONS, "guid string, full_name string, gender string, age int")
+    card = spark.createDataFrame(CARDS, "card_id bigint, guid string, card_type string, amount decimal(12,2)")
+    address = spark.createDataFrame(ADDRESSES, "address_id bigint, guid string, province string, zip string, city string")
+    lines = spark.createDataFrame(
+        [("p1", "Has Account in foreign bank", 2024030100), ("p2", "None", 2024030100),
+         ("p3", "Has Account in foreign bank", 2024030101), ("p1", None, 2024030101)],
+        "guid string, account string, landed_hour bigint")
+    got = marts(warehouse.band_mart_history(person, card, address, lines, [2024030100, 2024030101]))
+    assert [m for m in got if m[0] == 2024030100] == [
+        (2024030100, "i. <500", "40.00", "100.00"), (2024030100, "iii. 1001-2000", "40.00", "100.00"),
+        (2024030100, "vii. 5001-6000", "20.00", "0.00")]
+    assert sum(1 for m in got if m[0] == 2024030101) == 4
+    assert warehouse.band_mart_history(person, card, address, lines.limit(0), []).count() == 0
