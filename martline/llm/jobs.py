@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.llm.near_duplicates import group_near_duplicates
 from martline.llm.packing import pack
 from martline.llm.token_counts import count_prefixes
 from martline.session import load
@@ -25,6 +26,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose 4-word shingles are at least 80 % alike, and which one of each stays."""
+    return group_near_duplicates(load(spark, root, "documents"), words=4, percent=80)
+
+
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds the context."""
     counts = count_prefixes(load(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), CONTEXT_TOKENS)

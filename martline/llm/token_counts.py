@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from martline.llm.memo import Remembered
 
+
 class WordTokens(Remembered):
     """Tokens of a word that follows a space, encoded on first use."""
 
