@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.llm.contamination import find_contamination, is_contaminated
+from martline.llm.main_text import extract_main_text
 from martline.llm.near_duplicates import group_near_duplicates
 from martline.llm.packing import pack
+from martline.llm.repeated_lines import remove_repeated_lines
 from martline.llm.token_counts import count_prefixes
 from martline.session import load
 
@@ -26,11 +29,29 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every crawled page."""
+    return extract_main_text(load(spark, root, "pages"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose 4-word shingles are at least 80 % alike, and which one of each stays."""
     return group_near_duplicates(load(spark, root, "documents"), words=4, percent=80)
 
 
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that the corpus already has, and where they were."""
+    return remove_repeated_lines(load(spark, root, "documents")).select("doc_id", "text", "removed")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document are benchmark passages, and from which items (as a digest of their ids)."""
+    found = find_contamination(load(spark, root, "documents"), load(spark, root, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"))
+
+
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Size of every document in bytes and tokens, and whether it exceeds the context."""
     counts = count_prefixes(load(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"), CONTEXT_TOKENS)
