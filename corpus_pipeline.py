@@ -7,22 +7,57 @@ a lost executor costs one stage at most.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martline.llm import jobs
+from martline.llm.contamination import find_contamination, is_contaminated
+from martline.llm.near_duplicates import group_near_duplicates
 from martline.llm.packing import pack
+from martline.llm.repeated_lines import remove_repeated_lines
+from martline.llm.small_side import small_side
+from martline.llm.toxicity import score_toxicity
 from martline.session import load, work_dir
 
-SEQUENCE_TOKENS = 2048
+#: Documents with at least this chance of being toxic are rejected.
+TOXIC = 0.3
+
+
+def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents that a scorer fitted on the labelled ones does not find toxic."""
+    scored = score_toxicity(docs, jobs.toxicity_model(spark, root))
+    return scored.filter(F.col("toxicity") < TOXIC).select(docs.columns)
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The document with the smallest id of each group of near duplicates; repeated rows count once."""
+    groups = group_near_duplicates(docs, words=5, percent=80)
+    copies = small_side(groups.filter(~F.col("kept")).select("doc_id").distinct())
+    return docs.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+
+
+def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """All documents, without the lines that an earlier one already has."""
+    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+
+
+def reject_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents of which benchmark passages make up less than a twentieth."""
+    found = find_contamination(docs, load(spark, root, "benchmark"))
+    contaminated = small_side(found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct())
+    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents' places in training sequences."""
-    return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), SEQUENCE_TOKENS)
+    return pack(docs, jobs.tokenizer_file("word_bpe_49k.json"), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
+    ("reject toxic documents", reject_toxic),
+    ("keep one of each group of near duplicates", keep_one_of_each_group),
+    ("cut repeated lines", cut_repeated_lines),
+    ("reject contaminated documents", reject_contaminated),
     ("pack sequences", pack_sequences),
 ]
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martline.llm.small_side import small_side
 from martline.session import materialize
 
 #: Words of a passage that must occur in a row.
@@ -21,9 +22,6 @@ PASSAGE = 13
 
 GRAM, WINDOW = 9, 5
 
-#: Fingerprints of a benchmark that are sent whole to every task (16 bytes each); more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
 #: What stands between words: these are runs of a-z, 0-9 and anything beyond ASCII, after A-Z became a-z.
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -64,12 +62,6 @@ def fingerprints(words: Column) -> Column:
     return computed_once(runs(words, GRAM), smallest)
 
 
-def sized(df: DataFrame) -> DataFrame:
-    """`df`, marked for broadcasting if it is small enough."""
-    df = materialize(df)
-    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Which words of `docs` lie in passages of `benchmark` items.
@@ -86,10 +78,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                         .filter(F.size("words") > 0))
     passages = (items.withColumn("length", F.least(F.size("words"), F.lit(PASSAGE)))
                 .select("item", "length", F.explode(runs(F.col("words"), F.col("length"))).alias("passage")))
-    passages = sized(passages.groupBy("length", "passage").agg(F.sort_array(F.collect_set("item")).alias("items")))
+    passages = small_side(passages.groupBy("length", "passage").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
     texts = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
-    prints = sized(items.filter(F.size("words") >= PASSAGE)
+    prints = small_side(items.filter(F.size("words") >= PASSAGE)
                    .select(F.explode(fingerprints(F.col("words"))).alias("print")).distinct())
     found = (texts.select("id", F.explode(fingerprints(F.col("words"))).alias("print"))
              .join(prints, "print").select("id", F.lit(PASSAGE).alias("length")))
@@ -99,11 +91,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
             texts.select("id", F.explode(F.array_distinct(runs(F.col("words"), row.length))).alias("passage"))
             .join(short, "passage").select("id", F.lit(row.length).alias("length")))
 
-    # Only documents with a shared fingerprint are cut into passages again.
-    lengths = found.distinct()
+    # Only documents with a shared fingerprint are read and cut into passages again.
     key = F.xxhash64("words")
-    places = (texts.join(lengths, "id").select("id", key.alias("text_key"), "length",
-                                               F.posexplode(runs(F.col("words"), F.col("length"))).alias("at", "passage"))
+    places = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .join(small_side(found.distinct()), "id").withColumn("words", words_of(F.col("text"))).select(
+                  "id", key.alias("text_key"), "length", F.posexplode(runs(F.col("words"), F.col("length"))).alias("at", "passage"))
               .join(passages, ["length", "passage"]))
     hits = places.groupBy("id", "text_key").agg(
         F.size(F.array_distinct(F.flatten(F.collect_set(F.sequence("at", F.col("at") + F.col("length") - 1))))).alias("n_hit"),

@@ -7,15 +7,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martline.llm import quality, toxicity
 from martline.llm.contamination import find_contamination, is_contaminated
 from martline.llm.main_text import extract_main_text
 from martline.llm.near_duplicates import group_near_duplicates
+from martline.llm.neighbours import nearest_by_inner_product
 from martline.llm.packing import pack
 from martline.llm.repeated_lines import remove_repeated_lines
 from martline.llm.token_counts import count_prefixes
+from martline.llm.word_model import score_texts
 from martline.session import load
 
 #: Tokens that a document may have before `token_counts` marks it as over the limit.
@@ -62,3 +65,46 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Where every piece of every document lies in the packed training sequences."""
     return pack(load(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return nearest_by_inner_product(load(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def id_checksum(parts: int) -> Column:
+    """A stable number from 0 to parts - 1 for each document, to hold some out of training."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with labels, without those held out (every fourth)."""
+    labels = load(spark, root, "labels").filter(id_checksum(4) != 2)
+    return load(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+
+
+def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
+    return toxicity.fit(labelled_documents(spark, root))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is toxic."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    scores = toxicity.score_toxicity(docs, toxicity_model(spark, root))
+    return scores.select("doc_id", (id_checksum(4) == 2).alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.3).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    docs = load(spark, root, "documents").select("doc_id", "text")
+    scores = quality.score_quality(docs, quality.fit(labelled_documents(spark, root)))
+    return scores.select("doc_id", (id_checksum(4) == 2).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 probability of every document under a model of six sevenths of the corpus."""
+    scores = score_texts(load(spark, root, "documents"), id_checksum(7) != 2)
+    return scores.select("doc_id", (id_checksum(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")

@@ -3,9 +3,9 @@
 A page is read into a tree. Every node has a density: its characters per tag,
 lowered the more of its text stands in links. The main text is the subtree
 whose child blocks' densities have the largest sum, among nodes at least as
-dense as the least dense node on the path from the body to the first such one. Parts
-that serve the page rather than the article (menus, notices, forms, comments)
-are left out of it by their element or their class and id names.
+dense as the least dense node on the path from the body to the first such one.
+Parts that serve the page rather than the article (menus, notices, forms,
+comments) are left out of it by their element or their class and id names.
 """
 
 from __future__ import annotations
@@ -50,10 +50,10 @@ SPACE = re.compile(r"\s+")
 class Node:
     """An element: its parts are strings and nodes in page order."""
 
-    __slots__ = ("name", "parts", "service", "chars", "tags", "link_chars", "link_tags", "density", "inner")
+    __slots__ = ("name", "parts", "service", "chars", "tags", "link_chars", "link_tags", "density", "inner", "holder")
 
     def __init__(self, name: str, service: bool = False):
-        self.name, self.parts, self.service = name, [], service
+        self.name, self.parts, self.service, self.holder = name, [], service, None
 
 
 def parse(html: str) -> Node:
@@ -105,7 +105,10 @@ def in_order(root: Node) -> list[Node]:
     """Every node after the node that holds it."""
     nodes = [root]
     for node in nodes:
-        nodes.extend(x for x in node.parts if isinstance(x, Node))
+        for part in node.parts:
+            if isinstance(part, Node):
+                part.holder = node
+                nodes.append(part)
     return nodes
 
 
@@ -133,9 +136,9 @@ def densest(root: Node) -> Node:
         node.inner = sum(x.density for x in node.parts if isinstance(x, Node) and x.name not in INLINE)
     best = max(nodes, key=lambda n: n.inner)
     # The least density between the body and that node is what any better node must have.
-    path, floor = root, root.density
-    while path is not best:
-        path = next(x for x in path.parts if isinstance(x, Node) and (x is best or best in in_order(x)))
+    path, floor = best, best.density
+    while path.holder:
+        path = path.holder
         floor = min(floor, path.density)
     return max((n for n in nodes if n.density >= floor and not n.service), key=lambda n: n.inner, default=root)
 

@@ -7,10 +7,11 @@ bucket are candidates.
 
 The work stays linear in the size of a group of copies. Documents with the
 same shingles form one class, which is searched once. In a bucket every class
-is compared with the bucket's first one only, and links are confirmed on the
-full shingle sets. What remains apart in a bucket after that is compared with
-the bucket's other members of another component, so every pair of classes that
-shares a bucket is either confirmed, refuted or already connected.
+is compared with one center only: the class that shares most buckets with
+others, which tends to be what the copies were made from. Links are confirmed
+on the full shingle sets. Small buckets whose members are then still apart are
+compared pair by pair; in large ones the rest is compared with another center
+in each further round, until a round finds no link.
 """
 
 from __future__ import annotations
@@ -19,17 +20,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martline.llm.components import connected_components
+from martline.llm.small_side import small_side
 from martline.llm.shingles import FACTOR, mixed, shingle_set
 from martline.session import materialize
 
 #: Signature values to a band, and bands. Texts that are 80 % alike share no band once in 14,000 pairs.
 BAND_VALUES, BANDS = 5, 24
 
+#: Buckets of up to so many classes are compared pair by pair.
+SMALL_BUCKET = 8
+
 #: Documents compared with one and the same document by one task at a time.
 PIECE_ROWS = 1000
 
@@ -116,6 +121,18 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return rows.mapInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
+def with_center(members: DataFrame, order: Column) -> DataFrame:
+    """The members of each bucket with the id (and group) of the one that is last in `order`."""
+    last = members.groupBy("bucket").agg(F.max(order).alias("last"))
+    names = [c for c in ("id", "group") if c in last.schema["last"].dataType.names]
+    return members.join(last.select("bucket", *(F.col(f"last.{c}").alias({"id": "center"}.get(c, f"center_{c}"))
+                                                for c in names)), "bucket")
+
+
+def pair(x: str, y: str) -> tuple[Column, Column]:
+    return F.col(x).alias("a"), F.col(y).alias("b")
+
+
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """Groups of documents connected by shingle sets that are at least `percent` % alike.
@@ -136,30 +153,38 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     classes = materialize(signed.filter("n_shingles > 0 AND id IS NOT NULL").groupBy(*same_set)
                           .agg(F.min("id").alias("first"), F.first("bands").alias("bands")))
     members = classes.select(F.col("first").alias("id"), F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("id").alias("center"), F.count("*").alias("n")).filter("n > 1")
-    members = materialize(members.join(buckets, "bucket").select("bucket", "center", "id"))
-
-    tried = materialize(members.filter("id != center").select(F.col("center").alias("a"), F.col("id").alias("b"))
-                        .distinct())
-    links = materialize(confirmed(tried, docs, words, percent))
-    groups = connected_components(links)
-
-    # Members that their bucket's first one did not reach, against the bucket's other components.
-    def with_group(rows: DataFrame, column: str, name: str) -> DataFrame:
-        return (rows.join(groups.select(F.col("node").alias(column), F.col("component").alias(name)), column, "left")
-                .withColumn(name, F.coalesce(name, column)))
-
-    placed = with_group(with_group(members, "id", "group"), "center", "center_group")
-    apart = placed.filter(F.col("group") != F.col("center_group")).select(
-        "bucket", F.col("id").alias("x"), F.col("group").alias("x_group"))
-    rest = (apart.join(placed, "bucket").filter(F.col("x_group") != F.col("group"))
-            .select(F.greatest("x", "id").alias("b"), F.least("x", "id").alias("a")).distinct()
-            .join(tried, ["a", "b"], "left_anti"))
-    more = confirmed(materialize(rest), docs, words, percent)
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
+    members = materialize(members.join(shared, "bucket"))
+    crowds = members.groupBy("id").agg(F.sum("n").alias("crowd"))
+    # From here on only texts that share a bucket are read.
+    texts = materialize(docs.join(small_side(crowds.select("id")), "id", "left_semi"))
+
+    tried = materialize(with_center(members.join(crowds, "id"), F.struct("crowd", "id"))
+                        .filter("id != center").select(*pair("center", "id")).distinct())
+    links = materialize(confirmed(tried, texts, words, percent))
+    turn, new = 0, links
+    while new.head(1):
+        turn += 1
+        groups = connected_components(links)
+        placed = (members.join(groups, F.col("id") == F.col("node"), "left")
+                  .select("bucket", "n", "id", F.coalesce("component", "id").alias("group")))
+        still_open = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+        placed = materialize(placed.join(still_open.filter("low != high").select("bucket"), "bucket"))
+        members = placed.select("bucket", "n", "id")
+        small, large = placed.filter(F.col("n") <= SMALL_BUCKET), placed.filter(F.col("n") > SMALL_BUCKET)
+        others = small.select("bucket", F.col("id").alias("center"), F.col("group").alias("center_group"))
+        apart = (small.join(others, "bucket").filter("id < center AND group != center_group")
+                 .select(*pair("center", "id")))
+        again = (with_center(large, F.struct(F.xxhash64("id", "bucket", F.lit(turn)), "id", "group"))
+                 .filter("group != center_group").select(*pair("center", "id")))
+        pairs = materialize(apart.unionByName(again).distinct().join(tried, ["a", "b"], "left_anti"))
+        new = materialize(confirmed(pairs, texts, words, percent))
+        tried, links = tried.unionByName(pairs), links.unionByName(new)
+
     same = (signed.filter("n_shingles > 0 AND id IS NOT NULL").select("id", *same_set)
             .join(classes.select("first", *same_set), same_set).filter("id != first")
             .select(F.col("first").alias("a"), F.col("id").alias("b")))
-    groups = connected_components(links.unionByName(more).unionByName(same))
+    groups = connected_components(links.unionByName(same))
 
     return (signed.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
