@@ -32,8 +32,8 @@ CLASSES = 128
 #: Length of a class's vector, and words of context.
 WIDTH, CONTEXT = 16, 16
 
-#: Noise words drawn for each word of a training batch.
-NOISE = 4
+#: Noise words that every word of a training step is told from.
+NOISE = 16
 
 #: Words whose counts are kept by every task; the others are looked up by a join.
 COMMON_WORDS = 200_000
@@ -59,7 +59,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def contexts(classes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """For each place, the mean vector of up to CONTEXT classes before it; zero at the beginning."""
-    sums = np.zeros((len(classes) + 1, vectors.shape[1]))
+    sums = np.zeros((len(classes) + 1, vectors.shape[1]))  # exact enough for long texts
     np.cumsum(vectors[classes], axis=0, out=sums[1:])
     at = np.arange(len(classes))
     first = np.maximum(at - CONTEXT, 0)
@@ -79,30 +79,27 @@ class Learner:
     def learn(self, classes: np.ndarray) -> None:
         """One step on the classes of a text: tell its words from noise drawn by frequency."""
         self.seen += np.bincount(classes, minlength=CLASSES)
-        noise = self.seen / self.seen.sum()
-        drawn = self.draw.choice(CLASSES, (len(classes), NOISE), p=noise)
-        shown = np.column_stack([classes, drawn])
-        before = contexts(classes, self.context)
-        outputs = self.output[shown]
+        places = np.arange(len(classes))
+        # The noise is drawn once for all places of the step, which makes their comparison one matrix product.
+        noise = np.searchsorted(np.cumsum(self.seen / self.seen.sum())[:-1], self.draw.random(NOISE), "right")
+        before, own, other = contexts(classes, self.context), self.output[classes], self.output[noise]
         # The bias starts from the noise's own frequencies, so the classifier sees only what the context adds.
-        odds = np.einsum("nd,nkd->nk", before, outputs) + self.bias[shown] - np.log(NOISE)
-        error = -1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        error[:, 0] += 1
-        error /= len(classes)
-        to_context = np.einsum("nk,nkd->nd", error, outputs)
-        flat, weights = shown.ravel(), error.ravel()
-        one_hot = np.zeros((CLASSES, len(classes)))
-        np.add.at(one_hot, (flat, np.repeat(np.arange(len(classes)), NOISE + 1)), weights)
+        odds = np.column_stack([(before * own).sum(axis=1) + self.bias[classes], before @ other.T + self.bias[noise]])
+        error = -1 / (1 + np.exp(np.log(NOISE) - np.clip(odds, -30, 30))) / len(classes)
+        error[:, 0] += 1 / len(classes)
+        to_context = error[:, :1] * own + error[:, 1:] @ other
+        member = np.zeros((CLASSES, len(classes)))
+        member[classes, places] = 1
+        to_output, to_bias = member @ (error[:, :1] * before), member @ error[:, 0]
+        np.add.at(to_output, noise, error[:, 1:].T @ before)
+        np.add.at(to_bias, noise, error[:, 1:].sum(axis=0))
         # A place passes its slope on to each class in its context.
-        at = np.arange(len(classes))
-        shares = to_context / np.maximum(np.minimum(at, CONTEXT), 1)[:, None]
+        shares = to_context / np.maximum(np.minimum(places, CONTEXT), 1)[:, None]
         sums = np.zeros((len(classes) + 1, WIDTH))
         np.cumsum(shares, axis=0, out=sums[1:])
-        reached = sums[np.minimum(at + CONTEXT + 1, len(classes))] - sums[at + 1]
-        member = np.zeros((CLASSES, len(classes)))
-        member[classes, at] = 1
+        reached = sums[np.minimum(places + CONTEXT + 1, len(classes))] - sums[places + 1]
         for value, square, slope in zip((self.context, self.output, self.bias), self.squares,
-                                        (member @ reached, one_hot @ before, one_hot.sum(axis=1))):
+                                        (member @ reached, to_output, to_bias)):
             square += slope**2
             value += self.rate * slope / np.sqrt(square)
 
@@ -206,6 +203,9 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common, vectors, outputs, bias, shares = shared.value
+        # No score is so large that its exponential would leave the range of 32-bit numbers.
+        bias = np.clip(bias, -40, 40).astype(np.float32)
+        outputs, ones = outputs.astype(np.float32), np.ones(CLASSES, np.float32)
         classes = WordClasses()
         for batch in batches:
             rows = []
@@ -217,10 +217,11 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
                     # Each stretch is read with the context that stands before it.
                     head = min(start, CONTEXT)
                     part = at[start - head : start + 4096]
-                    odds = (contexts(part, vectors)[head:] @ outputs + bias).astype(np.float32)
-                    own, top = part[head:], odds.max(axis=1)
-                    norm = np.log(np.exp(odds - top[:, None]).sum(axis=1, dtype=np.float64)) + top
-                    gain += float((odds[np.arange(len(own)), own] - norm - shares[own]).sum())
+                    odds, own = contexts(part, vectors)[head:].astype(np.float32) @ outputs, part[head:]
+                    odds += bias
+                    chosen = odds[np.arange(len(own)), own].astype(np.float64)
+                    norm = np.log((np.exp(odds, out=odds) @ ones).astype(np.float64))
+                    gain += float((chosen - norm - shares[own]).sum())
                 known = np.array([common.get(w, 0) for w in text], np.float64)
                 rare = Counter(w for w, n in zip(text, known) if not n)
                 rows.append((len(text), int((known > 0).sum()), float(np.log10(known + 1).sum()), gain / np.log(10),
