@@ -32,6 +32,7 @@ from martline.operators.filters import segment
 from martline.operators.joins import widen
 from martline.sources.catalog import read_snapshot, read_table, write_snapshot, write_table
 from martline.session import materialize
+from martline.sources.files import EXACT_CSV
 from martline.sources.jdbc import quote, read_jdbc, replace_slice
 
 MALE = "Male"
@@ -210,7 +211,7 @@ def read_landed_accounts(spark: SparkSession, cfg: WarehouseConfig,
     for k, v in reader_opts.items():
         reader = reader.option(k, v)
     raw = (reader.option("header", True).option("pathGlobFilter", cfg.account_glob)
-           .schema("guid string, account string").csv(cfg.landing_dir))
+           .schema("guid string, account string").options(**EXACT_CSV).csv(cfg.landing_dir))
     return raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in ("guid", "account")])
 
 

@@ -36,6 +36,16 @@ def read_snapshot(spark: SparkSession, table: str, hour: int, column: str = "hou
     return spark.table(table).where(F.col(column) == F.lit(int(hour)).cast("bigint"))
 
 
+def columns_of(table: str, df: DataFrame, besides: tuple[str, ...] = ()) -> list[str]:
+    """The table's columns in order, without `besides`; an error if `df` has others, which would be lost."""
+    columns = [c for c in df.sparkSession.table(table).columns if c not in besides]
+    known = {c.lower() for c in columns}
+    new = [c for c in df.columns if c.lower() not in known]
+    if new:
+        raise ValueError(f"table {table} has no column {', '.join(new)}; add it to the table or drop it from the rows")
+    return columns
+
+
 def write_table(df: DataFrame, name: str) -> None:
     """Replace a table's rows with `df` and refresh cached metadata for readers.
 
@@ -44,8 +54,7 @@ def write_table(df: DataFrame, name: str) -> None:
     """
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        cols = spark.table(name).columns
-        df.select(*cols).write.insertInto(name, overwrite=True)
+        df.select(*columns_of(name, df)).write.insertInto(name, overwrite=True)
     else:
         df.write.mode("overwrite").saveAsTable(name)
     spark.catalog.refreshTable(name)
@@ -55,8 +64,7 @@ def append_table(df: DataFrame, name: str, partition_by: list[str] | None = None
     """Append rows, creating the table (partitioned by `partition_by`) if absent."""
     spark = df.sparkSession
     if spark.catalog.tableExists(name):
-        cols = spark.table(name).columns
-        df.select(*cols).write.insertInto(name, overwrite=False)
+        df.select(*columns_of(name, df)).write.insertInto(name, overwrite=False)
     else:
         writer = df.write.mode("append")
         if partition_by:
@@ -76,7 +84,7 @@ def write_snapshot(df: DataFrame, table: str, hour: int, column: str = "hour") -
     if not spark.catalog.tableExists(table):
         (data.limit(0).withColumn(column, F.lit(int(hour)).cast("bigint"))
          .write.partitionBy(column).saveAsTable(table))
-    cols = [c for c in spark.table(table).columns if c != column]
+    cols = columns_of(table, data, (column,))
     view = f"_snapshot_{uuid.uuid4().hex}"
     data.select(*cols).createOrReplaceTempView(view)
     try:

@@ -84,15 +84,24 @@ def read_numbers(spark: SparkSession, path: str, sep: str = ";",
     return toks.where(F.col("value").isNotNull()).select("value")
 
 
+#: Options under which values come back from a file as they were written: white space at
+#: their ends stays, and a quote inside a value is doubled, so backslashes mean nothing.
+EXACT_CSV = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "quote": '"', "escape": '"'}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             sep: str = ",", glob: str | None = None, empty_as_null: bool = True) -> DataFrame:
-    """CSV files with a header line.
+             sep: str = ",", glob: str | None = None, empty_as_null: bool = True,
+             multi_line: bool = False) -> DataFrame:
+    """CSV files with a header line. Values keep their characters exactly.
 
     Without a schema every column is text, named from the header. With a
     schema, columns bind to its fields by name ignoring case, are cast, and
     non-nullable fields are checked. Empty values read as NULL by default.
+    With `multi_line`, quoted values may hold line breaks; each file is then
+    read by one task, since it cannot be split.
     """
     reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+    reader = reader.options(**EXACT_CSV).option("multiLine", multi_line)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.csv(path)
@@ -103,4 +112,4 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", replace: bool = False) -> None:
     """Write CSV files with a header line to the folder at `path` (`replace` as in `write_lines`)."""
-    df.write.mode(_mode(replace)).option("header", True).option("sep", sep).csv(path)
+    df.write.mode(_mode(replace)).option("header", True).option("sep", sep).options(**EXACT_CSV).csv(path)

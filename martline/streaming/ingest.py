@@ -13,19 +13,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from martline.functions.text import blank_to_null
 from martline.functions.time import stamp
+from martline.sources.files import EXACT_CSV
 
 ACCOUNT_SCHEMA = "guid string, account string"
 
+#: How much older than the newest file taken a file may be when it is first seen. The stream
+#: remembers the names of files for that long; older ones would be passed over without an error.
+MAX_FILE_AGE = "3650d"
+
 
 def landed_accounts(spark: SparkSession, landing_dir: str, glob: str = "account*.csv",
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     """Streaming rows (guid, account, landed_at, file_name) of account files in landing order.
 
     `landed_at` is the file's modification time, i.e. when it landed.
-    Empty values are NULL.
+    Empty values are NULL. Files up to `max_file_age` older than the newest one are taken.
     """
     reader = (spark.readStream.schema(ACCOUNT_SCHEMA).option("header", True)
-              .option("pathGlobFilter", glob))
+              .option("pathGlobFilter", glob).option("maxFileAge", max_file_age).options(**EXACT_CSV))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.csv(landing_dir)
