@@ -10,13 +10,14 @@ from martline.operators.layout import spread_evenly
 from martline.operators.ranking import dense_rank_within, kth_largest, top_k
 from martline.operators.schema import bind, conform, fill_missing, project, require
 from martline.operators.skew import (
-    hot_keys, join_partitions, join_plan, key_buckets, salt_rows, salted_group_stats, salted_join)
+    join_partitions, join_plan, key_buckets, salt_rows, salted_group_stats, salted_join)
 from martline.operators.udf import map_column
 
 __all__ = [
     "bind", "conditional_counts", "conform", "count_and_max", "dense_rank_within",
     "distinct_counts", "exact_sum", "exact_sum_squares", "explode_words", "fill_missing",
     "filter_lines", "filter_people", "filter_words", "fits", "format_violations", "group_stats",
-    "hot_keys", "in_town", "join_partitions", "join_plan", "key_buckets", "kth_largest", "map_column", "match", "outside_town", "project",
+    "in_town", "join_partitions", "join_plan", "key_buckets", "kth_largest", "map_column", "match",
+    "outside_town", "project",
     "require", "salt_rows", "salted_group_stats", "salted_join", "segment", "spread_evenly", "top_k", "widen",
 ]

@@ -76,89 +76,56 @@ def _sorted_ranks(pairs: DataFrame, by: list[str], order: str, descending: bool,
     return joined.select(*[idx[k] for k in by + [order]], rank.alias(name))
 
 
+# Largest k answered by one ordered take, which sends up to k rows per task to a single one.
+TAKE_LIMIT = 10_000
+
+
 def top_k(df: DataFrame, c: str, k: int, position: str = "position",
-          value: str = "value", take_limit: int | None = None, fanout: int = 1024) -> DataFrame:
+          value: str = "value", take_limit: int = TAKE_LIMIT) -> DataFrame:
     """The k largest non-NULL values (duplicates kept) with their 1-based position.
 
-    Up to `take_limit` (default TAKE_LIMIT), one bounded ordered take. For a
-    larger k, the k-th value is found by range narrowing (`kth_largest`), the
-    values above it and just enough of its ties are kept, and positions come
-    from a distributed sort: the sorted rows are checkpointed and each
-    partition's offset is the count of rows in the partitions before it.
+    Works on any type that sorts. Up to `take_limit`, one bounded ordered take;
+    for a larger k, a distributed sort (see `_numbered`) with the same result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    limit = TAKE_LIMIT if take_limit is None else take_limit
     vals = df.where(F.col(c).isNotNull()).select(F.col(c).alias("_v"))
-    if k <= limit:
-        best = vals.orderBy(F.col("_v").desc()).limit(k)
+    if k <= take_limit:
         # At most k rows remain, so this window runs on a bounded input.
-        w = Window.orderBy(F.col("_v").desc())
-        return best.select(F.row_number().over(w).cast("int").alias(position),
-                           F.col("_v").alias(value))
-    kth = kth_largest(vals, "_v", k, limit, fanout).collect()
-    if kth:
-        v = kth[0]["value"]
-        above = vals.where(F.col("_v") > F.lit(v))
-        ties = k - above.count()
-        keep = above.unionByName(vals.where(F.col("_v") == F.lit(v)).limit(ties))
+        best = vals.orderBy(F.col("_v").desc()).limit(k).withColumn(
+            "_n", F.row_number().over(Window.orderBy(F.col("_v").desc())))
     else:
-        keep = vals
-    ordered = materialize(keep.orderBy(F.col("_v").desc()))
-    idx = ordered.select("_v", F.spark_partition_id().alias("_p"),
-                         F.monotonically_increasing_id().alias("_m"))
-    sizes = idx.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
-    # One row per partition, so this unpartitioned window is bounded.
-    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_o"))
-    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
-    return idx.join(F.broadcast(offsets), "_p").select(
-        (F.col("_o") + local + 1).cast("int").alias(position), F.col("_v").alias(value))
-
-
-# Largest k answered by one bounded ordered take; beyond it, ranges narrow first.
-TAKE_LIMIT = 10_000
+        best = _numbered(vals).where(F.col("_n") <= k)
+    return best.select(F.col("_n").cast("int").alias(position), F.col("_v").alias(value))
 
 
-def kth_largest(df: DataFrame, c: str, k: int, take_limit: int = TAKE_LIMIT,
-                fanout: int = 1024) -> DataFrame:
+def kth_largest(df: DataFrame, c: str, k: int, take_limit: int = TAKE_LIMIT) -> DataFrame:
     """One row (k, value) with the k-th largest non-NULL value, duplicates counted.
 
-    No row when there are fewer than k values. Up to `take_limit`, planned as
-    one ordered take with an offset (k rows per task). Beyond it, the value
-    range is narrowed first: each pass counts the rows in at most `fanout`
-    sub-ranges of the current range (a partial aggregate; only the counts
-    reach the driver), keeps the sub-range holding the k-th value, and
-    continues until the range holds at most `take_limit` rows or one value.
+    No row when there are fewer than k values. Planned like `top_k`.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     vals = df.where(F.col(c).isNotNull()).select(F.col(c).alias("_v"))
     if k <= take_limit:
-        return _kth_by_take(vals, k, k)
-    row = vals.agg(F.min("_v"), F.max("_v"), F.count(F.lit(1))).collect()[0]
-    if row[2] < k:
-        return _kth_by_take(vals.limit(0), k, 1)
-    lo, hi, inside, rank = int(row[0]), int(row[1]), int(row[2]), k
-    while inside > take_limit and lo < hi:
-        width = -(-(hi - lo + 1) // fanout)
-        offset = F.col("_v").cast("decimal(20,0)") - F.lit(lo).cast("decimal(20,0)")
-        w = F.lit(width).cast("decimal(20,0)")
-        bucket = ((offset - offset % w) / w).cast("long")
-        counts = dict(vals.where(F.col("_v").between(lo, hi))
-                      .groupBy(bucket.alias("_b")).count().collect())
-        above = 0
-        for b in sorted(counts, reverse=True):
-            if above + counts[b] >= rank:
-                rank -= above
-                inside = counts[b]
-                lo, hi = lo + b * width, min(hi, lo + (b + 1) * width - 1)
-                break
-            above += counts[b]
-    narrowed = vals.where(F.col("_v").between(lo, hi))
-    return _kth_by_take(narrowed, k, rank)
-
-
-def _kth_by_take(vals: DataFrame, k: int, rank: int) -> DataFrame:
-    kth = vals.orderBy(F.col("_v").desc()).offset(rank - 1).limit(1)
+        kth = vals.orderBy(F.col("_v").desc()).offset(k - 1).limit(1)
+    else:
+        kth = _numbered(vals).where(F.col("_n") == k)
     return kth.select(F.lit(k).cast("int").alias("k"), F.col("_v").alias("value"))
+
+
+def _numbered(vals: DataFrame) -> DataFrame:
+    """The values `_v` with their position `_n` from the largest down, from a distributed sort.
+
+    The sorted rows are checkpointed; a row's position is its place within its
+    partition plus the rows of all partitions before it.
+    """
+    ordered = materialize(vals.orderBy(F.col("_v").desc()))
+    idx = ordered.select("_v", F.spark_partition_id().alias("_p"),
+                         F.monotonically_increasing_id().alias("_m"))
+    sizes = idx.groupBy("_p").agg(F.count(F.lit(1)).alias("_c"))
+    # One row per partition, so this unpartitioned window is bounded.
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_p", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_o"))
+    local = F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33)
+    return idx.join(F.broadcast(offsets), "_p").select("_v", (F.col("_o") + local + 1).alias("_n"))

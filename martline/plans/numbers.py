@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martline.operators.aggregates import exact_sum, exact_sum_squares
 from martline.operators.ranking import kth_largest, top_k
-from martline.session import load, materialize
+from martline.session import load
 from martline.sources.files import number_tokens, read_numbers, write_lines
 
 TOP_K = 55
@@ -59,10 +59,9 @@ def largest_values(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
 
 
 def kth_largest_of_arrays(spark: SparkSession, root: str, k: int = 1_000_000) -> DataFrame:
-    """The k-th largest valid value of the large number file, found by narrowing the range of values."""
+    """The k-th largest valid value of the large number file, from a distributed sort."""
     numbers = number_tokens(load(spark, root, "number_arrays")).where(F.col("value").isNotNull())
-    # Written once: every step of the narrowing reads the numbers again.
-    return kth_largest(materialize(numbers.select("value")), "value", k)
+    return kth_largest(numbers, "value", k)
 
 
 def kth_largest_job(spark, path: str, output: str, rejects: str, k: int = TOP_K,

@@ -141,7 +141,7 @@ def test_segment_edges(spark):
     assert segment(spark.createDataFrame(rows, schema)).count() == 1
 
 
-def test_kth_largest_by_range_narrowing_equals_sorting(spark):
+def test_kth_largest_of_a_large_k_equals_sorting(spark):
     import random
     rng = random.Random(5)
     # Made-up values: wide range, many duplicates, both signs.
@@ -149,7 +149,7 @@ def test_kth_largest_by_range_narrowing_equals_sorting(spark):
     df = one_col(spark, values + [None], "bigint", "value")
     ordered = sorted(values, reverse=True)
     for k in (1, 2, 150, 1499, 2999, 3000, 3001):
-        got = column(kth_largest(df, "value", k, take_limit=40, fanout=16), "value")
+        got = column(kth_largest(df, "value", k, take_limit=40), "value")
         assert got == ([ordered[k - 1]] if k <= len(values) else []), k
 
 
@@ -177,10 +177,20 @@ def test_top_k_large_path_equals_sorting(spark):
     df = one_col(spark, values, "bigint", "value").repartition(6)
     ordered = sorted(values, reverse=True)
     for k in (200, 1700, 2500, 4000):
-        got = sorted(tuple(r) for r in top_k(df, "value", k, take_limit=50, fanout=8).collect())
+        got = sorted(tuple(r) for r in top_k(df, "value", k, take_limit=50).collect())
         assert got == [(i + 1, v) for i, v in enumerate(ordered[:k])], k
 
 
+@pytest.mark.parametrize("type_, make", [("double", lambda n: n / 10), ("decimal(10,3)", lambda n: Decimal(n) / 1000)])
+def test_large_k_keeps_fractions(spark, type_, make):
+    values = [make(n) for n in range(100)]
+    df = one_col(spark, [*values, values[70], None], type_, "value").repartition(4)
+    ordered = sorted([*values, values[70]], reverse=True)
+    for k in (30, 31, 101):
+        assert column(kth_largest(df, "value", k, take_limit=10), "value") == [ordered[k - 1]]
+        assert sorted(map(tuple, top_k(df, "value", k, take_limit=10).collect())) == [*enumerate(ordered[:k], 1)]
+
+
 def test_dense_rank_sorted_path_equals_window_path(spark, root):
     from martline.session import load
     people = load(spark, root, "people").repartition(5)
