@@ -163,7 +163,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
                         .filter("id != center").select(*pair("center", "id")).distinct())
     links = materialize(confirmed(tried, texts, words, percent))
     turn, new = 0, links
-    while new.head(1):
+    # The first further round is due even without a link: members may be alike though their center is not.
+    while new.head(1) or turn == 0 and tried.head(1):
         turn += 1
         groups = connected_components(links)
         placed = (members.join(groups, F.col("id") == F.col("node"), "left")

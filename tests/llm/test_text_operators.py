@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from martline.llm import near_duplicates
 from martline.llm.components import connected_components
 from martline.llm.contamination import find_contamination
 from martline.llm.main_text import extract_main_text, main_text
@@ -183,3 +184,12 @@ def test_packing_plan_fills_gaps_exactly():
     plan, sequences = packing_plan({6: 2, 4: 2, 5: 1, 3: 1, 2: 1, 7: 1, 1: 3}, 10)
     assert sequences == 4 and plan["length"].nunique() == 7
     assert packing_plan({}, 10)[1] == 0
+
+
+def test_texts_are_linked_though_the_center_of_their_bucket_is_unlike_them(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "band_keys", lambda shingles: [7])
+    text = " ".join(f"w{n}" for n in range(50))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "nothing in common with the others")],
+                                 "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(docs)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
