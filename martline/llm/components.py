@@ -4,7 +4,9 @@ Two steps take turns until nothing changes: every node passes the smallest
 node it knows to its larger neighbours, then to its smaller ones. The links
 shrink to stars around the smallest node of each component within a number of
 rounds that grows with the logarithm of the component's size. Links never
-leave the cluster; each round is written to the shared checkpoint folder.
+leave the cluster; each round is written to the shared checkpoint folder. A
+graph of few links is kept in one partition, where a round needs no shuffle: it
+would otherwise cost more in tasks and files than in work.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 
 from martline.session import materialize
 
+#: Graphs of up to so many links are worked on in one partition.
+FEW_LINKS = 20_000
+
 
 def _to_smallest(links: DataFrame) -> DataFrame:
     """Per `node`, the smallest of itself and its `other`s."""
@@ -22,7 +27,8 @@ def _to_smallest(links: DataFrame) -> DataFrame:
 
 
 def _larger_step(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other")))
+    ends = F.struct("node", "other"), F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
+    both = links.select(F.inline(F.array(*ends)))
     return (both.filter("other > node").join(_to_smallest(both), "node")
             .select(F.col("other").alias("node"), F.col("smallest").alias("other")).distinct())
 
@@ -50,4 +56,7 @@ def connected_components(links: DataFrame, left: str = "a", right: str = "b") ->
         if now == state or not now[0]:
             return links.select("node", F.col("other").alias("component"))
         state = now
-        links = materialize(_smaller_step(_larger_step(links)))
+        if now[0] <= FEW_LINKS:
+            links = materialize(_smaller_step(_larger_step(links.coalesce(1))).coalesce(1))
+        else:
+            links = materialize(_smaller_step(_larger_step(links)))

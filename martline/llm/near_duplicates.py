@@ -166,9 +166,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     # The first further round is due even without a link: members may be alike though their center is not.
     while new.head(1) or turn == 0 and tried.head(1):
         turn += 1
-        groups = connected_components(links)
-        placed = (members.join(groups, F.col("id") == F.col("node"), "left")
-                  .select("bucket", "n", "id", F.coalesce("component", "id").alias("group")))
+        # Of the links so far, those to the smallest id of each group say as much as all.
+        links = connected_components(links).select(*pair("node", "component"))
+        placed = (members.join(links, F.col("id") == F.col("a"), "left")
+                  .select("bucket", "n", "id", F.coalesce("b", "id").alias("group")))
         still_open = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
         placed = materialize(placed.join(still_open.filter("low != high").select("bucket"), "bucket"))
         members = placed.select("bucket", "n", "id")
