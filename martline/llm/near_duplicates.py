@@ -159,9 +159,14 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     # From here on only texts that share a bucket are read.
     texts = materialize(docs.join(small_side(crowds.select("id")), "id", "left_semi"))
 
-    tried = materialize(with_center(members.join(crowds, "id"), F.struct("crowd", "id"))
-                        .filter("id != center").select(*pair("center", "id")).distinct())
+    centered = materialize(with_center(members.join(crowds, "id"), F.struct("crowd", "id"))
+                           .filter("id != center").select("bucket", *pair("center", "id")))
+    tried = materialize(centered.select("a", "b").distinct())
     links = materialize(confirmed(tried, texts, words, percent))
+    # A bucket whose members are all linked with its center needs no further look.
+    apart = small_side(tried.join(links, ["a", "b"], "left_anti"))
+    unfinished = centered.join(apart, ["a", "b"], "left_semi").select("bucket").distinct()
+    members = materialize(members.join(small_side(unfinished), "bucket", "left_semi"))
     turn, new = 0, links
     # The first further round is due even without a link: members may be alike though their center is not.
     while new.head(1) or turn == 0 and tried.head(1):
