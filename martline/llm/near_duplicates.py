@@ -7,11 +7,13 @@ bucket are candidates.
 
 The work stays linear in the size of a group of copies. Documents with the
 same shingles form one class, which is searched once. In a bucket every class
-is compared with one center only: the class that shares most buckets with
+is first compared with one center only: the class that shares most buckets with
 others, which tends to be what the copies were made from. Links are confirmed
-on the full shingle sets. Small buckets whose members are then still apart are
-compared pair by pair; in large ones the rest is compared with another center
-in each further round, until a round finds no link.
+on the full shingle sets. Further centers are tried while they link many.
+
+Classes that then share a bucket but no group are compared with each other
+through their rarest shingles: two sets that are alike enough must share one of
+those, so no link is missed, and texts that only share a template do not meet.
 """
 
 from __future__ import annotations
@@ -32,8 +34,11 @@ from martline.session import materialize
 #: Signature values to a band, and bands. Texts that are 80 % alike share no band once in 14,000 pairs.
 BAND_VALUES, BANDS = 5, 24
 
-#: Buckets of up to so many classes are compared pair by pair.
-SMALL_BUCKET = 8
+#: Another center is tried while at least one in so many comparisons with the last ones gave a link.
+FRUITFUL = 10
+
+#: Documents from which common shingles are told from rare ones, about. This decides the work, not the result.
+SAMPLE = 1000
 
 #: Documents compared with one and the same document by one task at a time.
 PIECE_ROWS = 1000
@@ -121,6 +126,61 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return rows.mapInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
+def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of shingles that several of about SAMPLE texts have, and how many have each."""
+    every = max(1, texts.count() // SAMPLE)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for value in batch.column(0):
+                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(value.as_py(), words).view(np.int64))], ["shingle"])
+
+    counts = (texts.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text").mapInArrow(split, "shingle long")
+              .groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").toArrow())
+    shingles, n = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], n[order]
+
+
+def likely_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) from different groups of `members` (id, group), with all that are at least `percent` % alike.
+
+    The shingles of every set are put in one common order, rare ones first. The
+    first shingle that two sets share leaves at most the rest of either to share,
+    so for sets that are alike it stands near the beginning of both.
+    """
+    texts = materialize(texts.join(small_side(members), "id").select("id", "group", "text"))
+    shared = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
+    kinds = [texts.schema["id"], texts.schema["group"]]
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common, counts = shared.value
+        for batch in batches:
+            for row, value in enumerate(batch.column(2)):
+                own = shingle_set(value.as_py(), words)
+                times = np.zeros(len(own), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                    times = np.where(common[at] == own, counts[at], 0)
+                rest = np.arange(len(own), 0, -1)
+                first = int((100 * rest >= percent * len(own)).sum())
+                same = pa.array(np.full(first, row))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(same), batch.column(1).take(same),
+                     pa.array(own[np.lexsort((own, times))[:first]].view(np.int64)), pa.array(rest[:first]),
+                     pa.array(np.full(first, len(own)))], ["id", "group", "shingle", "rest", "size"])
+
+    starts = texts.mapInArrow(begin, T.StructType([*kinds, *(T.StructField(x, T.LongType())
+                                                             for x in ("shingle", "rest", "size"))]))
+    meeting = (starts.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+               .filter("low != high").select("shingle"))
+    starts = materialize(starts.join(small_side(meeting), "shingle", "left_semi"))
+    x, y = starts.alias("x"), starts.alias("y")
+    enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.group") < F.col("y.group")) & enough)
+            .select(*pair("x.id", "y.id")).distinct())
+
+
 def with_center(members: DataFrame, order: Column) -> DataFrame:
     """The members of each bucket with the id (and group) of the one that is last in `order`."""
     last = members.groupBy("bucket").agg(F.max(order).alias("last"))
@@ -165,28 +225,34 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id
     links = materialize(confirmed(tried, texts, words, percent))
     # A bucket whose members are all linked with its center needs no further look.
     apart = small_side(tried.join(links, ["a", "b"], "left_anti"))
-    unfinished = centered.join(apart, ["a", "b"], "left_semi").select("bucket").distinct()
-    members = materialize(members.join(small_side(unfinished), "bucket", "left_semi"))
-    turn, new = 0, links
-    # The first further round is due even without a link: members may be alike though their center is not.
-    while new.head(1) or turn == 0 and tried.head(1):
-        turn += 1
+    unlinked = centered.join(apart, ["a", "b"], "left_semi")
+    unfinished = small_side(unlinked.select("bucket").distinct())
+    members = materialize(members.join(unfinished, "bucket", "left_semi").select("bucket", "id"))
+    compared = centered.join(unfinished, "bucket", "left_semi").count()
+    found, turn = compared - unlinked.count(), 0
+    while True:
         # Of the links so far, those to the smallest id of each group say as much as all.
         links = connected_components(links).select(*pair("node", "component"))
         placed = (members.join(links, F.col("id") == F.col("a"), "left")
-                  .select("bucket", "n", "id", F.coalesce("b", "id").alias("group")))
+                  .select("bucket", "id", F.coalesce("b", "id").alias("group")))
         still_open = placed.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"))
         placed = materialize(placed.join(still_open.filter("low != high").select("bucket"), "bucket"))
-        members = placed.select("bucket", "n", "id")
-        small, large = placed.filter(F.col("n") <= SMALL_BUCKET), placed.filter(F.col("n") > SMALL_BUCKET)
-        others = small.select("bucket", F.col("id").alias("center"), F.col("group").alias("center_group"))
-        apart = (small.join(others, "bucket").filter("id < center AND group != center_group")
-                 .select(*pair("center", "id")))
-        again = (with_center(large, F.struct(F.xxhash64("id", "bucket", F.lit(turn)), "id", "group"))
-                 .filter("group != center_group").select(*pair("center", "id")))
-        pairs = materialize(apart.unionByName(again).distinct().join(tried, ["a", "b"], "left_anti"))
+        if not found or FRUITFUL * found < compared:
+            break
+        turn += 1
+        members = placed.select("bucket", "id")
+        pairs = materialize(with_center(placed, F.struct(F.xxhash64("id", "bucket", F.lit(turn)), "id", "group"))
+                            .filter("group != center_group").select(*pair("center", "id")).distinct()
+                            .join(tried, ["a", "b"], "left_anti"))
         new = materialize(confirmed(pairs, texts, words, percent))
         tried, links = tried.unionByName(pairs), links.unionByName(new)
+        compared, found = pairs.count(), new.count()
+
+    if placed.head(1):
+        pairs = likely_pairs(placed.select("id", "group").distinct(), texts, words, percent)
+        both_ways = tried.unionByName(tried.select(*pair("b", "a")))
+        pairs = materialize(pairs.join(both_ways, ["a", "b"], "left_anti"))
+        links = links.unionByName(materialize(confirmed(pairs, texts, words, percent)))
 
     same = (signed.filter("n_shingles > 0 AND id IS NOT NULL").select("id", *same_set)
             .join(classes.select("first", *same_set), same_set).filter("id != first")

@@ -193,3 +193,23 @@ def test_texts_are_linked_though_the_center_of_their_bucket_is_unlike_them(spark
                                  "doc_id long, text string")
     found = near_duplicates.group_near_duplicates(docs)
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_alike_texts_are_found_among_many_of_one_template(spark):
+    template, rows = prose(20, 240), []
+    for n in range(300):  # every text fills the same gaps in its own way, which leaves any two about 60 % alike
+        rows.append((n, " ".join(template + prose(1000 + n, 64))))
+    for n in range(6):  # but for a few copies with a word changed
+        words = rows[40 * n + 11][1].split()
+        words[100 + n] = "changed"
+        rows.append((300 + n, " ".join(words)))
+    sets = {i: shingle_set(t, 5) for i, t in rows}
+    expected = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            both = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+            if 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both):
+                expected[a] = min(expected[a], expected[b])
+    assert {i: c for i, c in expected.items() if i != c} == {300 + n: 40 * n + 11 for n in range(6)}
+    got = group_near_duplicates(table(spark, rows)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == expected
