@@ -3,7 +3,10 @@
 A disguised word is read as a noisy copy of a plain one: signs and digits stand
 for letters, letters are repeated or set apart. All readings of a word form a
 lattice of characters, and the Viterbi algorithm finds the likeliest one under
-a model of letter pairs. A word of plain letters has a single reading.
+a model of letter pairs. A word of plain letters has a single reading. Signs at
+the edge of a word may be letters or punctuation, so it is read both ways.
+Letters set apart one by one are joined, and the likeliest words among those of
+the labelled texts say where one ends and the next begins.
 
 The scorer is fitted on labelled texts. Words and word beginnings that occur in
 toxic texts far more often than chance allows get a weight; a text is scored
@@ -33,41 +36,83 @@ TRAINING_ROWS = 12_000
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a",
               "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
 SIGNS = "".join(map(chr, range(33, 48))) + ":;<=>?[\\]^_`{|}~"
-DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|(.)\1\1")
-SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]\w){3,}(?!\S)")
+AS_LETTERS = [str.maketrans({sign: letters[n] for sign, letters in LOOKALIKES.items()}) for n in (0, -1)]
+PUNCTUATION = "".join(x for x in SIGNS if x not in LOOKALIKES)
+LETTER, NOT_LETTER, REPEATED = re.compile(r"[^\W\d_]"), re.compile(r"[\W\d_]"), re.compile(r"(.)\1\1")
+SINGLE = rf"[\w{re.escape(''.join(x for x in LOOKALIKES if not x.isalnum()))}]"
+SPACED = re.compile(rf"(?<!\S){SINGLE}(?:[ .*_-]{SINGLE}){{3,}}(?!\S)")
+
+#: Most common words of the labelled texts, by which letters set apart are divided into words.
+KNOWN_WORDS = 50_000
 
 #: Log-likelihood ratio above which a word's preference for toxic texts is not taken for chance.
 LEAST_RATIO = 30.0
 BEGINNINGS = (4, 5)
 
 
+def is_disguised(word: str) -> bool:
+    """Whether a word has letters next to other signs, or a sign three times in a row."""
+    return bool(LETTER.search(word) and NOT_LETTER.search(word) or REPEATED.search(word))
+
+
 def viterbi(word: str, pairs: dict[str, float], unseen: float) -> str:
     """The likeliest plain spelling of a disguised word."""
-    paths = {"": (0.0, "")}  # by last letter: log-probability and spelling
+    # By last letter: log-probability, number of letters, and the spelling as (letter, spelling before it).
+    paths: dict[str, tuple] = {"": (0.0, 0, None)}
     previous = ""
     for sign in word:
-        reached: dict[str, tuple[float, str]] = {}
+        reached: dict[str, tuple] = {}
         letters = sign if sign.isalpha() else LOOKALIKES.get(sign, "")
-        for last, (score, spelling) in paths.items():
-            options = [(letter, score + pairs.get(last + letter, unseen) - (letter != sign), spelling + letter)
+        for last, (score, length, spelling) in paths.items():
+            options = [(letter, score + pairs.get(last + letter, unseen) - (letter != sign), length + 1, (letter, spelling))
                        for letter in letters]
             if not sign.isalnum():
-                options.append((last, score - 2.0, spelling))
+                options.append((last, score - 2.0, length, spelling))
             elif sign == previous:
-                options.append((last, score - 0.5, spelling))
+                options.append((last, score - 0.5, length, spelling))
             elif not letters:
-                options.append((last, score - 4.0, spelling))
-            for letter, total, spelled in options:
+                options.append((last, score - 4.0, length, spelling))
+            for letter, total, *rest in options:
                 if letter not in reached or total > reached[letter][0]:
-                    reached[letter] = total, spelled
+                    reached[letter] = total, *rest
         paths, previous = reached, sign
     # Longer spellings have more factors, so readings are compared by letter.
-    return max(paths.values(), key=lambda x: x[0] / (len(x[1]) + 1))[1]
-
-
-def without_gaps(text: str) -> str:
-    """Lower-cased text in which letters set apart one by one are words again."""
-    return SPACED.sub(lambda m: re.sub(r"[ .*_-]", "", m[0]), text.lower())
+    spelling, found = max(paths.values(), key=lambda x: x[0] / (x[1] + 1))[2], []
+    while spelling:
+        letter, spelling = spelling
+        found.append(letter)
+    return "".join(reversed(found))
+
+
+def divided(letters: str, known: dict[str, float], longest: int) -> list[str]:
+    """The likeliest words that make up `letters`, by the log-probabilities of `known` ones."""
+    rare = min(known.values(), default=0.0)
+    best, before = [0.0], [0]
+    for end in range(1, len(letters) + 1):
+        # A letter that belongs to no known word costs more than any known word.
+        top, start = best[end - 1] + 2 * rare - 1, end - 1
+        for at in range(max(0, end - longest), end):
+            chance = known.get(letters[at:end])
+            if chance is not None and best[at] + chance > top:
+                top, start = best[at] + chance, at
+        best.append(top)
+        before.append(start)
+    words, end = [], len(letters)
+    while end:
+        words.append(letters[before[end] : end])
+        end = before[end]
+    return words[::-1]
+
+
+def without_spaced(text: str) -> tuple[str, list[str]]:
+    """Lower-cased text without letters set apart one by one, and each run of those, joined."""
+    runs: list[str] = []
+
+    def take(match: re.Match) -> str:
+        runs.append(match[0][::2])
+        return " "
+
+    return SPACED.sub(take, text.lower()), runs
 
 
 def features(word: str) -> list[str]:
@@ -78,21 +123,37 @@ def features(word: str) -> list[str]:
 class WordWeights(Remembered):
     """The weight of a word as written: that of its plain spelling's strongest feature."""
 
-    def __init__(self, weights: dict[str, float], pairs: dict[str, float]):
+    def __init__(self, weights: dict[str, float], pairs: dict[str, float], known: dict[str, float]):
         super().__init__()
-        self.weights, self.pairs = weights, pairs
+        self.weights, self.pairs, self.known = weights, pairs, known
         self.unseen = min(pairs.values(), default=-5.0) - 1
+        self.longest = max(map(len, known), default=1)
+
+    def strongest(self, word: str) -> float:
+        return max((self.weights.get(f, 0.0) for f in features(word)), default=0.0)
 
     def compute(self, word: str) -> float:
-        word = word.strip(SIGNS)
-        best = max((self.weights.get(f, 0.0) for f in features(word)), default=0.0)
-        if not best and len(word) < 40 and DISGUISED.search(word):
-            best = max((self.weights.get(f, 0.0) for f in features(viterbi(word, self.pairs, self.unseen))), default=0.0)
-        return best
+        plain, whole = word.strip(SIGNS), word.strip(PUNCTUATION)
+        best = self.strongest(plain)
+        if best:
+            return best
+        # A sign at either edge may be a letter while the one at the other is punctuation.
+        readings = {plain, whole, whole.lstrip(SIGNS), whole.rstrip(SIGNS)}
+        return max(self.strongest(viterbi(x, self.pairs, self.unseen)) if is_disguised(x) else 0.0 for x in readings)
+
+    def spaced_words(self, run: str) -> list[str]:
+        """The words in letters that were set apart, by every reading of the signs among them."""
+        if not LETTER.search(run):
+            return []
+        # A sign with a place of its own is most likely a letter, whatever stands beside it.
+        readings = {run, *map(run.translate, AS_LETTERS)}
+        return [word for reading in {viterbi(x, self.pairs, self.unseen) if is_disguised(x) else x for x in readings}
+                for word in divided(reading, self.known, self.longest)]
 
     def evidence(self, text: str) -> tuple[float, float, float]:
         """The largest weight, the logarithm of the sum of all, and the share of words that have one."""
-        words = set(without_gaps(text).split())
+        text, runs = without_spaced(text)
+        words = set(text.split()).union(*map(self.spaced_words, runs))
         found = [w for w in map(self.__getitem__, words) if w]
         return max(found, default=0.0), math.log1p(sum(found)), len(found) / (len(words) + 10)
 
@@ -109,10 +170,11 @@ def logistic(rows: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarra
 
 
 class ToxicityModel:
-    """Word weights, letter pairs and the coefficients that turn evidence into a probability."""
+    """Word weights, letter pairs, known words and the coefficients that turn evidence into a probability."""
 
-    def __init__(self, weights: dict[str, float], pairs: dict[str, float], coefficients: np.ndarray):
-        self.weights, self.pairs, self.coefficients = weights, pairs, coefficients
+    def __init__(self, weights: dict[str, float], pairs: dict[str, float], known: dict[str, float],
+                 coefficients: np.ndarray):
+        self.weights, self.pairs, self.known, self.coefficients = weights, pairs, known, coefficients
 
 
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
@@ -127,7 +189,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
             counts: dict[int, Counter] = {0: Counter(), 1: Counter()}
             pairs: Counter = Counter()
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                words = {w.strip(SIGNS) for w in without_gaps(text.as_py()).split()}
+                words = {w.strip(SIGNS) for w in without_spaced(text.as_py())[0].split()}
                 plain = [w for w in words if w.isalpha()]
                 counts[int(label > 0)].update({f for w in plain for f in features(w)})
                 pairs.update(x + y for w in plain for x, y in zip(" " + w, w))
@@ -157,7 +219,13 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
         after[pair[0]] += n
     pairs = {pair.strip(): math.log(n / after[pair[0]]) for pair, n in seen.items()}
 
-    model = ToxicityModel(weights, pairs, np.zeros(4))
+    n = F.col("clean") + F.col("toxic")
+    common = (counts.filter(~F.startswith("name", F.lit(" ")) & ~F.endswith("name", F.lit("-"))).select("name", n.alias("n"))
+              .orderBy(F.desc("n"), "name").limit(KNOWN_WORDS).collect())
+    total = sum(r["n"] for r in common) + 1
+    known = {r["name"]: math.log(r["n"] / total) for r in common}
+
+    model = ToxicityModel(weights, pairs, known, np.zeros(4))
     evidence = with_evidence(rows.select("text", "label"), model).select("label", "evidence").collect()
     if evidence:
         model.coefficients = logistic(np.array([r["evidence"] for r in evidence]),
@@ -167,7 +235,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
 
 def with_evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
     """`rows` with the array column evidence in place of text, which is their first column."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.weights, model.pairs))
+    shared = rows.sparkSession.sparkContext.broadcast((model.weights, model.pairs, model.known))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordWeights(*shared.value)

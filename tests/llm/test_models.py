@@ -69,6 +69,21 @@ def test_toxicity_finds_disguised_words(spark):
     assert all(got[i] > 0.5 for i in range(4)) and all(got[i] < 0.3 for i in range(4, 7))
 
 
+def test_toxicity_reads_signs_at_edges_long_words_and_spaced_runs(spark):
+    draw, rows = random.Random(6), []
+    for i in range(800):
+        words = sentence(draw, 30) + ["a", "you"]
+        if i % 5 == 0:
+            words[draw.randrange(30)] = draw.choice(["snaggle", "blorgons"])  # stand for abuse in this test
+        rows.append((i, " ".join(words), int(i % 5 == 0)))
+    model = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    texts = ["you $naggle!", "a stone (\"blorgon$\")", "sna" + "g" * 500 + "le of a river", "a s n a g g l e",
+             "r i v e r s n a g g l e", "y o u $ n @ g g l e", "a river! (stone)", "r i v e r s t o n e", "1 2 3 4 5 6", "x" * 100_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["toxicity"] for r in toxicity.score_toxicity(docs, model).collect()}
+    assert {i for i in got if got[i] > 0.5} == set(range(6)), got
+
+
 def test_quality_is_learned_from_document_labels(spark):
     draw, rows = random.Random(3), []
     for i in range(600):
