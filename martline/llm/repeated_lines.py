@@ -3,51 +3,91 @@
 Lines are compared after lower-casing and joining their words by single
 spaces, through 128-bit digests. The earliest occurrence, by document id and
 then by place in the text, stays; the others go, and their places in the
-original text are reported.
+original text are reported. Short lines are looked at together with their
+neighbours: they go where enough words in a row repeat, and stay where they
+repeat alone.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Shorter lines often agree by chance or are part of a form; they are left alone.
+#: Lines in a row with fewer words often agree by chance or are part of a form; they are left alone.
 LEAST_WORDS = 12
 
 
-def line_digests(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, start, digest) of every line with enough words; start is its character offset."""
+def passages(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
+    """(start of the first line, start of the last line, digest) of runs of lines with enough words.
+
+    For every line these are the shortest run that begins with it and the
+    shortest that ends with it, so that together they cover each longer one.
+    Lines without words do not count.
+    """
+    starts, digests, totals, start = [], [], [0], 0
+    for line in text.split("\n"):
+        words = line.lower().split()
+        if words:
+            starts.append(start)
+            digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
+            totals.append(totals[-1] + len(words))
+        start += len(line) + 1
+    runs, first = set(), 0
+    for last in range(len(starts)):
+        while totals[last + 1] - totals[first] >= least_words:
+            # No earlier line's end was enough for `first`, so this is the shortest run from there.
+            runs.add((first, last))
+            first += 1
+        if first:
+            runs.add((first - 1, last))
+    for first, last in runs:
+        joined = digests[first] if first == last else hashlib.blake2b(b"".join(digests[first : last + 1]), digest_size=16).digest()
+        yield starts[first], starts[last], joined
+
+
+def passage_digests(docs: DataFrame, least_words: int) -> DataFrame:
+    """(id, start, last, digest) of the passages of every text."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, digests = [], [], []
-            for row, value in enumerate(batch.column(1)):
-                start = 0
-                for line in (value.as_py() or "").split("\n"):
-                    words = line.lower().split()
-                    if len(words) >= least_words:
-                        rows.append(row)
-                        starts.append(start)
-                        digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-                    start += len(line) + 1
+            found = [(row, *x) for row, value in enumerate(batch.column(1)) for x in passages(value.as_py() or "", least_words)]
+            rows, starts, lasts, digests = zip(*found) if found else [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
-                 pa.array(digests, pa.binary())], ["id", "start", "digest"])
+                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(lasts, pa.int64()),
+                 pa.array(digests, pa.binary())], ["id", "start", "last", "digest"])
 
-    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType),
-                           T.StructField("start", T.LongType()), T.StructField("digest", T.BinaryType())])
+    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("start", T.LongType()),
+                           T.StructField("last", T.LongType()), T.StructField("digest", T.BinaryType())])
     return docs.mapInArrow(digest, schema)
 
 
+def covered(text: str, repeated: list[dict]) -> set[int]:
+    """The starts of the lines with words in any of the `repeated` passages."""
+    starts, start = {}, 0
+    for line in text.split("\n"):
+        if line.strip():
+            starts[start] = len(starts)
+        start += len(line) + 1
+    steps = [0] * (len(starts) + 1)
+    for x in repeated:
+        if x["start"] in starts and x["last"] in starts:
+            steps[starts[x["start"]]] += 1
+            steps[starts[x["last"]] + 1] -= 1
+    return {start for start, depth in zip(starts, accumulate(steps)) if depth}
+
+
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """`docs` without the lines that an earlier document, or an earlier place, already has.
 
+    These are lines, or several in a row, of at least `least_words` words.
+
     Returns all columns of `docs`, the text without the removed lines, and
     `removed`: an array of (start, end) character offsets in the original text,
     in order (empty if nothing was removed). Every row stays, even if its text
@@ -56,12 +96,12 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
     are left as they are, and nothing is removed on their account.
     """
     known = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = line_digests(known, least_words)
+    lines = passage_digests(known, least_words)
     # Only digests that occur twice go on, so the join below meets few lines.
     firsts = (lines.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
               .filter("n > 1").select("digest", "first"))
     repeats = (lines.join(firsts, "digest").filter(F.struct("id", "start") > F.col("first"))
-               .groupBy("id").agg(F.collect_set("start").alias("starts")))
+               .groupBy("id").agg(F.collect_set(F.struct("start", "last")).alias("repeated")))
 
     columns = docs.columns
     rows = docs.select(F.struct(*columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -70,10 +110,10 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for value, starts in zip(batch.column(1), batch.column(2).to_pylist()):
+            for value, repeated in zip(batch.column(1), batch.column(2).to_pylist()):
                 text, spans, kept, start = value.as_py(), [], [], 0
-                gone = set(starts or ())
-                if gone and text is not None:
+                gone = covered(text, repeated) if repeated and text is not None else ()
+                if gone:
                     for line in text.split("\n"):
                         if start in gone:
                             spans.append({"start": start, "end": start + len(line)})
@@ -90,6 +130,6 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
 
     schema = T.StructType([joined.schema["row"], T.StructField("kept_text", T.StringType()),
                            T.StructField("removed", T._parse_datatype_string("array<struct<start:long,end:long>>"))])
-    done = joined.select("row", "text", "starts").mapInArrow(cut, schema)
+    done = joined.select("row", "text", "repeated").mapInArrow(cut, schema)
     return done.select(*(F.col("kept_text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns),
                        "removed")

@@ -115,6 +115,16 @@ def test_repeated_lines_keep_the_earliest(spark):
     assert remove_repeated_lines(table(spark, [])).collect() == []
 
 
+def test_short_lines_go_where_many_words_in_a_row_repeat(spark):
+    verse = [" ".join(prose(30 + n, 4)) for n in range(6)]
+    rows = [(1, "\n".join(["first", *verse, "end"])), (2, "\n".join(["second", *verse[:3], "", *verse[3:], "other end"])),
+            (3, "\n".join([verse[0], "alone", verse[2], verse[3], "and so on"])), (4, "\n".join([" ".join(prose(40, 15)), "tail"])),
+            (5, "\n".join(["head", " ".join(prose(40, 15)), "tail", "more"]))]
+    got = {r["doc_id"]: r for r in remove_repeated_lines(table(spark, rows)).collect()}
+    assert {i: r["text"] for i, r in got.items()} == dict(rows) | {2: "second\n\nother end", 5: "head\nmore"}
+    assert [rows[1][1][s["start"] : s["end"]] for s in got[2]["removed"]] == verse
+
+
 def test_contamination_equals_brute_force(spark):
     item, tiny = prose(5, 30), ["zz", "yy"]
     items = [(7, " ".join(item)), (10, "Zz, yy!"), (11, None), (12, "..."), (None, "a text without an id")]
