@@ -7,8 +7,8 @@ between the two orders, and takes the true inner product of the best ranked.
 
 Vectors get one more component that makes their lengths equal, which turns the
 largest inner product into the smallest angle, for which pivots are ordered.
-Long inverted files are split into blocks, so a value that very many vectors
-share is spread over many tasks. Queries that find too few vectors are
+Long inverted files are split into blocks, and so are the queries that read
+them, so a value that very many vectors share is spread over many tasks. Queries that find too few vectors are
 compared with all of them, again in blocks.
 """
 
@@ -32,7 +32,7 @@ POSTED, READ = 8, 20
 #: Pivots of a vector's order that the footrule distance looks at.
 ORDER = 64
 
-#: Vectors of one file that one task holds at a time.
+#: Vectors of one file, and queries that read it, that one task holds at a time.
 BLOCK_ROWS = 4000
 
 
@@ -71,6 +71,18 @@ def best_products(queries: pd.DataFrame, rows: pd.DataFrame, k: int, candidates:
                          "vec_id": ids[np.concatenate(found)], "score": np.concatenate(scores)})
 
 
+def in_blocks(queries: DataFrame, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides, which meet by `key` and `block`, with a column `part` that deals the queries of each `key` to blocks.
+
+    The rows are copied to every part.
+    """
+    parts = F.broadcast(queries.groupBy(key).agg(F.countDistinct("id").alias("n"))
+                        .select(key, F.ceil(F.col("n") / BLOCK_ROWS).alias("parts")))
+    return (queries.join(parts, key).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts"))).drop("parts"),
+            rows.join(parts, key).withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .drop("parts"))
+
+
 def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20, rerank: int = 1500, id_col: str = "vec_id",
                              vector_col: str = "embedding") -> DataFrame:
     """The k vectors with the largest inner product for each row where the column `is_query` holds.
@@ -136,10 +148,11 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20,
             found.append(best_products(some, rows, k, best))
         return pd.concat(found, ignore_index=True)
 
-    found = materialize(readers.groupBy("file", "block").cogroup(files.groupBy("file", "block"))
+    readers, files = in_blocks(readers, files, "file")
+    found = materialize(readers.groupBy("file", "block", "part").cogroup(files.groupBy("file", "block", "part"))
                         .applyInPandas(search, result).distinct())
 
-    # Too few: all rows are looked at, in blocks of rows.
+    # Too few: all rows are looked at, in blocks of rows and of queries.
     enough = found.groupBy("query_id").agg(F.count("*").alias("n")).filter(F.col("n") >= k).select("query_id")
     short = materialize(queries.join(enough, F.col("id") == F.col("query_id"), "left_anti").select("id", "vector"))
     if short.head(1):
@@ -152,7 +165,8 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20,
                 return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
             return best_products(queries, rows, k, None)
 
-        found = found.unionByName(asked.groupBy("block").cogroup(there.groupBy("block"))
+        asked, there = in_blocks(asked, there, "block")
+        found = found.unionByName(asked.groupBy("block", "part").cogroup(there.groupBy("block", "part"))
                                   .applyInPandas(compare, result)).distinct()
 
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

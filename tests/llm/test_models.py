@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from martline.llm import quality, toxicity
+from martline.llm import neighbours, quality, toxicity
 from martline.llm.neighbours import nearest_by_inner_product
 from martline.llm.quality import AttentionModel
 from martline.llm.word_model import score_texts
@@ -44,6 +44,23 @@ def test_neighbours_have_high_recall_and_exact_scores(spark):
     assert [found[0][k] for k in range(1, 21)] == list(range(200, 220))
 
 
+def test_no_task_holds_all_queries_of_a_file(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 50)
+    vectors = np.random.default_rng(7).normal(size=(300, 4)) * 0.01 + 1  # all close together
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    queries, rows = (table.select(F.col("vec_id").alias("id"), F.lit(1).alias("file"), F.lit(0).alias("block")) for _ in range(2))
+    asked, there = neighbours.in_blocks(queries, rows, "file")
+    assert asked.groupBy("part").count().agg(F.max("count")).first()[0] < 100
+    assert asked.count() == 300 and there.count() == 300 * asked.select("part").distinct().count()
+    got = {}
+    for r in nearest_by_inner_product(table, F.lit(True), k=3).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["vec_id"]
+    products = np.round(vectors @ vectors.T, 9)
+    for i, ranks in got.items():
+        assert [ranks[n] for n in (1, 2, 3)] == [j for j in np.lexsort((np.arange(300), -products[i])) if j != i][:3]
+    assert len(got) == 300
+
+
 def test_neighbours_of_few_vectors_are_all_others(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "vec_id long, embedding array<double>")
     got = nearest_by_inner_product(table, F.col("vec_id") == 1).orderBy("rank").collect()
