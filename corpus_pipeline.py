@@ -43,9 +43,11 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents of which benchmark passages make up less than a twentieth."""
-    found = find_contamination(docs, load(spark, root, "benchmark"))
-    contaminated = small_side(found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("doc_id").distinct())
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    # Documents without an id are told apart by their texts.
+    keyed = docs.withColumn("key", F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text")))
+    found = find_contamination(keyed, load(spark, root, "benchmark"), id_col="key")
+    contaminated = small_side(found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("key").distinct())
+    return keyed.join(contaminated, "key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

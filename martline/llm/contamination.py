@@ -80,7 +80,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
                 .select("item", "length", F.explode(runs(F.col("words"), F.col("length"))).alias("passage")))
     passages = small_side(passages.groupBy("length", "passage").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
-    texts = docs.select(F.col(id_col).alias("id"), words_of(F.col(text_col)).alias("words"))
+    # Inside a struct, a NULL id equals another one, so that documents without an id find their passages again.
+    doc_id = F.struct(F.col(id_col).alias("value")).alias("id")
+    texts = docs.select(doc_id, words_of(F.col(text_col)).alias("words"))
     prints = small_side(items.filter(F.size("words") >= PASSAGE)
                    .select(F.explode(fingerprints(F.col("words"))).alias("print")).distinct())
     found = (texts.select("id", F.explode(fingerprints(F.col("words"))).alias("print"))
@@ -93,7 +95,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
 
     # Only documents with a shared fingerprint are read and cut into passages again.
     key = F.xxhash64("words")
-    places = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    places = (docs.select(doc_id, F.col(text_col).alias("text"))
               .join(small_side(found.distinct()), "id").withColumn("words", words_of(F.col("text"))).select(
                   "id", key.alias("text_key"), "length", F.posexplode(runs(F.col("words"), F.col("length"))).alias("at", "passage"))
               .join(passages, ["length", "passage"]))
@@ -102,7 +104,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
     return (texts.select("id", key.alias("text_key"), F.size("words").alias("n_words"))
             .join(hits, ["id", "text_key"], "left")
-            .select(F.col("id").alias(id_col), F.col("n_words").cast("long").alias("n_words"),
+            .select(F.col("id.value").alias(id_col), F.col("n_words").cast("long").alias("n_words"),
                     F.coalesce(F.col("n_hit").cast("long"), F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 

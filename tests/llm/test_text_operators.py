@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from corpus_pipeline import reject_contaminated
 from martline.llm import near_duplicates
 from martline.llm.components import connected_components
 from martline.llm.contamination import find_contamination
@@ -125,6 +126,21 @@ def test_short_lines_go_where_many_words_in_a_row_repeat(spark):
     assert [rows[1][1][s["start"] : s["end"]] for s in got[2]["removed"]] == verse
 
 
+def test_contamination_is_found_in_documents_without_an_id(spark):
+    item = " ".join(prose(50, 20))
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    got = find_contamination(table(spark, [(None, item), (None, "something else")]), benchmark).collect()
+    assert sorted((r["n_words"], r["n_hit"], r["items"]) for r in got) == [(2, 0, []), (20, 20, ["7"])]
+
+
+def test_only_contaminated_documents_are_rejected_without_an_id(spark, tmp_path):
+    item = " ".join(prose(50, 20))
+    spark.createDataFrame([(7, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = table(spark, [(None, item), (None, "something else"), (1, item), (2, "more"), (3, None)])
+    got = reject_contaminated(spark, docs, str(tmp_path)).collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in got) == [("2", "more"), ("3", None), ("None", "something else")]
+
+
 def test_contamination_equals_brute_force(spark):
     item, tiny = prose(5, 30), ["zz", "yy"]
     items = [(7, " ".join(item)), (10, "Zz, yy!"), (11, None), (12, "..."), (None, "a text without an id")]
