@@ -1,15 +1,15 @@
 """A log-bilinear language model over words, trained with noise-contrastive estimation.
 
 The corpus gives the count of every word. Words are put in classes by how they
-end, and the model learns which classes follow a text: the mean vector of the
-last CONTEXT classes, times one vector per class. A word's probability is that
-of its class after this context times its share of the class's count, so the
-probabilities of all words, with one place for unseen words in each class, add
-up to one.
+end. Words seen often have vectors of their own, the others of a class share
+theirs. The mean vector of the last CONTEXT words says which class follows, and
+then which word of the class; words that share vectors have their shares of the
+count. So the probabilities of all words, with one place for unseen words in
+each class, add up to one, and no word is compared with those of other classes.
 
 Every partition of the training texts is learned from on its own, with the same
-starting values. The products of context and class vectors are then averaged,
-which does not depend on how each partition arranged its vectors.
+starting values. The vectors are then averaged, each by how often its word was
+seen there.
 """
 
 from __future__ import annotations
@@ -29,12 +29,24 @@ from martline.session import materialize
 #: Classes of words; the last one is for the end of a text.
 CLASSES = 128
 
-#: Length of a class's vector, and words of context.
+#: Length of a vector, and words of context.
 WIDTH, CONTEXT = 16, 16
 
 #: Noise words that every word of a training step is told from.
 NOISE = 16
 
+#: The same for telling a word from others of its class.
+CLASS_NOISE = 4
+
+#: Words seen so often have vectors of their own.
+OFTEN = 50
+
+#: Words of a training step, about, and of a scoring step.
+STEP, SCORED = 512, 32_768
+
+#: Words whose vectors are averaged by one task at a time.
+CHUNK = 256
+
 #: Words whose counts are kept by every task; the others are looked up by a join.
 COMMON_WORDS = 200_000
 
@@ -57,52 +69,122 @@ def words_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
-def contexts(classes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """For each place, the mean vector of up to CONTEXT classes before it; zero at the beginning."""
-    sums = np.zeros((len(classes) + 1, vectors.shape[1]))  # exact enough for long texts
-    np.cumsum(vectors[classes], axis=0, out=sums[1:])
-    at = np.arange(len(classes))
+class Units:
+    """What has vectors: every frequent word, and for each class one unit for its other words. Those of a class lie together."""
+
+    def __init__(self, frequent: dict[bytes, int], totals: np.ndarray):
+        words, classes = [*frequent], WordClasses()
+        owners = np.array([*map(classes.compute, words), *range(CLASSES)], np.int64)
+        order = np.argsort(owners, kind="stable")
+        self.classes = owners[order]
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.words, self.others = dict(zip(words, place.tolist())), place[len(words):].tolist()
+        self.starts = np.searchsorted(self.classes, np.arange(CLASSES + 1))
+        # Shares of the class's count, with 1 added for each word and for unseen ones; the other words have what is left.
+        shares = np.zeros(len(order))
+        shares[place[: len(words)]] = [n + 1 for n in frequent.values()]
+        sizes = totals.sum(axis=0) + 1.0
+        shares[place[len(words):]] = sizes - np.bincount(self.classes, shares, CLASSES)
+        self.shares = shares / sizes[self.classes]
+
+
+class WordUnits(Remembered):
+    """The unit of a word."""
+
+    def __init__(self, units: Units):
+        super().__init__()
+        self.units, self.classes = units, WordClasses()
+
+    def compute(self, word: bytes) -> int:
+        own = self.units.words.get(word)
+        return self.units.others[self.classes.compute(word)] if own is None else own
+
+
+def contexts(units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each place, the mean vector of up to CONTEXT units before it; zero at the beginning."""
+    sums = np.zeros((len(units) + 1, vectors.shape[1]))  # exact enough for long texts
+    np.cumsum(vectors[units], axis=0, out=sums[1:])
+    at = np.arange(len(units))
     first = np.maximum(at - CONTEXT, 0)
     return (sums[at] - sums[first]) / np.maximum(at - first, 1)[:, None]
 
 
+def told_from_noise(odds: np.ndarray, noise: int) -> np.ndarray:
+    """Slopes of the log-likelihood of telling the first column, a true word, from `noise` others."""
+    slopes = -1 / (1 + np.exp(np.log(noise) - np.clip(odds, -30, 30)))
+    slopes[:, 0] += 1
+    return slopes
+
+
 class Learner:
-    """Context and class vectors learned from one partition."""
+    """Vectors learned from one partition: of units as context and within their class, and of classes."""
 
-    def __init__(self, rate: float = 0.3, seed: int = 5):
-        self.draw, self.rate = np.random.default_rng(seed), rate
-        self.context = self.draw.normal(0, 0.3, (CLASSES, WIDTH))
+    def __init__(self, units: Units, rate: float = 0.3, seed: int = 5):
+        self.draw, self.rate, self.units = np.random.default_rng(seed), rate, units
+        self.context = self.draw.normal(0, 0.3, (CLASSES, WIDTH))[units.classes]
+        self.within = np.zeros_like(self.context)
         self.output = self.draw.normal(0, 0.3, (CLASSES, WIDTH))
-        self.bias, self.seen = np.zeros(CLASSES), np.ones(CLASSES)
-        self.squares = [np.full(x.shape, 1e-2) for x in (self.context, self.output, self.bias)]
-
-    def learn(self, classes: np.ndarray) -> None:
-        """One step on the classes of a text: tell its words from noise drawn by frequency."""
+        self.bias, self.seen, self.times = np.zeros(CLASSES), np.ones(CLASSES), np.full(len(units.classes), 1e-3)
+        self.squares = [np.full(x.shape, 1e-2) for x in (self.output, self.bias)]
+        self.unit_squares = [np.ones(self.context.shape) for _ in range(2)]
+        # The units of class c share the numbers from c to c + 1.
+        self.ends = np.cumsum(units.shares)
+        self.ends += units.classes - np.r_[0.0, self.ends][units.starts[units.classes]]
+        self.ends[units.starts[1:] - 1] = np.arange(1, CLASSES + 1)
+
+    def move(self, vectors: np.ndarray, squares: np.ndarray, at: np.ndarray, slopes: np.ndarray) -> None:
+        """One step for the units `at`, which may repeat."""
+        moved, place = np.unique(at, return_inverse=True)
+        sums = np.zeros((len(moved), WIDTH))
+        np.add.at(sums, place, slopes)
+        squares[moved] += sums**2
+        vectors[moved] += self.rate * sums / np.sqrt(squares[moved])
+
+    def learn(self, units: np.ndarray) -> None:
+        """One step on the units of a text: tell its classes, and its words within them, from noise drawn by frequency."""
+        classes, places = self.units.classes[units], np.arange(len(units))
         self.seen += np.bincount(classes, minlength=CLASSES)
-        places = np.arange(len(classes))
+        np.add.at(self.times, units, 1)
         # The noise is drawn once for all places of the step, which makes their comparison one matrix product.
         noise = np.searchsorted(np.cumsum(self.seen / self.seen.sum())[:-1], self.draw.random(NOISE), "right")
-        before, own, other = contexts(classes, self.context), self.output[classes], self.output[noise]
+        before, own, other = contexts(units, self.context), self.output[classes], self.output[noise]
         # The bias starts from the noise's own frequencies, so the classifier sees only what the context adds.
         odds = np.column_stack([(before * own).sum(axis=1) + self.bias[classes], before @ other.T + self.bias[noise]])
-        error = -1 / (1 + np.exp(np.log(NOISE) - np.clip(odds, -30, 30))) / len(classes)
-        error[:, 0] += 1 / len(classes)
+        error = told_from_noise(odds, NOISE)
         to_context = error[:, :1] * own + error[:, 1:] @ other
-        member = np.zeros((CLASSES, len(classes)))
+        member = np.zeros((CLASSES, len(units)))
         member[classes, places] = 1
         to_output, to_bias = member @ (error[:, :1] * before), member @ error[:, 0]
         np.add.at(to_output, noise, error[:, 1:].T @ before)
         np.add.at(to_bias, noise, error[:, 1:].sum(axis=0))
-        # A place passes its slope on to each class in its context.
+
+        drawn = np.searchsorted(self.ends, classes[:, None] + self.draw.random((len(units), CLASS_NOISE)), "right")
+        compared = np.column_stack([units, np.minimum(drawn, self.units.starts[classes + 1][:, None] - 1)])
+        vectors = self.within[compared]
+        error = told_from_noise(np.einsum("nw,nkw->nk", before, vectors), CLASS_NOISE)
+        to_context += np.einsum("nk,nkw->nw", error, vectors)
+        self.move(self.within, self.unit_squares[0], compared.ravel(), (error[:, :, None] * before[:, None]).reshape(-1, WIDTH))
+
+        # A place passes its slope on to each word in its context.
         shares = to_context / np.maximum(np.minimum(places, CONTEXT), 1)[:, None]
-        sums = np.zeros((len(classes) + 1, WIDTH))
+        sums = np.zeros((len(units) + 1, WIDTH))
         np.cumsum(shares, axis=0, out=sums[1:])
-        reached = sums[np.minimum(places + CONTEXT + 1, len(classes))] - sums[places + 1]
-        for value, square, slope in zip((self.context, self.output, self.bias), self.squares,
-                                        (member @ reached, to_output, to_bias)):
+        self.move(self.context, self.unit_squares[1], units,
+                  sums[np.minimum(places + CONTEXT + 1, len(units))] - sums[places + 1])
+        for value, square, slope in zip((self.output, self.bias), self.squares, (to_output, to_bias)):
+            slope /= len(units)
             square += slope**2
             value += self.rate * slope / np.sqrt(square)
 
+    def table(self) -> np.ndarray:
+        """A row for each unit, then for each class: its vectors (or vector and bias) times its weight, and the weight."""
+        rows = np.zeros((len(self.times) + CLASSES, 2 * WIDTH + 1))
+        rows[:-CLASSES] = np.column_stack([self.context, self.within, np.ones(len(self.times))]) * self.times[:, None]
+        rows[-CLASSES:, :WIDTH], rows[-CLASSES:, WIDTH], rows[-CLASSES:, -1] = self.output, self.bias, 1
+        rows[-CLASSES:] *= self.seen.sum()
+        return rows
+
 
 def count_words(docs: DataFrame) -> DataFrame:
     """(word, class, n) over all rows of (text)."""
@@ -126,32 +208,69 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learned_products(docs: DataFrame) -> np.ndarray:
-    """The log-odds of each class after each context class, averaged over partitions; the last row is the bias."""
+def learned_vectors(docs: DataFrame, units: Units) -> np.ndarray:
+    """The rows of `Learner.table`, averaged over partitions."""
+    shared = docs.sparkSession.sparkContext.broadcast(units)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, classes, waiting, n = Learner(), WordClasses(), [], 0
+        learner, known, waiting = Learner(shared.value), WordUnits(shared.value), []
         for batch in batches:
             for value in batch.column(0):
-                waiting.extend(map(classes.__getitem__, words_of(value.as_py())))
-                if len(waiting) >= 512:
-                    learner.learn(np.array(waiting))
-                    n += len(waiting)
+                waiting.extend(map(known.__getitem__, words_of(value.as_py())))
+                if len(waiting) >= STEP:
+                    # Long texts are learned in several steps of about the same length.
+                    for part in np.array_split(np.array(waiting), len(waiting) // STEP):
+                        learner.learn(part)
                     waiting = []
         if waiting:
             learner.learn(np.array(waiting))
-            n += len(waiting)
-        if n:
-            table = np.vstack([learner.context @ learner.output.T, learner.bias])
-            yield pa.RecordBatch.from_arrays([pa.array(range(table.size), pa.int32()), pa.array(table.ravel() * n),
-                                              pa.array(np.full(table.size, float(n)))], ["at", "total", "weight"])
-
-    cells = (docs.mapInArrow(learn, "at int, total double, weight double").groupBy("at")
-             .agg((F.sum("total") / F.sum("weight")).alias("value")).collect())
-    table = np.zeros((CLASSES + 1) * CLASSES)
-    for cell in cells:
-        table[cell["at"]] = cell["value"]
-    return table.reshape(CLASSES + 1, CLASSES)
+        if learner.seen.sum() > CLASSES:
+            table = learner.table()
+            for start in range(0, len(table), CHUNK):
+                yield pa.RecordBatch.from_arrays([pa.array([start], pa.int64()), pa.array([table[start : start + CHUNK].tobytes()])],
+                                                 ["start", "rows"])
+
+    def add(chunks: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x.as_py()) for x in chunks["rows"])
+        return pa.table({"start": chunks["start"][:1], "rows": pa.array([total.tobytes()])})
+
+    kind = "start long, rows binary"
+    chunks = docs.mapInArrow(learn, kind).groupBy("start").applyInArrow(add, kind).collect()
+    if not chunks:
+        table = Learner(units).table()
+    else:
+        table = np.concatenate([np.frombuffer(r["rows"]) for r in sorted(chunks, key=lambda r: r["start"])])
+    table = table.reshape(-1, 2 * WIDTH + 1)
+    return table[:, :-1] / table[:, -1:]
+
+
+class Scorer:
+    """What the context adds to the log-probability of words."""
+
+    def __init__(self, units: Units, table: np.ndarray, prior: np.ndarray, shares: np.ndarray):
+        self.units, self.log_shares = units, np.log(shares)
+        self.context, self.within = table[:-CLASSES, :WIDTH], table[:-CLASSES, WIDTH:].astype(np.float32)
+        self.output = table[-CLASSES:, :WIDTH].T.astype(np.float32)
+        # No score is so large that its exponential would leave the range of 32-bit numbers.
+        self.bias = np.clip(table[-CLASSES:, WIDTH] + np.log(prior), -40, 40).astype(np.float32)
+        self.unit_shares = units.shares.astype(np.float32)
+
+    def gains(self, before: np.ndarray, units: np.ndarray) -> np.ndarray:
+        """For each place, the log-probability of its unit after the context vector `before`, less that by counts alone."""
+        classes, places = self.units.classes[units], np.arange(len(units))
+        odds = before @ self.output + self.bias
+        gain = odds[places, classes].astype(np.float64) - self.log_shares[classes]
+        gain -= np.log((np.exp(odds, out=odds) @ np.ones(CLASSES, np.float32)).astype(np.float64))
+        order = np.argsort(classes, kind="stable")
+        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        for n in np.flatnonzero(np.diff(self.units.starts) > 1):
+            first, last = self.units.starts[n], self.units.starts[n + 1]
+            for start in range(ends[n], ends[n + 1], 2048):
+                at = order[start : min(start + 2048, ends[n + 1])]
+                odds = np.clip(before[at] @ self.within[first:last].T, -40, 40)
+                gain[at] += odds[np.arange(len(at)), units[at] - first]
+                gain[at] -= np.log(np.exp(odds, out=odds) @ self.unit_shares[first:last])
+        return gain
 
 
 def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -193,43 +312,36 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
         totals[:, row["class"]] = row["tokens"], row["words"]
     tokens, words = map(int, totals.sum(axis=1))
     shares = (totals.sum(axis=0) + 1) / (tokens + words + 1)
-
-    # The averaged products as vectors again, for one batched product per text.
-    table = learned_products(training)
-    left, strength, right = np.linalg.svd(table[:-1])
-    vectors, outputs = left[:, :WIDTH] * strength[:WIDTH], right[:WIDTH]
+    units = Units({w: n for w, n in common.items() if n >= OFTEN}, totals)
     prior = (totals[0] + 1) / (totals[0] + 1).sum()
-    shared = spark.sparkContext.broadcast((common, vectors, outputs, table[-1] + np.log(prior), np.log(shares)))
+    shared = spark.sparkContext.broadcast((common, Scorer(units, learned_vectors(training, units), prior, shares)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, vectors, outputs, bias, shares = shared.value
-        # No score is so large that its exponential would leave the range of 32-bit numbers.
-        bias = np.clip(bias, -40, 40).astype(np.float32)
-        outputs, ones = outputs.astype(np.float32), np.ones(CLASSES, np.float32)
-        classes = WordClasses()
+        common, scorer = shared.value
+        units = WordUnits(scorer.units)
         for batch in batches:
-            rows = []
-            for value in batch.column(1):
+            rows, gains, waiting, size = [], np.zeros(batch.num_rows), [], 0
+            for row, value in enumerate(batch.column(1)):
                 text = words_of(value.as_py())
-                at = np.fromiter(map(classes.__getitem__, text), np.int64, len(text))
-                gain = 0.0
-                for start in range(0, len(at), 4096):
+                at = np.fromiter(map(units.__getitem__, text), np.int64, len(text))
+                for start in range(0, len(at), SCORED):
                     # Each stretch is read with the context that stands before it.
                     head = min(start, CONTEXT)
-                    part = at[start - head : start + 4096]
-                    odds, own = contexts(part, vectors)[head:].astype(np.float32) @ outputs, part[head:]
-                    odds += bias
-                    chosen = odds[np.arange(len(own)), own].astype(np.float64)
-                    norm = np.log((np.exp(odds, out=odds) @ ones).astype(np.float64))
-                    gain += float((chosen - norm - shares[own]).sum())
+                    part = at[start - head : start + SCORED]
+                    waiting.append((contexts(part, scorer.context)[head:].astype(np.float32), part[head:],
+                                    np.full(len(part) - head, row)))
+                    size += len(part) - head
+                    if size >= SCORED or row == batch.num_rows - 1:
+                        before, own, owners = map(np.concatenate, zip(*waiting))
+                        gains += np.bincount(owners, scorer.gains(before, own), batch.num_rows)
+                        waiting, size = [], 0
                 known = np.array([common.get(w, 0) for w in text], np.float64)
                 rare = Counter(w for w, n in zip(text, known) if not n)
-                rows.append((len(text), int((known > 0).sum()), float(np.log10(known + 1).sum()), gain / np.log(10),
-                             [*rare], [*rare.values()]))
-            n, known, base, gain, rare, times = zip(*rows) if rows else [()] * 6
+                rows.append((len(text), int((known > 0).sum()), float(np.log10(known + 1).sum()), [*rare], [*rare.values()]))
+            n, known, base, rare, times = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),
-                 pa.array(gain, pa.float64()), pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))],
+                 pa.array(gains / np.log(10)), pa.array(rare, pa.list_(pa.binary())), pa.array(times, pa.list_(pa.int64()))],
                 ["id", "n_tokens", "n_known", "base", "gain", "rare", "times"])
 
     scored = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(score, T.StructType(

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from martline.llm import neighbours, quality, toxicity
+from martline.llm import neighbours, quality, toxicity, word_model
 from martline.llm.neighbours import nearest_by_inner_product
 from martline.llm.quality import AttentionModel
 from martline.llm.word_model import score_texts
@@ -160,3 +160,29 @@ def test_word_model_counts_exactly_and_beats_counts_on_held_out_texts(spark):
         assert r["score"] < 0
     held_out = [r for r in got if r["doc_id"] is not None and r["doc_id"] % 7 == 6]
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
+
+
+def test_word_model_learns_which_word_follows_which(spark):
+    draw, rows = random.Random(8), []
+    for i in range(900):  # two kinds of text whose words end alike: only the words themselves tell
+        kind = WORDS[:6] if i % 2 else WORDS[6:]
+        rows.append((i, " ".join(draw.choice(kind) + "ing" for _ in range(60))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = score_texts(docs, F.col("doc_id") % 7 != 6).filter("doc_id % 7 = 6").collect()
+    # Half of the words are ruled out by the context, which is worth log10(2) = 0.3 a word.
+    assert sum(r["score"] - r["base_score"] for r in got) > 0.15 * sum(r["n_tokens"] for r in got)
+
+
+def test_word_probabilities_add_up_to_one():
+    draw, words = np.random.default_rng(9), {f"{w}{e}".encode(): 50 + n for n, w in enumerate(WORDS) for e in ("s", "ing")}
+    classes, totals = word_model.WordClasses(), np.zeros((2, word_model.CLASSES), np.int64)
+    for word, n in words.items():
+        totals[:, classes[word]] += n, 1
+    units, sizes = word_model.Units(words, totals), totals.sum(axis=0) + 1
+    shares = sizes / sizes.sum()
+    table = draw.normal(size=(len(units.classes) + word_model.CLASSES, 2 * word_model.WIDTH))
+    scorer = word_model.Scorer(units, table, shares, shares)
+    every = np.arange(len(units.classes))
+    before = np.repeat(draw.normal(size=(1, word_model.WIDTH)), len(every), axis=0).astype(np.float32)
+    chances = np.exp(scorer.gains(before, every)) * shares[units.classes] * units.shares
+    assert math.isclose(chances.sum(), 1, abs_tol=1e-4)
