@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from martline.llm import quality, toxicity
 from martline.llm.contamination import find_contamination, is_contaminated
+from martline.llm.hard_negatives import mine_hard_negatives
 from martline.llm.main_text import extract_main_text
+from martline.llm.mixing import mix_sources
 from martline.llm.near_duplicates import group_near_duplicates
 from martline.llm.neighbours import nearest_by_inner_product
 from martline.llm.packing import pack
 from martline.llm.repeated_lines import remove_repeated_lines
+from martline.llm.token_alignment import align_tokens
 from martline.llm.token_counts import count_prefixes
 from martline.llm.word_model import score_texts
 from martline.session import load
@@ -108,3 +111,26 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     scores = score_texts(load(spark, root, "documents"), id_checksum(7) != 2)
     return scores.select("doc_id", (id_checksum(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 50, over vectors in steps of 1/256.
+
+    Every seventh label is moved on by one, so that labels and neighbourhoods disagree in places.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = load(spark, root, "embeddings").select(
+        "vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("embedding"))
+    return mine_hard_negatives(rows, F.col("vec_id") % 50 == 0)
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual these matches are."""
+    return align_tokens(load(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                        tokenizer_file("piece_bpe_32k.model"))
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """A mix of half as many words again as the corpus has, its sources weighing 5, 2 and 1 in turn and repeated at most twice."""
+    mixed = mix_sources(load(spark, root, "documents"), weights=(5, 2, 1), share=1.5, epochs=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
