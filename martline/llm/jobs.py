@@ -80,14 +80,18 @@ def id_checksum(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def labelled_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with labels, without those held out (every fourth)."""
-    labels = load(spark, root, "labels").filter(id_checksum(4) != 2)
-    return load(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id")
+def labelled_documents(spark: SparkSession, root: str, label: str, most: int) -> DataFrame:
+    """The texts of `most` documents at most that have this label, without those held out (every fourth).
+
+    They are chosen by id before any text is read.
+    """
+    labels = (load(spark, root, "labels").filter((id_checksum(4) != 2) & F.col(label).isNotNull()).select("doc_id", label)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    return load(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
 
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    return toxicity.fit(labelled_documents(spark, root))
+    return toxicity.fit(labelled_documents(spark, root, "toxic", toxicity.TRAINING_ROWS))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +105,7 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely every document is of good quality."""
     docs = load(spark, root, "documents").select("doc_id", "text")
-    scores = quality.score_quality(docs, quality.fit(labelled_documents(spark, root)))
+    scores = quality.score_quality(docs, quality.fit(labelled_documents(spark, root, "quality", quality.TRAINING_ROWS)))
     return scores.select("doc_id", (id_checksum(4) == 2).alias("held_out"), F.col("quality_score").alias("score"),
                          (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
 

@@ -7,10 +7,11 @@ class Remembered(dict):
     """A dict that computes missing entries and holds at most 2 * `limit` of them.
 
     When `limit` new entries have come, the older half is dropped, except for
-    what has been asked for again: frequent words stay.
+    what has been asked for again: frequent words stay. Words of more than
+    `longest` characters are computed each time, which bounds the memory.
     """
 
-    limit = 400_000
+    limit, longest = 400_000, 100
 
     def __init__(self):
         super().__init__()
@@ -20,6 +21,8 @@ class Remembered(dict):
         raise NotImplementedError
 
     def __missing__(self, word):
+        if len(word) > self.longest:
+            return self.compute(word)
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()

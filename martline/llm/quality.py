@@ -146,18 +146,15 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text"
     An existing column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    columns = [c for c in docs.columns if c != "quality_score"]
-    rows = docs.select(F.col(text_col).alias("scored"), F.struct(*columns).alias("row"))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            chances = []
-            for start in range(0, batch.num_rows, 256):
-                bags = [passages(value.as_py()) for value in batch.column(0)[start : start + 256]]
-                starts = np.cumsum([0, *(len(bag) for bag in bags[:-1])])
-                chances.append(shared.value.forward(np.concatenate(bags), starts)["chance"])
-            scores = np.concatenate(chances) if chances else np.zeros(0)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(scores, pa.float64())], ["row", "quality_score"])
-
-    scored = rows.mapInArrow(score, T.StructType([rows.schema["row"], T.StructField("quality_score", T.DoubleType())]))
-    return scored.select(*(F.col("row")[c].alias(c) for c in columns), "quality_score")
+    def score(texts: pa.Array) -> pa.Array:
+        chances = [np.zeros(0)]
+        for start in range(0, len(texts), 256):
+            bags = [passages(value.as_py()) for value in texts[start : start + 256]]
+            starts = np.cumsum([0, *(len(bag) for bag in bags[:-1])])
+            chances.append(shared.value.forward(np.concatenate(bags), starts)["chance"])
+        return pa.array(np.concatenate(chances), pa.float64())
+
+    # Only the text goes to Python.
+    return docs.select(*(c for c in docs.columns if c != "quality_score"),
+                       F.arrow_udf(score, "double")(text_col).alias("quality_score"))

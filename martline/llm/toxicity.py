@@ -22,9 +22,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from martline.llm.memo import Remembered
 from martline.session import materialize
@@ -123,6 +122,8 @@ def features(word: str) -> list[str]:
 class WordWeights(Remembered):
     """The weight of a word as written: that of its plain spelling's strongest feature."""
 
+    limit = 150_000
+
     def __init__(self, weights: dict[str, float], pairs: dict[str, float], known: dict[str, float]):
         super().__init__()
         self.weights, self.pairs, self.known = weights, pairs, known
@@ -226,26 +227,24 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     known = {r["name"]: math.log(r["n"] / total) for r in common}
 
     model = ToxicityModel(weights, pairs, known, np.zeros(4))
-    evidence = with_evidence(rows.select("text", "label"), model).select("label", "evidence").collect()
+    evidence = rows.select("label", evidence_of(F.col("text"), model, rows.sparkSession).alias("evidence")).collect()
     if evidence:
         model.coefficients = logistic(np.array([r["evidence"] for r in evidence]),
                                       np.array([r["label"] > 0 for r in evidence], float))
     return model
 
 
-def with_evidence(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """`rows` with the array column evidence in place of text, which is their first column."""
-    shared = rows.sparkSession.sparkContext.broadcast((model.weights, model.pairs, model.known))
+def evidence_of(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
+    """What the words of a text say, as an array of numbers. Only the text goes to Python."""
+    shared = spark.sparkContext.broadcast((model.weights, model.pairs, model.known))
+    words = None
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordWeights(*shared.value)
-        for batch in batches:
-            found = [words.evidence(value.as_py() or "") for value in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.list_(pa.float64()))],
-                                             [*batch.schema.names[1:], "evidence"])
+    def weigh(texts: pa.Array) -> pa.Array:
+        nonlocal words
+        words = words or WordWeights(*shared.value)
+        return pa.array([words.evidence(text.as_py() or "") for text in texts], pa.list_(pa.float64()))
 
-    return rows.mapInArrow(weigh, T.StructType([*rows.schema.fields[1:],
-                                                T.StructField("evidence", T.ArrayType(T.DoubleType()))]))
+    return F.arrow_udf(weigh, "array<double>")(text)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
@@ -253,8 +252,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
 
     An existing column of that name is replaced.
     """
-    columns = [c for c in docs.columns if c != "toxicity"]
-    weighed = with_evidence(docs.select(F.col(text_col).alias("scored"), F.struct(*columns).alias("row")), model)
     *slopes, constant = map(float, model.coefficients)
-    total = sum((F.col("evidence")[n] * slope for n, slope in enumerate(slopes)), F.lit(constant))
-    return weighed.select(*(F.col("row")[c].alias(c) for c in columns), (1 / (1 + F.exp(-total))).alias("toxicity"))
+    weighed = F.zip_with(evidence_of(F.col(text_col), model, docs.sparkSession), F.array(*map(F.lit, slopes)),
+                         lambda evidence, slope: evidence * slope)
+    total = F.aggregate(weighed, F.lit(constant), lambda total, part: total + part)
+    return docs.select(*(c for c in docs.columns if c != "toxicity"), (1 / (1 + F.exp(-total))).alias("toxicity"))
