@@ -28,6 +28,11 @@ def tokens(c: Column | str) -> Column:
     return F.regexp_extract_all(col_of(c), F.lit(TOKEN_PATTERN), 0)
 
 
+def letter_runs(c: Column | str) -> Column:
+    """Maximal runs of Unicode letters, combining marks and decimal digits, in order, as written."""
+    return F.regexp_extract_all(col_of(c), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), 0)
+
+
 def trim_space(c: Column | str) -> Column:
     """Strip leading and trailing Unicode white space (tabs, no-break spaces)."""
     return F.regexp_replace(col_of(c), _EDGE_SPACE, "")

@@ -7,8 +7,9 @@ space (tabs, no-break spaces) as separators; punctuation stays in its token.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martline.functions.text import tokens
+from martline.functions.text import letter_runs, tokens
 from martline.operators.filters import explode_words, filter_lines, filter_words
 from martline.session import load
 
@@ -26,6 +27,10 @@ WHERE regexp_full_match(word, '[Аа][^ьъЬЪ]*')"""
 
 TOKENIZE_LINES_SQL = f"SELECT sentence, {_WORDS} AS words FROM sentences"
 
+WORD_COUNTS_SQL = r"""WITH w AS (SELECT rowid AS line, lower(unnest(regexp_extract_all(sentence, '[\pL\pM\p{Nd}]+'))) AS word
+           FROM (SELECT row_number() OVER () AS rowid, sentence FROM sentences))
+SELECT word, count(*) AS occurrences, count(DISTINCT line) AS lines FROM w GROUP BY word"""
+
 
 def _sentences(spark: SparkSession, root: str) -> DataFrame:
     return load(spark, root, "sentences")
@@ -49,3 +54,19 @@ def words_filter(spark: SparkSession, root: str) -> DataFrame:
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each line with its list of words."""
     return _sentences(spark, root).select("sentence", tokens("sentence").alias("words"))
+
+
+def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The vocabulary: occurrences of each word, and the lines that hold it.
+
+    Words are runs of letters, marks and digits, in lower case. Each line gives its
+    words once for the occurrences and its different words once for the lines, so
+    one aggregate counts both.
+    """
+    found = _sentences(spark, root).select(F.transform(letter_runs("sentence"), F.lower).alias("words"))
+    marked = F.concat(
+        F.transform("words", lambda word: F.struct(word.alias("word"), F.lit(1).alias("occurs"), F.lit(0).alias("line"))),
+        F.transform(F.array_distinct("words"),
+                    lambda word: F.struct(word.alias("word"), F.lit(0).alias("occurs"), F.lit(1).alias("line"))))
+    return found.select(F.inline(marked)).groupBy("word").agg(
+        F.sum("occurs").alias("occurrences"), F.sum("line").alias("lines"))

@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from conftest import data_dir
-from martline.plans import bank, fruit, hr, music, numbers, people, text
+from martline.plans import bank, clients, fruit, hr, music, numbers, people, text
 
 CASES = [
     (bank.amount_bands, bank.AMOUNT_BAND_SQL),
@@ -56,6 +56,11 @@ CASES = [
     (fruit.row_count, fruit.ROW_COUNT_SQL),
     (fruit.fruit_daily_revenue, fruit.FRUIT_DAILY_REVENUE_SQL),
     (fruit.fruit_review_stats, fruit.FRUIT_REVIEW_STATS_SQL),
+    (fruit.fruit_rating_at_sale, fruit.FRUIT_RATING_AT_SALE_SQL),
+    (clients.client_profile, clients.CLIENT_PROFILE_SQL),
+    (clients.account_status_history, clients.ACCOUNT_STATUS_HISTORY_SQL),
+    (clients.wide_join_losses, clients.WIDE_JOIN_LOSSES_SQL),
+    (text.word_counts, text.WORD_COUNTS_SQL),
     (fruit.sink_repartitioned, fruit.SINK_REPARTITIONED_SQL),
 ]
 
