@@ -25,13 +25,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martline.functions.bands import amount_band
+from martline.functions.bands import BAND_LABELS, amount_band
 from martline.functions.numbers import percent
 from martline.functions.time import hour_end, stamp
 from martline.operators.filters import segment
 from martline.operators.joins import widen
 from martline.sources.catalog import read_snapshot, read_table, write_snapshot, write_table
-from martline.session import materialize
 from martline.sources.files import EXACT_CSV
 from martline.sources.jdbc import quote, read_jdbc, replace_slice
 
@@ -107,82 +106,74 @@ def band_mart(wide: DataFrame, hour: int) -> DataFrame:
         F.lit(int(hour)).cast("bigint").alias("hour"))
 
 
-def band_counts_from_sources(person: DataFrame, card: DataFrame, address: DataFrame,
-                             account: DataFrame) -> DataFrame:
-    """Per band, wide rows and rows of men with a foreign account, without building the wide table.
+def wide_factors(person: DataFrame, card: DataFrame, address: DataFrame) -> DataFrame:
+    """Per guid and band, the wide rows that one account line gives, and those of men: (guid, category, n, men).
 
     Wide rows of one guid are every (person, card, address, account line)
-    combination, so their number is the product of the four per-guid counts.
-    Each table is first reduced to one row per guid (per guid and band for
-    cards) by a partial aggregate, and only those rows are joined: the
-    fan-out is never materialised and a guid with a huge number of rows costs
-    no more than any other.
+    combination, so their number is the product of the per-guid counts. Each
+    table is first reduced to one row per guid (per guid and band for cards) by a
+    partial aggregate, and only those rows are joined: the fan-out is never built,
+    and a guid with a huge number of rows costs no more than any other.
     """
-    def per_guid(df: DataFrame, *aggs: Column, extra: tuple = ()) -> DataFrame:
-        return df.where(F.col("guid").isNotNull()).groupBy("guid", *extra).agg(*aggs)
-
-    p = per_guid(person, F.count(F.lit(1)).alias("n_p"),
-                 F.count_if(F.coalesce(F.col("gender") == MALE, F.lit(False))).alias("n_m"))
-    c = per_guid(card, F.count(F.lit(1)).alias("n_c"),
-                 extra=(amount_band("amount").alias("category"),))
-    a = per_guid(address, F.count(F.lit(1)).alias("n_a"))
-    t = per_guid(account, F.count(F.lit(1)).alias("n_t"),
-                 F.count_if(F.coalesce(F.col("account") == FOREIGN_ACCOUNT, F.lit(False))).alias("n_f"))
-    joined = c.join(p, "guid").join(a, "guid").join(t, "guid")
-    return joined.groupBy("category").agg(
-        F.sum(F.col("n_c") * F.col("n_p") * F.col("n_a") * F.col("n_t")).alias("category_count"),
-        F.sum(F.col("n_c") * F.col("n_m") * F.col("n_a") * F.col("n_f")).alias("mans"))
+    people = person.groupBy("guid").agg(F.count(F.lit(1)).alias("_people"),
+                                        F.count_if(F.col("gender") == MALE).alias("_men"))
+    cards = card.groupBy("guid", amount_band("amount").alias("category")).agg(F.count(F.lit(1)).alias("_cards"))
+    addresses = address.groupBy("guid").agg(F.count(F.lit(1)).alias("_addresses"))
+    places = F.col("_cards") * F.col("_addresses")
+    return cards.join(people, "guid").join(addresses, "guid").select(
+        "guid", "category", (places * F.col("_people")).alias("n"), (places * F.col("_men")).alias("men"))
 
 
-def band_mart_history(person: DataFrame, card: DataFrame, address: DataFrame,
-                      account: DataFrame, hours: list[int]) -> DataFrame:
-    """The band mart of every hour in `hours`, each over the lines landed by its end.
-
-    `account` carries `landed_hour` (the hour key of its file's landing). Wide
-    rows are additive over account lines, so each guid's contribution is
-    counted once per landing hour from per-guid factors (as in
-    `band_counts_from_sources`), and the mart of hour H sums the
-    contributions of all landing hours up to H: a running sum per band over
-    at most nine bands times len(hours) rows. No hour is recomputed from
-    scratch and the four-way fan-out is never built.
+def band_counts(factors: DataFrame, account: DataFrame, *by: str) -> DataFrame:
+    """Wide rows, and those of men with a foreign account, per band and `by`: (*by, category, n, men).
+
+    `by` are columns of the account lines, over which the counts add up.
     """
-    if not hours:
-        return person.sparkSession.createDataFrame(
-            [], "category string, weight decimal(5,2), mans_weight decimal(5,2), hour bigint")
-
-    def per_guid(df: DataFrame, *aggs: Column, extra: tuple = ()) -> DataFrame:
-        return df.where(F.col("guid").isNotNull()).groupBy("guid", *extra).agg(*aggs)
-
-    p = per_guid(person, F.count(F.lit(1)).alias("n_p"),
-                 F.count_if(F.coalesce(F.col("gender") == MALE, F.lit(False))).alias("n_m"))
-    c = per_guid(card, F.count(F.lit(1)).alias("n_c"),
-                 extra=(amount_band("amount").alias("category"),))
-    a = per_guid(address, F.count(F.lit(1)).alias("n_a"))
-    t = per_guid(account, F.count(F.lit(1)).alias("n_t"),
-                 F.count_if(F.coalesce(F.col("account") == FOREIGN_ACCOUNT, F.lit(False))).alias("n_f"),
-                 extra=(F.col("landed_hour"),))
-    added = (c.join(p, "guid").join(a, "guid").join(t, "guid")
-             .groupBy(F.col("landed_hour").alias("hour"), "category").agg(
-                 F.sum(F.col("n_c") * F.col("n_p") * F.col("n_a") * F.col("n_t")).alias("_n"),
-                 F.sum(F.col("n_c") * F.col("n_m") * F.col("n_a") * F.col("n_f")).alias("_men")))
-    # At most nine bands per landing hour, read twice below: written once so
-    # the per-guid aggregates over the large tables run only once.
-    added = materialize(added)
-    # Every (band, hour) cell, so a band keeps its running total in hours
-    # where nothing new landed for it.
-    grid = added.select("category").distinct().select(
-        "category", F.explode(F.array(*[F.lit(int(h)).cast("bigint") for h in sorted(hours)])).alias("hour"))
-    cells = grid.join(added.withColumnRenamed("category", "_cat").withColumnRenamed("hour", "_hour"),
-                      F.col("category").eqNullSafe(F.col("_cat")) & (F.col("hour") == F.col("_hour")),
-                      "left").select("category", "hour", F.coalesce("_n", F.lit(0)).alias("_n"),
-                                     F.coalesce("_men", F.lit(0)).alias("_men"))
+    lines = account.groupBy("guid", *by).agg(F.count(F.lit(1)).alias("_lines"),
+                                             F.count_if(F.col("account") == FOREIGN_ACCOUNT).alias("_foreign"))
+    return factors.join(lines, "guid").groupBy(*by, "category").agg(
+        F.sum(F.col("n") * F.col("_lines")).alias("n"), F.sum(F.col("men") * F.col("_foreign")).alias("men"))
+
+
+def band_counts_from_sources(person: DataFrame, card: DataFrame, address: DataFrame,
+                             account: DataFrame) -> DataFrame:
+    """Per band, wide rows and rows of men with a foreign account, without building the wide table."""
+    return band_counts(wide_factors(person, card, address), account).select(
+        "category", F.col("n").alias("category_count"), F.col("men").alias("mans"))
+
+
+def running_marts(added: DataFrame, hours: DataFrame) -> DataFrame:
+    """The band mart of each of the `hours`, from the counts that every hour added: (hour, category, n, men).
+
+    An hour's mart is the running sum of all hours up to it. There are at most nine
+    bands an hour, so the running sums take few rows, however many lines were counted.
+    """
+    bands = F.explode(F.array(*map(F.lit, BAND_LABELS), F.lit(None)))
+    wanted = hours.select("hour", bands.alias("category"), F.lit(0).alias("n"), F.lit(0).alias("men"), F.lit(True).alias("_wanted"))
+    cells = (added.select("hour", "category", "n", "men", F.lit(False).alias("_wanted")).unionByName(wanted)
+             .groupBy("hour", "category").agg(F.sum("n").alias("n"), F.sum("men").alias("men"), F.max("_wanted").alias("_wanted")))
     upto = Window.partitionBy("category").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
-    running = cells.select("category", "hour", F.sum("_n").over(upto).alias("n"),
-                           F.sum("_men").over(upto).alias("men")).where(F.col("n") > 0)
+    running = cells.select("hour", "category", "_wanted", F.sum("n").over(upto).alias("n"),
+                           F.sum("men").over(upto).alias("men")).where("_wanted AND n > 0")
     total = F.sum("n").over(Window.partitionBy("hour"))
     return running.select("category", percent(F.col("n"), total).alias("weight"),
-                          percent(F.col("men"), F.col("n")).alias("mans_weight"),
-                          F.col("hour").cast("bigint").alias("hour"))
+                          percent(F.col("men"), F.col("n")).alias("mans_weight"), F.col("hour").cast("bigint").alias("hour"))
+
+
+def band_mart_history(person: DataFrame, card: DataFrame, address: DataFrame,
+                      account: DataFrame, hours: list[int] | None = None) -> DataFrame:
+    """The band mart of every hour in `hours` (default: each with a landing), over the lines landed by its end.
+
+    `account` carries `landed_hour` (the hour key of its file's landing). Counts
+    add up over account lines, so each landing hour is counted once and no hour is
+    recomputed from scratch.
+    """
+    lines = account.withColumn("hour", F.col("landed_hour"))
+    if hours is None:
+        wanted = lines.select("hour").distinct()
+    else:
+        wanted = account.sparkSession.createDataFrame([(int(h),) for h in hours], "hour bigint")
+    return running_marts(band_counts(wide_factors(person, card, address), lines, "hour"), wanted)
 
 
 # --- pipeline steps -------------------------------------------------------

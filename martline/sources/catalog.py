@@ -95,6 +95,24 @@ def write_snapshot(df: DataFrame, table: str, hour: int, column: str = "hour") -
     spark.catalog.refreshTable(table)
 
 
+def write_partitions(df: DataFrame, table: str, partition_by: list[str]) -> None:
+    """Replace the partitions of `table` for which `df` has rows; others stay as they are.
+
+    The table is created on first use. Writing the same rows again changes nothing.
+    """
+    spark = df.sparkSession
+    if not spark.catalog.tableExists(table):
+        df.limit(0).write.partitionBy(*partition_by).saveAsTable(table)
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode, "static")
+    spark.conf.set(mode, "dynamic")
+    try:
+        df.select(*columns_of(table, df)).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(mode, before)
+    spark.catalog.refreshTable(table)
+
+
 def write_even_table(df: DataFrame, name: str, files: int) -> None:
     """Replace table `name` with exactly `files` data files whose row counts differ by at most one."""
     spread_evenly(df, files).write.mode("overwrite").saveAsTable(name)
