@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from martline.session import materialize
 
@@ -21,6 +22,10 @@ from martline.session import materialize
 WINDOW_VALUES = 1_000_000
 
 
+# Quantiles between which the k-th largest number is looked for.
+QUANTILES = 5000
+
+
 def dense_rank_within(df: DataFrame, by: list[str], order: str, descending: bool = True,
                       name: str = "rank", window_values: int = WINDOW_VALUES) -> DataFrame:
     """Dense rank of `order` within each `by` group: ties share a rank, no gaps.
@@ -102,16 +107,54 @@ def top_k(df: DataFrame, c: str, k: int, position: str = "position",
 def kth_largest(df: DataFrame, c: str, k: int, take_limit: int = TAKE_LIMIT) -> DataFrame:
     """One row (k, value) with the k-th largest non-NULL value, duplicates counted.
 
-    No row when there are fewer than k values. Planned like `top_k`.
+    No row when there are fewer than k values. Up to `take_limit`, one bounded
+    ordered take. For a larger k, numbers are narrowed down (see `_narrowed`), and
+    values of other types come from a distributed sort. All ways give the same value.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     vals = df.where(F.col(c).isNotNull()).select(F.col(c).alias("_v"))
+    kth = F.lit(k).cast("int").alias("k"), F.col("_v").alias("value")
     if k <= take_limit:
-        kth = vals.orderBy(F.col("_v").desc()).offset(k - 1).limit(1)
-    else:
-        kth = _numbered(vals).where(F.col("_n") == k)
-    return kth.select(F.lit(k).cast("int").alias("k"), F.col("_v").alias("value"))
+        return vals.orderBy(F.col("_v").desc()).offset(k - 1).limit(1).select(*kth)
+    if not isinstance(vals.schema["_v"].dataType, T.NumericType):
+        return _numbered(vals).where(F.col("_n") == k).select(*kth)
+    vals.persist()  # the numbers are read several times; lost ones are computed again
+    try:
+        part, place = _narrowed(vals, k, take_limit)
+        found = part.orderBy(F.col("_v").desc()).offset(place - 1).limit(1).select(*kth)
+        return df.sparkSession.createDataFrame(found.collect(), found.schema)
+    finally:
+        vals.unpersist()
+
+
+def _narrowed(vals: DataFrame, k: int, take_limit: int) -> tuple[DataFrame, int]:
+    """A part of the numbers `_v` that holds the k-th largest of all, and its place from the top there.
+
+    Approximate quantiles give two bounds close to the k-th value, and exact counts
+    tell whether it is one of them or lies above, between or below them. Each round
+    reads the numbers twice and keeps about a two-thousandth of them, so nothing is
+    sorted. The bounds themselves are left out of what is kept, so every
+    round makes progress, however often values repeat.
+    """
+    value = F.col("_v")
+    while k > take_limit:
+        n, bounds = vals.agg(F.count(F.lit(1)), F.percentile_approx(
+            "_v", F.array(*(F.lit(step / QUANTILES) for step in range(QUANTILES + 1))), F.lit(2 * QUANTILES))).first()
+        if n < k:
+            return vals.limit(0), 1
+        place = round((1 - k / n) * QUANTILES)
+        low, high = bounds[max(place - 1, 0)], bounds[min(place + 1, QUANTILES)]
+        low, high = (F.lit(bound).cast(vals.schema["_v"].dataType) for bound in (low, high))
+        parts = [value > high, value == high, (value < high) & (value > low), (value < high) & (value == low), value < low]
+        sizes = vals.agg(*(F.count_if(part).alias(str(place)) for place, part in enumerate(parts))).first()
+        chosen = 0
+        while k > sizes[chosen]:
+            k, chosen = k - sizes[chosen], chosen + 1
+        vals = vals.where(parts[chosen])
+        if chosen in (1, 3):  # one of the bounds
+            return vals.limit(1), 1
+    return vals, k
 
 
 def _numbered(vals: DataFrame) -> DataFrame:

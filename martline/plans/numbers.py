@@ -59,7 +59,7 @@ def largest_values(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
 
 
 def kth_largest_of_arrays(spark: SparkSession, root: str, k: int = 1_000_000) -> DataFrame:
-    """The k-th largest valid value of the large number file, from a distributed sort."""
+    """The k-th largest valid value of the large number file, without sorting it."""
     numbers = number_tokens(load(spark, root, "number_arrays")).where(F.col("value").isNotNull())
     return kth_largest(numbers, "value", k)
 

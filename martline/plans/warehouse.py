@@ -41,6 +41,17 @@ SOURCE_TABLES = ("person", "card", "person_address")
 EXPORT_COLUMN_TYPES = "weight DECIMAL(5,2), mans_weight DECIMAL(5,2), hour DECIMAL(10,0)"
 
 
+def first_character_ranges(column: str, starts: str = "2468ace") -> list[str]:
+    """SQL conditions that cut a text key into ranges at the given first characters; each row meets exactly one.
+
+    The first range takes NULL keys too. The default suits keys that begin with a hexadecimal digit.
+    """
+    # Some databases compare only bounded strings.
+    name, edges = f"CAST({quote(column)} AS VARCHAR(100))", [f"'{start}'" for start in starts]
+    middle = [f"{name} >= {low} AND {name} < {high}" for low, high in zip(edges, edges[1:])]
+    return [f"{name} < {edges[0]} OR {name} IS NULL", *middle, f"{name} >= {edges[-1]}"]
+
+
 @dataclass
 class WarehouseConfig:
     """Where one warehouse reads from and writes to."""
@@ -51,6 +62,8 @@ class WarehouseConfig:
     # Numeric key per source table for parallel range reads (None: one read).
     split_columns: dict = field(default_factory=lambda: {"card": "card_id",
                                                          "person_address": "address_id"})
+    # SQL conditions per source table without a numeric key, one read each; every row must meet exactly one.
+    split_conditions: dict = field(default_factory=lambda: {"person": first_character_ranges("guid")})
     landing_dir: str | None = None
     account_glob: str = "account*.csv"
     export_table: str = "datamart"
@@ -184,7 +197,7 @@ def load_time(at: dt.datetime | None) -> dt.datetime:
 
 def read_source(spark: SparkSession, cfg: WarehouseConfig, table: str) -> DataFrame:
     return read_jdbc(spark, cfg.jdbc_url, table, cfg.jdbc_properties,
-                     partition_column=cfg.split_columns.get(table))
+                     partition_column=cfg.split_columns.get(table), predicates=cfg.split_conditions.get(table))
 
 
 def read_landed_accounts(spark: SparkSession, cfg: WarehouseConfig,

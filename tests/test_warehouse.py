@@ -136,3 +136,12 @@ def test_band_mart_history_per_hour_and_empty(spark):
         (2024030100, "vii. 5001-6000", "20.00", "0.00")]
     assert sum(1 for m in got if m[0] == 2024030101) == 4
     assert warehouse.band_mart_history(person, card, address, lines.limit(0), []).count() == 0
+
+
+def test_a_text_key_is_read_in_parallel_ranges(spark):
+    keys = [*"0123456789abcdefZz", "2", "4x", "", "É", None]
+    url = f"jdbc:derby:memory:ranges_{uuid.uuid4().hex[:8]};create=true"
+    write_jdbc(spark.createDataFrame([(key,) for key in keys], "guid string"), url, "person")
+    read = warehouse.read_source(spark, warehouse.WarehouseConfig(database="x", jdbc_url=url), "person")
+    assert read.rdd.getNumPartitions() == 8
+    assert sorted(str(r["guid"]) for r in read.collect()) == sorted(map(str, keys))
