@@ -122,7 +122,10 @@ def kth_largest(df: DataFrame, c: str, k: int, take_limit: int = TAKE_LIMIT) ->
     vals.persist()  # the numbers are read several times; lost ones are computed again
     try:
         part, place = _narrowed(vals, k, take_limit)
-        found = part.orderBy(F.col("_v").desc()).offset(place - 1).limit(1).select(*kth)
+        if place <= take_limit:
+            found = part.orderBy(F.col("_v").desc()).offset(place - 1).limit(1).select(*kth)
+        else:
+            found = _numbered(part).where(F.col("_n") == place).select(*kth)
         return df.sparkSession.createDataFrame(found.collect(), found.schema)
     finally:
         vals.unpersist()
@@ -134,8 +137,9 @@ def _narrowed(vals: DataFrame, k: int, take_limit: int) -> tuple[DataFrame, int]
     Approximate quantiles give two bounds close to the k-th value, and exact counts
     tell whether it is one of them or lies above, between or below them. Each round
     reads the numbers twice and keeps about a two-thousandth of them, so nothing is
-    sorted. The bounds themselves are left out of what is kept, so every
-    round makes progress, however often values repeat.
+    sorted. The bounds themselves are left out of what is kept, so repeated values
+    don't stop the progress. Quantiles are doubles: it ends early, with a larger
+    place, where the numbers left are too close together for them.
     """
     value = F.col("_v")
     while k > take_limit:
@@ -151,6 +155,8 @@ def _narrowed(vals: DataFrame, k: int, take_limit: int) -> tuple[DataFrame, int]
         chosen = 0
         while k > sizes[chosen]:
             k, chosen = k - sizes[chosen], chosen + 1
+        if sizes[chosen] == n:
+            break
         vals = vals.where(parts[chosen])
         if chosen in (1, 3):  # one of the bounds
             return vals.limit(1), 1
