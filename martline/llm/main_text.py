@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Quotes count only after an equals sign. A tag that never closes takes the rest of the page with it.
 TOKEN = re.compile(r"""<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*>?"""
-                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+                   r"""|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|$)""", re.S)
 #: Elements whose content is not markup, and ends only with their own end tag.
 RAW = {name: re.compile(rf"</{name}\s*>", re.I) for name in
        ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "select", "object")}
@@ -38,28 +40,46 @@ ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset figure fo
 FENCES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}}
 
 DROPPED = set("nav footer aside form button dialog menu head".split())
-#: Words in class and id names of parts that are not the article.
-SERVICE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|sponsor(?:ed)?|promo|nav|navigation|navbar|menu|breadcrumbs?|"
-    r"sidebar|footer|header|masthead|comments?|replies|disqus|share|social|related|recommended|newsletter|subscribe|"
-    r"cookies?|consent|notice|popup|modal|widget|pagination|pager|login|toolbar)(?:$|[\s_-])", re.I)
+#: Class and id names of parts that are not the article, and words that such names may also hold.
+SERVICE = set("ad ads advert adverts advertisement banner sponsor sponsored promo nav navigation navbar menu breadcrumb "
+              "breadcrumbs sidebar footer header masthead comment comments replies disqus share sharing related recommended "
+              "newsletter subscribe cookie cookies consent notice popup modal widget pagination pager login toolbar".split())
+PLACES = set("site page top bottom left right primary secondary global area section box block container wrapper wrap "
+             "inner outer list bar links buttons icons social reader user post posts".split())
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 SPACE = re.compile(r"\s+")
 
 
+def is_service(names: str) -> bool:
+    """Whether one of the `names` (class names, say) says in all its words that a part is not the article.
+
+    `site-footer` does; `with-sidebar` describes a part that stands beside one.
+    """
+    return any(words & SERVICE and words <= SERVICE | PLACES
+               for words in (set(re.split("[-_]+", name.strip("-_"))) for name in names.lower().split()))
+
+
 class Node:
     """An element: its parts are strings and nodes in page order."""
 
-    __slots__ = ("name", "parts", "service", "chars", "tags", "link_chars", "link_tags", "density", "inner", "holder")
+    __slots__ = ("name", "parts", "service", "named", "main", "chars", "tags", "link_chars", "link_tags", "density", "inner",
+                 "holder")
 
-    def __init__(self, name: str, service: bool = False):
-        self.name, self.parts, self.service, self.holder = name, [], service, None
+    def __init__(self, name: str, service: bool = False, named: bool = False):
+        self.name, self.parts, self.holder = name, [], None
+        #: Whether its element, or only its class or id, says that it is not the article.
+        self.service, self.named = service, named
 
 
 def parse(html: str) -> Node:
     """The page as a tree. Missing end tags are supplied; unknown markup is skipped."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, at, is_open = [root], 0, Counter()
+
+    def end(first: int) -> None:
+        is_open.subtract(node.name for node in stack[first:])
+        del stack[first:]
+
     while found := TOKEN.search(html, at):
         if found.start() > at:
             stack[-1].parts.append(html[at : found.start()])
@@ -67,36 +87,38 @@ def parse(html: str) -> Node:
         if not name:
             continue
         if found[1]:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k].name == name:
-                    del stack[k:]
-                    break
+            if is_open[name] > 0:
+                end(next(k for k in range(len(stack) - 1, 0, -1) if stack[k].name == name))
             continue
         if name in RAW:
-            end = RAW[name].search(html, at)
-            at = end.end() if end else len(html)
+            closing = RAW[name].search(html, at)
+            at = closing.end() if closing else len(html)
             continue
         if name in ("html", "body", "head"):
             if name == "body":
-                del stack[1:]
+                end(1)
             if name == "head":
-                stack.append(Node(name))
+                stack.append(Node(name, service=True))
+                is_open[name] += 1
                 stack[0].parts.append(stack[-1])
             continue
-        ended, fences = ENDS.get(name, ()), FENCES.get(name, ())
-        for k in range(len(stack) - 1, 0, -1):
-            if stack[k].name in fences:
-                break
-            if stack[k].name in ended or stack[k].name == "p" and name in ENDS_PARAGRAPH:
-                del stack[k:]
-                break
+        ended, fences = ENDS.get(name, set()), FENCES.get(name, ())
+        if name in ENDS_PARAGRAPH:
+            ended = ended | {"p"}
+        if any(is_open[x] > 0 for x in ended):
+            for k in range(len(stack) - 1, 0, -1):
+                if stack[k].name in fences:
+                    break
+                if stack[k].name in ended:
+                    end(k)
+                    break
         names = NAMES.findall(found[3]) if "=" in found[3] else ()
-        service = name in DROPPED or any(SERVICE.search(x.strip("\"'")) for x in names)
-        service |= name == "header" and all(n.name not in ("article", "main") for n in stack)
-        node = Node(name, service)
+        service = name in DROPPED or name == "header" and not (is_open["article"] > 0 or is_open["main"] > 0)
+        node = Node(name, service, any(is_service(x.strip("\"'")) for x in names))
         stack[-1].parts.append(node)
         if name not in VOID and not found[3].endswith("/"):
             stack.append(node)
+            is_open[name] += 1
     stack[-1].parts.append(html[at:])
     return root
 
@@ -112,9 +134,17 @@ def in_order(root: Node) -> list[Node]:
     return nodes
 
 
-def densest(root: Node) -> Node:
-    """The node whose child blocks have the largest sum of densities."""
-    nodes = in_order(root)
+def mark_service_parts(nodes: list[Node], by_name: bool) -> None:
+    """Extend `service` to parts named so, if `by_name`, unless they hold the page's main element, and to all in them."""
+    for node in reversed(nodes):
+        node.main = node.name == "main" or any(isinstance(x, Node) and x.main for x in node.parts)
+    for node in nodes:
+        node.service |= by_name and node.named and not node.main or bool(node.holder and node.holder.service)
+
+
+def densest(nodes: list[Node]) -> Node:
+    """The node whose child blocks have the largest sum of densities; `nodes` begin with the root."""
+    root = nodes[0]
     for node in reversed(nodes):
         node.chars = sum(len(SPACE.sub(" ", x).strip()) for x in node.parts if isinstance(x, str))
         children = [x for x in node.parts if isinstance(x, Node)]
@@ -171,8 +201,16 @@ def blocks(node: Node) -> list[str]:
 
 
 def main_text(html: str | None) -> str:
-    """The article of a page, its blocks joined by single spaces; empty if there is none."""
-    return " ".join(blocks(densest(parse(html)))) if html else ""
+    """The article of a page, its blocks joined by single spaces; empty if there is none.
+
+    Class and id names do not count on pages where they leave no text.
+    """
+    for by_name in (True, False) if html else ():
+        nodes = in_order(parse(html))
+        mark_service_parts(nodes, by_name)
+        if text := " ".join(blocks(densest(nodes))):
+            return text
+    return ""
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", id_cols: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

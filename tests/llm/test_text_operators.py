@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -54,6 +55,26 @@ def test_main_text_of_odd_pages_is_empty(html):
     assert main_text(html).strip("<p ") == ""
 
 
+@pytest.mark.parametrize("opening", ["<div class='content with-sidebar'>", "<p title=\"5\" tall\">", "<p class='social policy'>",
+                                     "<div class=page-sidebar><main>", "<div class=widget>", "<img alt='It's nice'>"])
+def test_names_and_quotes_in_tags_do_not_hide_the_article(opening):
+    assert main_text(f"<body>{opening}The river rose by a metre, and the valley was under water.") == (
+        "The river rose by a metre, and the valley was under water.")
+
+
+def test_long_comments_are_not_the_article():
+    comments = "".join(f"<div><p>Reader {n}: I saw it too, and it was wet for hours and hours.</p></div>" for n in range(30))
+    page = f"<body><div><h1>Rain</h1><p>It rained all day long.</p></div><div class='reader-comments'><div>{comments}</div></div>"
+    assert main_text(page) == "Rain It rained all day long."
+
+
+@pytest.mark.parametrize("broken", ["<a ", "<a title=\"", "<div>", "<p><b>", "<li><ul>", "</div>", "<a b='", "= \" <i"])
+def test_broken_pages_take_linear_time(broken):
+    started = time.process_time()
+    main_text(broken * 60_000)
+    assert time.process_time() - started < 20
+
+
 def test_every_page_gives_a_row(spark):
     pages = spark.createDataFrame([(1, "u", "<p>One</p>", 5), (1, "u", "<p>One</p>", 5), (2, None, None, None)],
                                   "page_id long, url string, html string, text int")
