@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,9 +37,6 @@ BAND_VALUES, BANDS = 5, 24
 #: Another center is tried while at least one in so many comparisons with the last ones gave a link.
 FRUITFUL = 10
 
-#: Documents from which common shingles are told from rare ones, about. This decides the work, not the result.
-SAMPLE = 1000
-
 #: Documents compared with one and the same document by one task at a time.
 PIECE_ROWS = 1000
 
@@ -126,54 +123,36 @@ def confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> Da
     return rows.mapInArrow(compare, T.StructType([T.StructField("a", kind), T.StructField("b", kind)]))
 
 
-def common_shingles(texts: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of shingles that several of about SAMPLE texts have, and how many have each."""
-    every = max(1, texts.count() // SAMPLE)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for value in batch.column(0):
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_set(value.as_py(), words).view(np.int64))], ["shingle"])
-
-    counts = (texts.filter(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("text").mapInArrow(split, "shingle long")
-              .groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1").toArrow())
-    shingles, n = counts["shingle"].to_numpy().view(np.uint64), counts["n"].to_numpy()
-    order = np.argsort(shingles)
-    return shingles[order], n[order]
-
-
 def likely_pairs(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) from different groups of `members` (id, group), with all that are at least `percent` % alike.
 
-    The shingles of every set are put in one common order, rare ones first. The
-    first shingle that two sets share leaves at most the rest of either to share,
-    so for sets that are alike it stands near the beginning of both.
+    Shingles that only one group has cannot link anything. The others of every
+    set are put in one common order, rare ones first. The first shingle that two
+    sets share leaves at most the rest of either to share, so for sets that are
+    alike it stands near the beginning of both.
     """
     texts = materialize(texts.join(small_side(members), "id").select("id", "group", "text"))
-    shared = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, words))
-    kinds = [texts.schema["id"], texts.schema["group"]]
 
-    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, counts = shared.value
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, value in enumerate(batch.column(2)):
                 own = shingle_set(value.as_py(), words)
-                times = np.zeros(len(own), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                    times = np.where(common[at] == own, counts[at], 0)
-                rest = np.arange(len(own), 0, -1)
-                first = int((100 * rest >= percent * len(own)).sum())
-                same = pa.array(np.full(first, row))
+                same, size = pa.array(np.full(len(own), row)), pa.array(np.full(len(own), len(own)))
+                # The sum tells the texts of one id apart.
+                whole = pa.array(np.full(len(own), own.sum(dtype=np.uint64)).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(same), batch.column(1).take(same),
-                     pa.array(own[np.lexsort((own, times))[:first]].view(np.int64)), pa.array(rest[:first]),
-                     pa.array(np.full(first, len(own)))], ["id", "group", "shingle", "rest", "size"])
-
-    starts = texts.mapInArrow(begin, T.StructType([*kinds, *(T.StructField(x, T.LongType())
-                                                             for x in ("shingle", "rest", "size"))]))
-    meeting = (starts.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-               .filter("low != high").select("shingle"))
+                    [batch.column(0).take(same), batch.column(1).take(same), whole, size, pa.array(own.view(np.int64))],
+                    ["id", "group", "whole", "size", "shingle"])
+
+    sets = texts.mapInArrow(split, T.StructType([texts.schema["id"], texts.schema["group"],
+                                                 *(T.StructField(x, T.LongType()) for x in ("whole", "size", "shingle"))]))
+    several = F.min("group") != F.max("group")
+    lists = sets.groupBy("shingle").agg(F.count("*").alias("n"), several.alias("several")).filter("several")
+    common_first = Window.partitionBy("id", "whole").orderBy(F.desc("n"), "shingle")
+    starts = (sets.join(lists.select("shingle", "n"), "shingle").withColumn("rest", F.row_number().over(common_first))
+              .filter(100 * F.col("rest") >= percent * F.col("size")).select("id", "group", "shingle", "rest", "size"))
+    starts = materialize(starts)
+    meeting = starts.groupBy("shingle").agg(several.alias("several")).filter("several").select("shingle")
     starts = materialize(starts.join(small_side(meeting), "shingle", "left_semi"))
     x, y = starts.alias("x"), starts.alias("y")
     enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
