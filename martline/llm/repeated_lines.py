@@ -1,126 +1,149 @@
-"""Remove lines that repeat across a corpus, keeping the earliest one.
-
-Lines are compared after lower-casing and joining their words by single
-spaces, through 128-bit digests. The earliest occurrence, by document id and
-then by place in the text, stays; the others go, and their places in the
-original text are reported. Short lines are looked at together with their
-neighbours: they go where enough words in a row repeat, and stay where they
-repeat alone.
+"""Remove lines and passages that repeat across a corpus, keeping the earliest one.
+
+Texts are divided at line breaks, and within lines after words whose hash says
+so, which finds the same places in every copy of a passage, wherever in a line
+it stands. The words from each such place on, and those up to each line's end,
+are looked up as a passage of fixed length: its earliest occurrence, by
+document id and then by place in the text, stays; the others go, and their
+places in the original text are reported. Longer passages are covered by
+overlapping ones.
+
+Words are compared with A-Z lower-cased, whatever white space is between them.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
-from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Lines in a row with fewer words often agree by chance or are part of a form; they are left alone.
+from martline.llm.shingles import run_hashes, word_hashes, word_places
+
+#: Fewer words in a row often agree by chance or are part of a form; they are left alone.
 LEAST_WORDS = 12
 
+#: One word in so many ends a unit within a line.
+UNIT_WORDS = 6
 
-def passages(text: str, least_words: int) -> Iterator[tuple[int, int, bytes]]:
-    """(start of the first line, start of the last line, digest) of runs of lines with enough words.
+BLANK = " \t\n\r\v\f"
 
-    For every line these are the shortest run that begins with it and the
-    shortest that ends with it, so that together they cover each longer one.
-    Lines without words do not count.
-    """
-    starts, digests, totals, start = [], [], [0], 0
-    for line in text.split("\n"):
-        words = line.lower().split()
-        if words:
-            starts.append(start)
-            digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
-            totals.append(totals[-1] + len(words))
-        start += len(line) + 1
-    runs, first = set(), 0
-    for last in range(len(starts)):
-        while totals[last + 1] - totals[first] >= least_words:
-            # No earlier line's end was enough for `first`, so this is the shortest run from there.
-            runs.add((first, last))
-            first += 1
-        if first:
-            runs.add((first - 1, last))
-    for first, last in runs:
-        joined = digests[first] if first == last else hashlib.blake2b(b"".join(digests[first : last + 1]), digest_size=16).digest()
-        yield starts[first], starts[last], joined
-
-
-def passage_digests(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, start, last, digest) of the passages of every text."""
+
+def passages(text: str, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(number of the first word, digest) of the passages of `length` words that are looked up."""
+    data, hashes = np.frombuffer(text.encode(), np.uint8), word_hashes(text)
+    digests = run_hashes(hashes, length)
+    if not len(digests):
+        return np.zeros(0, np.int64), digests
+    line = np.cumsum(data == 10)[word_places(data)[0]]
+    new_line = line[1:] != line[:-1]
+    starts = np.flatnonzero(np.r_[True, new_line | (hashes[:-1] % np.uint64(UNIT_WORDS) == 0)])
+    ends = np.flatnonzero(np.r_[new_line, True]) + 1
+    firsts = np.union1d(starts, ends - length)
+    firsts = firsts[(firsts >= 0) & (firsts < len(digests))]
+    return firsts, digests[firsts]
+
+
+def passage_digests(docs: DataFrame, length: int) -> DataFrame:
+    """(id, first, digest) of the passages of every text."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, *x) for row, value in enumerate(batch.column(1)) for x in passages(value.as_py() or "", least_words)]
-            rows, starts, lasts, digests = zip(*found) if found else [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(lasts, pa.int64()),
-                 pa.array(digests, pa.binary())], ["id", "start", "last", "digest"])
-
-    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("start", T.LongType()),
-                           T.StructField("last", T.LongType()), T.StructField("digest", T.BinaryType())])
+            for row, value in enumerate(batch.column(1)):
+                firsts, digests = passages(value.as_py() or "", length)
+                if len(firsts):
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).take(pa.array(np.full(len(firsts), row))), pa.array(firsts, pa.int64()),
+                         pa.array(digests.view(np.int64))], ["id", "first", "digest"])
+
+    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("first", T.LongType()),
+                           T.StructField("digest", T.LongType())])
     return docs.mapInArrow(digest, schema)
 
 
-def covered(text: str, repeated: list[dict]) -> set[int]:
-    """The starts of the lines with words in any of the `repeated` passages."""
-    starts, start = {}, 0
-    for line in text.split("\n"):
-        if line.strip():
-            starts[start] = len(starts)
-        start += len(line) + 1
-    steps = [0] * (len(starts) + 1)
+def without_passages(text: str, repeated: list[dict], length: int) -> tuple[str, list[dict]]:
+    """The text without its `repeated` passages, and the (start, end) characters of what went from each line.
+
+    A line of which nothing is left goes whole.
+    """
+    data = np.frombuffer(text.encode(), np.uint8)
+    digests = run_hashes(word_hashes(text), length).view(np.int64)
+    starts, ends = word_places(data)
+    steps = np.zeros(len(starts) + 1, np.int64)
     for x in repeated:
-        if x["start"] in starts and x["last"] in starts:
-            steps[starts[x["start"]]] += 1
-            steps[starts[x["last"]] + 1] -= 1
-    return {start for start, depth in zip(starts, accumulate(steps)) if depth}
+        # Another text of the same document may have other words there.
+        if x["first"] < len(digests) and digests[x["first"]] == x["digest"]:
+            steps[x["from"]] += 1
+            steps[x["first"] + length] -= 1
+    gone = np.cumsum(steps)[:-1] > 0
+    if not gone.any():
+        return text, []
+    # Bytes that continue a character do not count as places in the text.
+    before, line = (np.r_[0, np.cumsum(x)] for x in ((data & 0xC0) == 0x80, data == 10))
+    line = line[starts]
+    edges = np.flatnonzero((gone[1:] != gone[:-1]) | (line[1:] != line[:-1])) + 1
+    spans: dict[int, list[dict]] = {}
+    for a, b in zip(np.r_[0, edges], np.r_[edges, len(gone)]):
+        if gone[a]:
+            spans.setdefault(int(line[a]), []).append(
+                {"start": int(starts[a] - before[starts[a]]), "end": int(ends[b - 1] - before[ends[b - 1]])})
+    kept, start = [], 0
+    for number, content in enumerate(text.split("\n")):
+        end = start + len(content)
+        if number in spans:
+            bounds = [start, *(x for span in spans[number] for x in (span["start"], span["end"])), end]
+            rest = [text[a:b].strip(BLANK) for a, b in zip(bounds[::2], bounds[1::2])]
+            content = " ".join(x for x in rest if x)
+        if content or number not in spans:
+            kept.append(content)
+        start = end + 1
+    return "\n".join(kept), [x for own in spans.values() for x in own]
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id",
-                          text_col: str = "text") -> DataFrame:
-    """`docs` without the lines that an earlier document, or an earlier place, already has.
-
-    These are lines, or several in a row, of at least `least_words` words.
-
-    Returns all columns of `docs`, the text without the removed lines, and
-    `removed`: an array of (start, end) character offsets in the original text,
-    in order (empty if nothing was removed). Every row stays, even if its text
-    becomes empty; a NULL text stays NULL. Rows that share an id are one
-    document: what is removed from one is removed from all. Rows without an id
-    are left as they are, and nothing is removed on their account.
+                          text_col: str = "text", removed_col: str = "removed") -> DataFrame:
+    """`docs` without the lines and passages that an earlier document, or an earlier place, already has.
+
+    These are `least_words` or more words in a row, in one line or several. In
+    the middle of a line, a few words at the ends of a passage may stay.
+
+    Returns all columns of `docs`, the text without what was removed, and
+    `removed_col`: an array of (start, end) character offsets in the original
+    text, in order (empty if nothing was removed); it replaces a column of that
+    name. Every row stays, even if its text becomes empty; a NULL text stays
+    NULL, and an empty table gives no rows. Rows that share an id are one
+    document, of which each repeated row loses the same. Rows without an id are
+    left as they are, and nothing is removed on their account.
+
+    Passages are told apart by 64 bits: among 10^12 of them, one in ten million
+    is taken for another.
     """
     known = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    lines = passage_digests(known, least_words)
-    # Only digests that occur twice go on, so the join below meets few lines.
-    firsts = (lines.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-              .filter("n > 1").select("digest", "first"))
-    repeats = (lines.join(firsts, "digest").filter(F.struct("id", "start") > F.col("first"))
-               .groupBy("id").agg(F.collect_set(F.struct("start", "last")).alias("repeated")))
-
-    columns = docs.columns
-    rows = docs.select(F.struct(*columns).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    found = passage_digests(known, least_words)
+    # Only digests that occur twice go on, so the join below meets few passages.
+    earliest = (found.groupBy("digest").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n"))
+                .filter("n > 1").select("digest", "kept"))
+    # Where a passage overlaps its own earlier occurrence, the words of that one stay.
+    beyond = F.when(F.col("kept.id") == F.col("id"), F.col("kept.first") + least_words)
+    repeats = (found.join(earliest, "digest").filter(F.struct("id", "first") > F.col("kept"))
+               .groupBy("id").agg(F.collect_set(F.struct("first", F.greatest("first", beyond).alias("from"), "digest"))
+                                  .alias("repeated")))
+
+    columns = [c for c in docs.columns if c != removed_col]
+    rows = docs.select(F.struct(*(c for c in columns if c != text_col), F.lit(0).alias("")).alias("row"),
+                       F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     joined = rows.join(repeats, "id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
-            for value, repeated in zip(batch.column(1), batch.column(2).to_pylist()):
-                text, spans, kept, start = value.as_py(), [], [], 0
-                gone = covered(text, repeated) if repeated and text is not None else ()
-                if gone:
-                    for line in text.split("\n"):
-                        if start in gone:
-                            spans.append({"start": start, "end": start + len(line)})
-                        else:
-                            kept.append(line)
-                        start += len(line) + 1
-                    text = "\n".join(kept)
+            for value, repeated in zip(batch.column(1), batch.column(2)):
+                text, spans, repeated = value.as_py(), [], repeated.as_py()
+                if text and repeated:
+                    text, spans = without_passages(text, repeated, least_words)
                 texts.append(text)
                 removed.append(spans)
             yield pa.RecordBatch.from_arrays(
@@ -132,4 +155,4 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
                            T.StructField("removed", T._parse_datatype_string("array<struct<start:long,end:long>>"))])
     done = joined.select("row", "text", "repeated").mapInArrow(cut, schema)
     return done.select(*(F.col("kept_text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns),
-                       "removed")
+                       F.col("removed").alias(removed_col))

@@ -40,20 +40,34 @@ class Powers:
 powers = Powers()
 
 
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text begin and end, in bytes."""
+    edge = np.flatnonzero(np.diff(np.r_[True, SPACES[data], True]))
+    return edge[::2], edge[1::2]
+
+
 def word_hashes(text: str) -> np.ndarray:
     """One hash per word of `text`, in order."""
     data = np.frombuffer(text.encode().lower(), np.uint8)
     if not len(data):
         return np.zeros(0, np.uint64)
-    space = SPACES[data]
-    edge = np.flatnonzero(np.diff(np.r_[True, space, True]))
-    starts, ends = edge[::2], edge[1::2]
+    starts, ends = word_places(data)
     up, down = powers.to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * up[:-1], out=sums[1:])
     return mixed((sums[ends] - sums[starts]) * down[starts])
 
 
+def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One hash for each run of `length` words, in order, whatever the length at the same cost."""
+    if len(hashes) < length:
+        return np.zeros(0, np.uint64)
+    up, down = powers.to(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[:-1], out=sums[1:])
+    return mixed((sums[length:] - sums[:-length]) * down[: len(sums) - length])
+
+
 def shingle_set(text: str | None, words: int) -> np.ndarray:
     """Sorted distinct hashes of every run of `words` words.
 

@@ -247,8 +247,8 @@ def evidence_of(text: Column, model: ToxicityModel, spark: SparkSession) -> Colu
     return F.arrow_udf(weigh, "array<double>")(text)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
-    """`docs` with a `toxicity` column from 0 to 1 added; a NULL text is scored as an empty one.
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "toxicity") -> DataFrame:
+    """`docs` with a column `score_col` from 0 to 1 added; a NULL text is scored as an empty one.
 
     An existing column of that name is replaced.
     """
@@ -256,4 +256,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     weighed = F.zip_with(evidence_of(F.col(text_col), model, docs.sparkSession), F.array(*map(F.lit, slopes)),
                          lambda evidence, slope: evidence * slope)
     total = F.aggregate(weighed, F.lit(constant), lambda total, part: total + part)
-    return docs.select(*(c for c in docs.columns if c != "toxicity"), (1 / (1 + F.exp(-total))).alias("toxicity"))
+    return docs.select(*(c for c in docs.columns if c != score_col), (1 / (1 + F.exp(-total))).alias(score_col))

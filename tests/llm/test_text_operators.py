@@ -147,6 +147,30 @@ def test_short_lines_go_where_many_words_in_a_row_repeat(spark):
     assert [rows[1][1][s["start"] : s["end"]] for s in got[2]["removed"]] == verse
 
 
+def test_passages_inside_lines_go_as_brute_force_says(spark):
+    shared, length = [prose(60 + n, 70) for n in range(4)], 20
+    rows = []
+    for n in range(24):  # each text holds one of the passages somewhere within its only line; é takes two bytes
+        own = ["é" + x for x in prose(200 + n, 60)]
+        rows.append((n, " ".join(own[: 2 * n] + shared[n % 4] + own[2 * n :]) + ("\n" if n % 3 else "  \r\nend")))
+    rows += [(50, "na na na\n" * 70), (51, " ".join(shared[0][:19]))]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, removed string")
+    got = {r["doc_id"]: r for r in remove_repeated_lines(docs, length).collect()}
+    seen = set()
+    for i, text in rows:
+        words, repeated = text.split(), set()
+        runs = [tuple(words[k : k + length]) for k in range(len(words) - length + 1)]
+        for k, run in enumerate(runs):
+            if run in seen:
+                repeated.update(range(k, k + length))
+        seen.update(runs)
+        gone = " ".join(text[s["start"] : s["end"]] for s in got[i]["removed"]).split()
+        assert len(got[i]["text"].split()) + len(gone) == len(words)
+        if i < 50:
+            assert set(gone) <= {words[k] for k in repeated} and len(gone) >= 0.5 * len(repeated)
+    assert got[50]["text"].split() == ["na"] * length and got[51]["text"] == rows[-1][1]
+
+
 def test_contamination_is_found_in_documents_without_an_id(spark):
     item = " ".join(prose(50, 20))
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
@@ -260,3 +284,13 @@ def test_alike_texts_are_found_among_many_of_one_template(spark):
     assert {i: c for i, c in expected.items() if i != c} == {300 + n: 40 * n + 11 for n in range(6)}
     got = group_near_duplicates(table(spark, rows)).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == expected
+
+
+def test_texts_of_one_template_are_not_all_paired(spark):
+    template = prose(20, 240)
+    for size in (60, 240):
+        texts = {n: template + prose(1000 + n, 64) for n in range(size)}
+        copies = {size + n: [*texts[n][:-1], "changed"] for n in range(5)}
+        rows = spark.createDataFrame([(i, " ".join(w)) for i, w in (texts | copies).items()], "id long, text string")
+        found = near_duplicates.likely_pairs(rows.selectExpr("id", "id AS group"), rows, 5, 80).collect()
+        assert {tuple(sorted(r)) for r in found} == {(n, size + n) for n in range(5)}
