@@ -23,10 +23,16 @@ from martline.session import load, work_dir
 TOXIC = 0.3
 
 
+def new_name(docs: DataFrame) -> str:
+    """A name that no column of `docs` has."""
+    return "_".join(["new", *docs.columns])
+
+
 def reject_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that a scorer fitted on the labelled ones does not find toxic."""
-    scored = score_toxicity(docs, jobs.toxicity_model(spark, root))
-    return scored.filter(F.col("toxicity") < TOXIC).select(docs.columns)
+    """The documents that a scorer fitted on the labelled ones does not find toxic; a NULL text is scored as an empty one."""
+    score = new_name(docs)
+    scored = score_toxicity(docs, jobs.toxicity_model(spark, root), score_col=score)
+    return scored.filter(F.col(score) < TOXIC).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -37,17 +43,19 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the lines that an earlier one already has."""
-    return remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """All documents, without the passages that an earlier one already has; NULL and empty texts stay as they are."""
+    cut = remove_repeated_lines(docs, jobs.PASSAGE_WORDS, removed_col=new_name(docs))
+    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents of which benchmark passages make up less than a twentieth."""
     # Documents without an id are told apart by their texts.
-    keyed = docs.withColumn("key", F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text")))
-    found = find_contamination(keyed, load(spark, root, "benchmark"), id_col="key")
-    contaminated = small_side(found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select("key").distinct())
-    return keyed.join(contaminated, "key", "left_anti").select(docs.columns)
+    key = new_name(docs)
+    keyed = docs.withColumn(key, F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("text")))
+    found = find_contamination(keyed, load(spark, root, "benchmark"), id_col=key)
+    contaminated = small_side(found.filter(is_contaminated(F.col("n_hit"), F.col("n_words"))).select(key).distinct())
+    return keyed.join(contaminated, key, "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
