@@ -57,16 +57,20 @@ def footrule(queries: np.ndarray, rows: np.ndarray, pivots: int) -> np.ndarray:
 
 
 def best_products(queries: pd.DataFrame, rows: pd.DataFrame, k: int, candidates: np.ndarray | None) -> pd.DataFrame:
-    """The k rows with the largest inner product for each query, ties to the smaller id."""
-    ids, vectors, asked = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()), np.stack(queries["vector"].to_numpy())
-    # A matrix product may round equal vectors apart; the chosen ones are summed again below.
-    rough, everything = np.round(asked @ vectors.T, 9), np.arange(len(ids))
-    found, scores = [], []
-    for n, query_id in enumerate(queries["id"].to_numpy()):
+    """The k rows with the largest inner product for each query, ties to the smaller id.
+
+    Only the rows at the places in `candidates` are multiplied, if it is given.
+    """
+    ids, vectors = rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy())
+    everything, found, scores = np.arange(len(ids)), [], []
+    for n, (query_id, asked) in enumerate(zip(queries["id"].to_numpy(), queries["vector"])):
         at = everything if candidates is None else candidates[n]
         at = at[ids[at] != query_id]
-        found.append(at[np.lexsort((ids[at], -rough[n, at]))[:k]])
-        scores.append((vectors[found[-1]] * asked[n]).sum(axis=1))
+        # Summed row by row, so that equal vectors have equal products; a matrix product may round them apart.
+        products = (vectors[at] * asked).sum(axis=1)
+        best = np.lexsort((ids[at], -products))[:k]
+        found.append(at[best])
+        scores.append(products[best])
     return pd.DataFrame({"query_id": np.repeat(queries["id"].to_numpy(), [*map(len, found)]),
                          "vec_id": ids[np.concatenate(found)], "score": np.concatenate(scores)})
 
@@ -106,11 +110,13 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20,
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = materialize(usable.filter(F.size("vector") == sizes["size"]))
 
-    longest = usable.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))).first()[0]
+    # Orders do not depend on the unit of the vectors; with the largest component as unit, squares neither vanish nor overflow.
+    unit = usable.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0]
+    longest = usable.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + (x / unit) * (x / unit))))).first()[0]
     # Equal vectors would make pivots that tell nothing apart.
     sample = (usable.groupBy("vector").agg(F.min("id").alias("id")).orderBy(F.xxhash64("id")).limit(PIVOTS)
               .select("vector").collect())
-    pivots = np.array([row.vector for row in sample])
+    pivots = np.array([row.vector for row in sample]) / unit
     pivots = np.column_stack([pivots, np.sqrt(np.maximum(longest**2 - (pivots**2).sum(axis=1), 0))]) / longest
     order, posted, read = (min(n, len(pivots)) for n in (ORDER, POSTED, READ))
 
@@ -118,7 +124,8 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20,
         def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for rows in batches:
                 if len(rows):
-                    rows["pivots"] = list(pivot_orders(np.stack(rows["vector"].to_numpy()), pivots, longest, order, query))
+                    vectors = np.stack(rows["vector"].to_numpy()) / unit
+                    rows["pivots"] = list(pivot_orders(vectors, pivots, longest, order, query))
                     yield rows
         return placed
 

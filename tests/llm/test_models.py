@@ -61,6 +61,15 @@ def test_no_task_holds_all_queries_of_a_file(spark, monkeypatch):
     assert len(got) == 300
 
 
+def test_neighbours_do_not_depend_on_the_unit_of_the_vectors(spark):
+    vectors, found = np.random.default_rng(9).normal(size=(400, 8)), []
+    for unit in (1.0, 2.0**-400, 2.0**500):  # squares of the last two are 0 and infinite, or nearly so
+        table = spark.createDataFrame([(i, (v * unit).tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        rows = nearest_by_inner_product(table, F.col("vec_id") % 20 == 0, k=5).collect()
+        found.append(sorted((r["query_id"], r["rank"], r["vec_id"]) for r in rows))
+    assert len(found[0]) == 100 and found[0] == found[1] == found[2]
+
+
 def test_neighbours_of_few_vectors_are_all_others(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(5)], "vec_id long, embedding array<double>")
     got = nearest_by_inner_product(table, F.col("vec_id") == 1).orderBy("rank").collect()
