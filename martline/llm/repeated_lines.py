@@ -29,6 +29,9 @@ LEAST_WORDS = 12
 #: One word in so many ends a unit within a line.
 UNIT_WORDS = 6
 
+#: Passages handed back to Spark at a time, about.
+BATCH_ROWS = 100_000
+
 BLANK = " \t\n\r\v\f"
 
 
@@ -52,12 +55,18 @@ def passage_digests(docs: DataFrame, length: int) -> DataFrame:
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows, firsts, digests, size = [], [], [], 0
             for row, value in enumerate(batch.column(1)):
-                firsts, digests = passages(value.as_py() or "", length)
-                if len(firsts):
+                own, hashes = passages(value.as_py() or "", length)
+                rows.append(np.full(len(own), row))
+                firsts.append(own)
+                digests.append(hashes)
+                size += len(own)
+                if size >= BATCH_ROWS or row == len(batch) - 1:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.full(len(firsts), row))), pa.array(firsts, pa.int64()),
-                         pa.array(digests.view(np.int64))], ["id", "first", "digest"])
+                        [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(firsts), pa.int64()),
+                         pa.array(np.concatenate(digests).view(np.int64))], ["id", "first", "digest"])
+                    rows, firsts, digests, size = [], [], [], 0
 
     schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("first", T.LongType()),
                            T.StructField("digest", T.LongType())])
