@@ -32,7 +32,7 @@ SEQUENCE_TOKENS = 2048
 
 
 #: Words in a row that have to repeat across documents before they are removed.
-PASSAGE_WORDS = 40
+PASSAGE_WORDS = 45
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,8 +50,8 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the passages that the corpus already has, and where they were."""
-    return remove_repeated_lines(load(spark, root, "documents"), PASSAGE_WORDS).select("doc_id", "text", "removed")
+    """Every document without the passages that an earlier one already has, and where they were."""
+    return remove_repeated_lines(load(spark, root, "documents"), PASSAGE_WORDS, within=False).select("doc_id", "text", "removed")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -113,8 +113,8 @@ def without_passages(text: str, repeated: list[dict], length: int) -> tuple[str,
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id",
-                          text_col: str = "text", removed_col: str = "removed") -> DataFrame:
-    """`docs` without the lines and passages that an earlier document, or an earlier place, already has.
+                          text_col: str = "text", removed_col: str = "removed", within: bool = True) -> DataFrame:
+    """`docs` without the lines and passages that an earlier document already has, or, if `within`, an earlier place in them.
 
     These are `least_words` or more words in a row, in one line or several. In
     the middle of a line, a few words at the ends of a passage may stay.
@@ -137,7 +137,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
                 .filter("n > 1").select("digest", "kept"))
     # Where a passage overlaps its own earlier occurrence, the words of that one stay.
     beyond = F.when(F.col("kept.id") == F.col("id"), F.col("kept.first") + least_words)
-    repeats = (found.join(earliest, "digest").filter(F.struct("id", "first") > F.col("kept"))
+    later = F.struct("id", "first") > F.col("kept") if within else F.col("id") > F.col("kept.id")
+    repeats = (found.join(earliest, "digest").filter(later)
                .groupBy("id").agg(F.collect_set(F.struct("first", F.greatest("first", beyond).alias("from"), "digest"))
                                   .alias("repeated")))
 

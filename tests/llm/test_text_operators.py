@@ -134,6 +134,8 @@ def test_repeated_lines_keep_the_earliest(spark):
     assert [original[s["start"] : s["end"]] for s in got[2]["removed"]] == [line.upper()]
     assert got[3]["text"] == short and got[90]["text"] is None and got[91]["text"] == ""
     assert (got[1]["id"], got[1]["row"]) == ("x", 1)
+    across = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, rows), within=False).collect()}
+    assert across[1] == rows[1][1] and across[2] == f"start\n{short}"
     assert remove_repeated_lines(table(spark, [])).collect() == []
 
 
