@@ -44,7 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without the passages that an earlier one already has; NULL and empty texts stay as they are."""
-    cut = remove_repeated_lines(docs, jobs.PASSAGE_WORDS, removed_col=new_name(docs))
+    cut = remove_repeated_lines(docs, jobs.PASSAGE_WORDS, removed_col=new_name(docs), within=False)
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
