@@ -1,8 +1,9 @@
-"""A log-bilinear language model over words, trained with noise-contrastive estimation.
+"""A log-bilinear language model over words, trained by maximum likelihood.
 
-The corpus gives the count of every word. Words are put in classes by how they
-end. Words seen often have vectors of their own, the others of a class share
-theirs. The mean vector of the last CONTEXT words says which class follows, and
+The corpus gives the count of every word. The most common words have vectors of
+their own and are put in classes of equal size, next to words that end alike.
+Every other word belongs to a class by how it ends, and those of a class share
+one vector. The mean vector of the last CONTEXT words says which class follows, and
 then which word of the class; words that share vectors have their shares of the
 count. So the probabilities of all words, with one place for unseen words in
 each class, add up to one, and no word is compared with those of other classes.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -23,26 +25,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from martline.llm.memo import Remembered
 from martline.session import materialize
 
 #: Classes of words; the last one is for the end of a text.
-CLASSES = 128
+CLASSES = 64
 
 #: Length of a vector, and words of context.
 WIDTH, CONTEXT = 16, 16
 
-#: Noise words that every word of a training step is told from.
-NOISE = 16
+#: Words seen so often have vectors of their own, the most common ones first: at most so many.
+OFTEN, OWN_VECTORS = 50, 4000
 
-#: The same for telling a word from others of its class.
-CLASS_NOISE = 4
+#: Words of the first training steps, and of the largest; steps grow with what has been learned from.
+FIRST_STEP, STEP = 512, 16_384
 
-#: Words seen so often have vectors of their own.
-OFTEN = 50
+#: Words of a scoring step, about.
+SCORED = 32_768
 
-#: Words of a training step, about, and of a scoring step.
-STEP, SCORED = 512, 32_768
+#: Rows of a matrix that is worked on at once, so that it stays in the processor's cache.
+BLOCK = 2048
 
 #: Words whose vectors are averaged by one task at a time.
 CHUNK = 256
@@ -54,14 +55,11 @@ COMMON_WORDS = 200_000
 END = b" "
 
 
-class WordClasses(Remembered):
-    """The class of a word, from its last two bytes and whether it is short."""
+class WordClasses(dict):
+    """The class of a word, from its last two bytes."""
 
-    def compute(self, word: bytes) -> int:
-        if word == END:
-            return CLASSES - 1
-        ending = int.from_bytes(word[-2:].rjust(3, b" "), "big") * 2 + (len(word) < 4)
-        return (ending * 0x9E3779B1 >> 7) % (CLASSES - 1)
+    def __missing__(self, word: bytes) -> int:
+        return CLASSES - 1 if word == END else crc32(word[-2:]) % (CLASSES - 1)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -70,11 +68,21 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class Units:
-    """What has vectors: every frequent word, and for each class one unit for its other words. Those of a class lie together."""
+    """What has vectors: every frequent word, and for each class one unit for its other words. Those of a class lie together.
+
+    `totals` are the tokens and the different words of each class by ending, frequent words included.
+    """
 
     def __init__(self, frequent: dict[bytes, int], totals: np.ndarray):
-        words, classes = [*frequent], WordClasses()
-        owners = np.array([*map(classes.compute, words), *range(CLASSES)], np.int64)
+        endings, self.totals = WordClasses(), totals.copy()
+        # The end of a text keeps its class; the other words are dealt to theirs in the order of their last letters.
+        words = sorted(frequent, key=lambda w: (w == END, w[::-1]))
+        spread = len(words) - (END in frequent)
+        own = [CLASSES - 1 if w == END else n * (CLASSES - 1) // spread for n, w in enumerate(words)]
+        for word, number in zip(words, own):
+            self.totals[:, endings[word]] -= frequent[word], 1
+            self.totals[:, number] += frequent[word], 1
+        owners = np.array([*own, *range(CLASSES)], np.int64)
         order = np.argsort(owners, kind="stable")
         self.classes = owners[order]
         place = np.empty(len(order), np.int64)
@@ -83,22 +91,28 @@ class Units:
         self.starts = np.searchsorted(self.classes, np.arange(CLASSES + 1))
         # Shares of the class's count, with 1 added for each word and for unseen ones; the other words have what is left.
         shares = np.zeros(len(order))
-        shares[place[: len(words)]] = [n + 1 for n in frequent.values()]
-        sizes = totals.sum(axis=0) + 1.0
+        shares[place[: len(words)]] = [frequent[w] + 1 for w in words]
+        sizes = self.totals.sum(axis=0) + 1.0
         shares[place[len(words):]] = sizes - np.bincount(self.classes, shares, CLASSES)
         self.shares = shares / sizes[self.classes]
+        self.prior = (self.totals[0] + 1) / (self.totals[0] + 1).sum()
 
 
-class WordUnits(Remembered):
-    """The unit of a word."""
+class Vocabulary(dict):
+    """Numbers of the common words; other words have one for each class, below zero.
+
+    `units` and `logs` give the unit and the logarithm of the count plus one (zero for other words) by number.
+    """
 
-    def __init__(self, units: Units):
-        super().__init__()
-        self.units, self.classes = units, WordClasses()
+    def __init__(self, common: dict[bytes, int], units: Units):
+        super().__init__(zip(common, range(len(common))))
+        self.classes, others = WordClasses(), units.others
+        own = [units.words[w] if w in units.words else others[self.classes[w]] for w in common]
+        self.units = np.array([*own, *reversed(others)], np.int64)
+        self.logs = np.log10(np.array([*common.values(), *[0] * CLASSES]) + 1.0)
 
-    def compute(self, word: bytes) -> int:
-        own = self.units.words.get(word)
-        return self.units.others[self.classes.compute(word)] if own is None else own
+    def __missing__(self, word: bytes) -> int:
+        return -1 - self.classes[word]
 
 
 def contexts(units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -110,68 +124,68 @@ def contexts(units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (sums[at] - sums[first]) / np.maximum(at - first, 1)[:, None]
 
 
-def told_from_noise(odds: np.ndarray, noise: int) -> np.ndarray:
-    """Slopes of the log-likelihood of telling the first column, a true word, from `noise` others."""
-    slopes = -1 / (1 + np.exp(np.log(noise) - np.clip(odds, -30, 30)))
-    slopes[:, 0] += 1
-    return slopes
+def by_class(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places in the order of their classes, and where each class begins among them."""
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    return order, np.searchsorted(classes[order], np.arange(CLASSES + 1))
+
+
+def softmax_errors(odds: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Slopes of the log-likelihood of the columns `own`, one a row, by the `odds`, which are overwritten."""
+    # No exponential may leave the range of 32-bit numbers.
+    np.exp(np.minimum(odds, 60, out=odds), out=odds)
+    odds *= -1 / (odds @ np.ones(odds.shape[1], odds.dtype))[:, None]
+    odds[np.arange(len(own)), own] += 1
+    return odds
 
 
 class Learner:
     """Vectors learned from one partition: of units as context and within their class, and of classes."""
 
-    def __init__(self, units: Units, rate: float = 0.3, seed: int = 5):
-        self.draw, self.rate, self.units = np.random.default_rng(seed), rate, units
-        self.context = self.draw.normal(0, 0.3, (CLASSES, WIDTH))[units.classes]
+    def __init__(self, units: Units, rate: float = 0.5, seed: int = 5):
+        draw, self.rate, self.units = np.random.default_rng(seed), rate, units
+        self.context = draw.normal(0, 0.3, (CLASSES, WIDTH)).astype(np.float32)[units.classes]
         self.within = np.zeros_like(self.context)
-        self.output = self.draw.normal(0, 0.3, (CLASSES, WIDTH))
-        self.bias, self.seen, self.times = np.zeros(CLASSES), np.ones(CLASSES), np.full(len(units.classes), 1e-3)
-        self.squares = [np.full(x.shape, 1e-2) for x in (self.output, self.bias)]
-        self.unit_squares = [np.ones(self.context.shape) for _ in range(2)]
-        # The units of class c share the numbers from c to c + 1.
-        self.ends = np.cumsum(units.shares)
-        self.ends += units.classes - np.r_[0.0, self.ends][units.starts[units.classes]]
-        self.ends[units.starts[1:] - 1] = np.arange(1, CLASSES + 1)
-
-    def move(self, vectors: np.ndarray, squares: np.ndarray, at: np.ndarray, slopes: np.ndarray) -> None:
-        """One step for the units `at`, which may repeat."""
-        moved, place = np.unique(at, return_inverse=True)
-        sums = np.zeros((len(moved), WIDTH))
-        np.add.at(sums, place, slopes)
-        squares[moved] += sums**2
-        vectors[moved] += self.rate * sums / np.sqrt(squares[moved])
+        self.output = draw.normal(0, 0.3, (CLASSES, WIDTH)).astype(np.float32)
+        self.bias, self.seen, self.times = np.zeros(CLASSES, np.float32), 0, np.full(len(units.classes), 1e-3)
+        self.squares = [np.full(x.shape, 1e-2, np.float32) for x in (self.output, self.bias)]
+        self.unit_squares = [np.ones_like(self.context) for _ in range(2)]
+        self.log_prior, self.log_shares = np.log(units.prior).astype(np.float32), np.log(units.shares).astype(np.float32)
+
+    def step(self) -> int:
+        """Words that the next step should have."""
+        return min(STEP, max(FIRST_STEP, self.seen // 16))
 
     def learn(self, units: np.ndarray) -> None:
-        """One step on the units of a text: tell its classes, and its words within them, from noise drawn by frequency."""
+        """One step on the units of a text: their classes, and the units within them, get likelier after what stands before."""
         classes, places = self.units.classes[units], np.arange(len(units))
-        self.seen += np.bincount(classes, minlength=CLASSES)
-        np.add.at(self.times, units, 1)
-        # The noise is drawn once for all places of the step, which makes their comparison one matrix product.
-        noise = np.searchsorted(np.cumsum(self.seen / self.seen.sum())[:-1], self.draw.random(NOISE), "right")
-        before, own, other = contexts(units, self.context), self.output[classes], self.output[noise]
-        # The bias starts from the noise's own frequencies, so the classifier sees only what the context adds.
-        odds = np.column_stack([(before * own).sum(axis=1) + self.bias[classes], before @ other.T + self.bias[noise]])
-        error = told_from_noise(odds, NOISE)
-        to_context = error[:, :1] * own + error[:, 1:] @ other
-        member = np.zeros((CLASSES, len(units)))
-        member[classes, places] = 1
-        to_output, to_bias = member @ (error[:, :1] * before), member @ error[:, 0]
-        np.add.at(to_output, noise, error[:, 1:].T @ before)
-        np.add.at(to_bias, noise, error[:, 1:].sum(axis=0))
-
-        drawn = np.searchsorted(self.ends, classes[:, None] + self.draw.random((len(units), CLASS_NOISE)), "right")
-        compared = np.column_stack([units, np.minimum(drawn, self.units.starts[classes + 1][:, None] - 1)])
-        vectors = self.within[compared]
-        error = told_from_noise(np.einsum("nw,nkw->nk", before, vectors), CLASS_NOISE)
-        to_context += np.einsum("nk,nkw->nw", error, vectors)
-        self.move(self.within, self.unit_squares[0], compared.ravel(), (error[:, :, None] * before[:, None]).reshape(-1, WIDTH))
+        self.seen += len(units)
+        self.times += np.bincount(units, minlength=len(self.times))
+        before = contexts(units, self.context).astype(np.float32)
+        # The odds start from how frequent classes and words are, so only what the context adds is learned.
+        error = softmax_errors(before @ self.output.T + (self.bias + self.log_prior), classes)
+        to_context, to_output, to_bias = error @ self.output, error.T @ before, error.sum(axis=0)
+
+        order, ends = by_class(classes)
+        for n in np.flatnonzero((np.diff(self.units.starts) > 1) & (np.diff(ends) > 0)):
+            at, own = order[ends[n] : ends[n + 1]], slice(self.units.starts[n], self.units.starts[n + 1])
+            vectors, squares, context = self.within[own], self.unit_squares[0][own], before[at]
+            error = softmax_errors(context @ vectors.T + self.log_shares[own], units[at] - own.start)
+            to_context[at] += error @ vectors
+            slopes = error.T @ context
+            squares += slopes**2
+            vectors += self.rate * slopes / np.sqrt(squares)
 
         # A place passes its slope on to each word in its context.
-        shares = to_context / np.maximum(np.minimum(places, CONTEXT), 1)[:, None]
         sums = np.zeros((len(units) + 1, WIDTH))
-        np.cumsum(shares, axis=0, out=sums[1:])
-        self.move(self.context, self.unit_squares[1], units,
-                  sums[np.minimum(places + CONTEXT + 1, len(units))] - sums[places + 1])
+        np.cumsum(to_context / np.maximum(np.minimum(places, CONTEXT), 1)[:, None], axis=0, out=sums[1:])
+        slopes = (sums[np.minimum(places + CONTEXT + 1, len(units))] - sums[places + 1]).astype(np.float32)
+        order = np.argsort(units.astype(np.uint16), kind="stable")
+        moved = units[order]
+        first = np.flatnonzero(np.r_[True, moved[1:] != moved[:-1]])
+        moved, slopes = moved[first], np.add.reduceat(slopes[order], first, axis=0)
+        self.unit_squares[1][moved] += slopes**2
+        self.context[moved] += self.rate * slopes / np.sqrt(self.unit_squares[1][moved])
         for value, square, slope in zip((self.output, self.bias), self.squares, (to_output, to_bias)):
             slope /= len(units)
             square += slope**2
@@ -182,7 +196,7 @@ class Learner:
         rows = np.zeros((len(self.times) + CLASSES, 2 * WIDTH + 1))
         rows[:-CLASSES] = np.column_stack([self.context, self.within, np.ones(len(self.times))]) * self.times[:, None]
         rows[-CLASSES:, :WIDTH], rows[-CLASSES:, WIDTH], rows[-CLASSES:, -1] = self.output, self.bias, 1
-        rows[-CLASSES:] *= self.seen.sum()
+        rows[-CLASSES:] *= self.seen + 1
         return rows
 
 
@@ -208,23 +222,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def learned_vectors(docs: DataFrame, units: Units) -> np.ndarray:
+def learned_vectors(docs: DataFrame, units: Units, vocabulary: Vocabulary) -> np.ndarray:
     """The rows of `Learner.table`, averaged over partitions."""
-    shared = docs.sparkSession.sparkContext.broadcast(units)
+    shared = docs.sparkSession.sparkContext.broadcast((units, vocabulary))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, known, waiting = Learner(shared.value), WordUnits(shared.value), []
+        units, vocabulary = shared.value
+        learner, waiting = Learner(units), []
         for batch in batches:
             for value in batch.column(0):
-                waiting.extend(map(known.__getitem__, words_of(value.as_py())))
-                if len(waiting) >= STEP:
+                waiting.extend(map(vocabulary.__getitem__, words_of(value.as_py())))
+                if len(waiting) >= learner.step():
                     # Long texts are learned in several steps of about the same length.
-                    for part in np.array_split(np.array(waiting), len(waiting) // STEP):
+                    for part in np.array_split(vocabulary.units[waiting], len(waiting) // learner.step()):
                         learner.learn(part)
                     waiting = []
         if waiting:
-            learner.learn(np.array(waiting))
-        if learner.seen.sum() > CLASSES:
+            learner.learn(vocabulary.units[waiting])
+        if learner.seen:
             table = learner.table()
             for start in range(0, len(table), CHUNK):
                 yield pa.RecordBatch.from_arrays([pa.array([start], pa.int64()), pa.array([table[start : start + CHUNK].tobytes()])],
@@ -257,19 +272,23 @@ class Scorer:
 
     def gains(self, before: np.ndarray, units: np.ndarray) -> np.ndarray:
         """For each place, the log-probability of its unit after the context vector `before`, less that by counts alone."""
-        classes, places = self.units.classes[units], np.arange(len(units))
-        odds = before @ self.output + self.bias
-        gain = odds[places, classes].astype(np.float64) - self.log_shares[classes]
-        gain -= np.log((np.exp(odds, out=odds) @ np.ones(CLASSES, np.float32)).astype(np.float64))
-        order = np.argsort(classes, kind="stable")
-        ends = np.searchsorted(classes[order], np.arange(CLASSES + 1))
+        classes = self.units.classes[units]
+        gain = -self.log_shares[classes]
+        for start in range(0, len(units), BLOCK):
+            part = slice(start, start + BLOCK)
+            odds = before[part] @ self.output
+            odds += self.bias
+            gain[part] += odds[np.arange(len(odds)), classes[part]]
+            gain[part] -= np.log((np.exp(odds, out=odds) @ np.ones(CLASSES, np.float32)).astype(np.float64))
+        order, ends = by_class(classes)
         for n in np.flatnonzero(np.diff(self.units.starts) > 1):
             first, last = self.units.starts[n], self.units.starts[n + 1]
-            for start in range(ends[n], ends[n + 1], 2048):
-                at = order[start : min(start + 2048, ends[n + 1])]
-                odds = np.clip(before[at] @ self.within[first:last].T, -40, 40)
-                gain[at] += odds[np.arange(len(at)), units[at] - first]
-                gain[at] -= np.log(np.exp(odds, out=odds) @ self.unit_shares[first:last])
+            for start in range(ends[n], ends[n + 1], BLOCK):
+                at = order[start : min(start + BLOCK, ends[n + 1])]
+                odds = before[at] @ self.within[first:last].T
+                np.clip(odds, -40, 40, out=odds)
+                own = odds[np.arange(len(at)), units[at] - first]
+                gain[at] += own - np.log(np.exp(odds, out=odds) @ self.unit_shares[first:last])
         return gain
 
 
@@ -300,7 +319,7 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
     def per_class(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes, totals = WordClasses(), np.zeros((2, CLASSES), np.int64)
         for batch in batches:
-            at = np.array([classes.compute(w.as_py()) for w in batch.column(0)], np.int64)
+            at = np.array([classes[w.as_py()] for w in batch.column(0)], np.int64)
             totals[0] += np.bincount(at, batch.column(1).to_numpy(), CLASSES).astype(np.int64)
             totals[1] += np.bincount(at, minlength=CLASSES)
         yield pa.RecordBatch.from_arrays([pa.array(range(CLASSES), pa.int32()), *map(pa.array, totals)],
@@ -311,19 +330,21 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
                 .agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).collect()):
         totals[:, row["class"]] = row["tokens"], row["words"]
     tokens, words = map(int, totals.sum(axis=1))
-    shares = (totals.sum(axis=0) + 1) / (tokens + words + 1)
-    units = Units({w: n for w, n in common.items() if n >= OFTEN}, totals)
-    prior = (totals[0] + 1) / (totals[0] + 1).sum()
-    shared = spark.sparkContext.broadcast((common, Scorer(units, learned_vectors(training, units), prior, shares)))
+    often = sorted((w for w, n in common.items() if n >= OFTEN), key=lambda w: (-common[w], w))[:OWN_VECTORS]
+    units = Units({w: common[w] for w in often}, totals)
+    shares = (units.totals.sum(axis=0) + 1) / (tokens + words + 1)
+    vocabulary = Vocabulary(common, units)
+    shared = spark.sparkContext.broadcast(
+        (vocabulary, Scorer(units, learned_vectors(training, units, vocabulary), units.prior, shares)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, scorer = shared.value
-        units = WordUnits(scorer.units)
+        vocabulary, scorer = shared.value
         for batch in batches:
             rows, gains, waiting, size = [], np.zeros(batch.num_rows), [], 0
             for row, value in enumerate(batch.column(1)):
                 text = words_of(value.as_py())
-                at = np.fromiter(map(units.__getitem__, text), np.int64, len(text))
+                numbers = np.fromiter(map(vocabulary.__getitem__, text), np.int64, len(text))
+                at, others = vocabulary.units[numbers], np.flatnonzero(numbers < 0)
                 for start in range(0, len(at), SCORED):
                     # Each stretch is read with the context that stands before it.
                     head = min(start, CONTEXT)
@@ -335,9 +356,8 @@ def score_texts(docs: DataFrame, in_training: Column, id_col: str = "doc_id", te
                         before, own, owners = map(np.concatenate, zip(*waiting))
                         gains += np.bincount(owners, scorer.gains(before, own), batch.num_rows)
                         waiting, size = [], 0
-                known = np.array([common.get(w, 0) for w in text], np.float64)
-                rare = Counter(w for w, n in zip(text, known) if not n)
-                rows.append((len(text), int((known > 0).sum()), float(np.log10(known + 1).sum()), [*rare], [*rare.values()]))
+                rare = Counter([text[i] for i in others])
+                rows.append((len(text), len(text) - len(others), float(vocabulary.logs[numbers].sum()), [*rare], [*rare.values()]))
             n, known, base, rare, times = zip(*rows) if rows else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(known, pa.int64()), pa.array(base, pa.float64()),

@@ -182,6 +182,16 @@ def test_word_model_learns_which_word_follows_which(spark):
     assert sum(r["score"] - r["base_score"] for r in got) > 0.15 * sum(r["n_tokens"] for r in got)
 
 
+def test_word_classes_have_equal_sizes_whatever_their_endings():
+    words = {f"w{n}ing".encode(): 100 + n for n in range(630)}  # all end alike
+    classes, totals = word_model.WordClasses(), np.zeros((2, word_model.CLASSES), np.int64)
+    for word, n in words.items():
+        totals[:, classes[word]] += n, 1
+    units = word_model.Units(words, totals)
+    assert set(np.diff(units.starts)[:-1]) == {11}  # ten words and the place of the others
+    assert units.totals.sum() == totals.sum() and math.isclose(units.shares.sum(), word_model.CLASSES)
+
+
 def test_word_probabilities_add_up_to_one():
     draw, words = np.random.default_rng(9), {f"{w}{e}".encode(): 50 + n for n, w in enumerate(WORDS) for e in ("s", "ing")}
     classes, totals = word_model.WordClasses(), np.zeros((2, word_model.CLASSES), np.int64)
