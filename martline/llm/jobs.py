@@ -19,6 +19,7 @@ from martline.llm.near_duplicates import group_near_duplicates
 from martline.llm.neighbours import nearest_by_inner_product
 from martline.llm.packing import pack
 from martline.llm.repeated_lines import remove_repeated_lines
+from martline.llm.small_side import small_side
 from martline.llm.token_alignment import align_tokens
 from martline.llm.token_counts import count_prefixes
 from martline.llm.word_model import score_texts
@@ -84,18 +85,19 @@ def id_checksum(parts: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
 
 
-def labelled_documents(spark: SparkSession, root: str, label: str, most: int) -> DataFrame:
-    """The texts of `most` documents at most that have this label, without those held out (every fourth).
+def labelled_documents(spark: SparkSession, root: str, label: str, most: int | None = None) -> DataFrame:
+    """The texts of the documents that have this label, without those held out (every fourth); of `most` of them, if given.
 
     They are chosen by id before any text is read.
     """
-    labels = (load(spark, root, "labels").filter((id_checksum(4) != 2) & F.col(label).isNotNull()).select("doc_id", label)
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return load(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    labels = load(spark, root, "labels").filter((id_checksum(4) != 2) & F.col(label).isNotNull()).select("doc_id", label)
+    if most is not None:
+        labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return load(spark, root, "documents").select("doc_id", "text").join(small_side(labels), "doc_id")
 
 
 def toxicity_model(spark: SparkSession, root: str) -> toxicity.ToxicityModel:
-    return toxicity.fit(labelled_documents(spark, root, "toxic", toxicity.TRAINING_ROWS))
+    return toxicity.fit(labelled_documents(spark, root, "toxic"))
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:

@@ -28,9 +28,6 @@ from pyspark.sql import functions as F
 from martline.llm.memo import Remembered
 from martline.session import materialize
 
-#: Labelled texts that the scorer is fitted on at most (the first by a hash of the id).
-TRAINING_ROWS = 12_000
-
 #: Signs and the letters they may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g", "@": "a",
               "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
@@ -48,6 +45,9 @@ KNOWN_WORDS = 50_000
 LEAST_RATIO = 30.0
 BEGINNINGS = (4, 5)
 
+#: Numbers that `WordWeights.evidence` gives for a text.
+EVIDENCE = 3
+
 
 def is_disguised(word: str) -> bool:
     """Whether a word has letters next to other signs, or a sign three times in a row."""
@@ -159,14 +159,33 @@ class WordWeights(Remembered):
         return max(found, default=0.0), math.log1p(sum(found)), len(found) / (len(words) + 10)
 
 
-def logistic(rows: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Coefficients of a logistic regression with a slight pull to zero (Newton's method); the last is the constant."""
-    rows = np.column_stack([rows, np.ones(len(rows))])
-    weights, pull = np.zeros(rows.shape[1]), 1e-2 * np.eye(rows.shape[1])
+def logistic(rows: DataFrame, width: int, steps: int = 50) -> np.ndarray:
+    """Coefficients of a logistic regression with a slight pull to zero; the last is the constant.
+
+    `rows` are (label from 0 to 1, evidence: an array of `width` numbers). Every step
+    of Newton's method adds up slopes and curvatures in the tasks, so only one sum per partition comes to the driver.
+    """
+    weights, pull = np.zeros(width + 1), 1e-2 * np.eye(width + 1)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width + 2, width + 1))
+        for batch in batches:
+            labels, x = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1).flatten().to_numpy().reshape(-1, width)
+            x = np.column_stack([x, np.ones(len(x))])
+            chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            total[0] += x.T @ (labels - chance)
+            total[1:] += (x * (chance * (1 - chance))[:, None]).T @ x
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (labels - chance) - pull @ weights
-        weights += np.linalg.solve((rows * (chance * (1 - chance))[:, None]).T @ rows + pull, slope)
+        total = sum(np.frombuffer(r["total"]).reshape(width + 2, width + 1)
+                    for r in rows.select("label", "evidence").mapInArrow(add, "total binary").collect())
+        if not np.any(total):
+            break  # no rows
+        step = np.linalg.solve(total[1:] + pull, total[0] - pull @ weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
     return weights
 
 
@@ -178,12 +197,13 @@ class ToxicityModel:
         self.weights, self.pairs, self.known, self.coefficients = weights, pairs, known, coefficients
 
 
-def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-        training_rows: int = TRAINING_ROWS) -> ToxicityModel:
-    """Fit the scorer on at most `training_rows` rows of (id, text, 0/1 label); rows without a label are skipped."""
-    rows = labelled.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"),
-                           F.col(label_col).cast("int").alias("label")).filter("label IS NOT NULL")
-    rows = materialize(rows.orderBy(F.xxhash64("id")).limit(training_rows).repartition("id"))
+def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Fit the scorer on all rows of (text, 0/1 label); rows without a label are skipped.
+
+    The texts are read twice: to count words, and to weigh them.
+    """
+    rows = labelled.select(F.coalesce(text_col, F.lit("")).alias("text"),
+                           (F.col(label_col).cast("int") > 0).cast("int").alias("label")).filter("label IS NOT NULL")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,7 +212,7 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
                 words = {w.strip(SIGNS) for w in without_spaced(text.as_py())[0].split()}
                 plain = [w for w in words if w.isalpha()]
-                counts[int(label > 0)].update({f for w in plain for f in features(w)})
+                counts[label].update({f for w in plain for f in features(w)})
                 pairs.update(x + y for w in plain for x, y in zip(" " + w, w))
             names = [*counts[0].keys() | counts[1].keys()]
             letters = [" " + x for x in pairs]  # a feature never begins with a space
@@ -203,8 +223,8 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
 
     counts = materialize(rows.select("text", "label").mapInArrow(count, "name string, clean long, toxic long")
                          .groupBy("name").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
-    sizes = {r["label"] > 0: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
-    clean, toxic = sizes.get(False, 0) + 1, sizes.get(True, 0) + 1
+    sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
+    clean, toxic = sizes.get(0, 0) + 1, sizes.get(1, 0) + 1
 
     def part(seen: Column, size: int) -> Column:
         expected = (F.col("clean") + F.col("toxic")) * F.lit(size / (clean + toxic))
@@ -226,11 +246,9 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     total = sum(r["n"] for r in common) + 1
     known = {r["name"]: math.log(r["n"] / total) for r in common}
 
-    model = ToxicityModel(weights, pairs, known, np.zeros(4))
-    evidence = rows.select("label", evidence_of(F.col("text"), model, rows.sparkSession).alias("evidence")).collect()
-    if evidence:
-        model.coefficients = logistic(np.array([r["evidence"] for r in evidence]),
-                                      np.array([r["label"] > 0 for r in evidence], float))
+    model = ToxicityModel(weights, pairs, known, np.zeros(EVIDENCE + 1))
+    evidence = materialize(rows.select("label", evidence_of(F.col("text"), model, rows.sparkSession).alias("evidence")))
+    model.coefficients = logistic(evidence, EVIDENCE)
     return model
 
 

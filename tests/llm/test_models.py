@@ -95,6 +95,30 @@ def test_toxicity_finds_disguised_words(spark):
     assert all(got[i] > 0.5 for i in range(4)) and all(got[i] < 0.3 for i in range(4, 7))
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Made-up words stand for abuse. The rare one is in 15 of 12,600 texts, too few to count if any were left out.
+    ids = spark.range(12_600, numPartitions=4)
+    word = F.when(F.col("id") % 840 == 0, "blorgon").when(F.col("id") % 9 == 0, "snaggle").otherwise("garden")
+    model = toxicity.fit(ids.select(F.concat_ws(" ", F.lit("river stone"), word).alias("text"),
+                                    word.isin("blorgon", "snaggle").cast("int").alias("toxic")))
+    assert {"blorgon", "snaggle"} <= set(model.weights)
+    # All counts are those of the whole table: the pair "bl" begins only the rare word.
+    begins = {pair: math.exp(chance) for pair, chance in model.pairs.items() if len(pair) == 1}
+    assert math.isclose(begins["b"], 15 / (2 * 12_600 + 12_600))
+
+
+def test_toxicity_slopes_add_up_over_partitions(spark):
+    draw = np.random.default_rng(12)
+    x = draw.normal(size=(400, 2))
+    labels = (draw.random(400) < 1 / (1 + np.exp(-x @ [1.5, -1.0] - 0.5))).astype(int)
+    rows = spark.createDataFrame([(int(y), v.tolist()) for y, v in zip(labels, x)], "label int, evidence array<double>")
+    weights = toxicity.logistic(rows.repartition(5), 2)
+    full = np.column_stack([x, np.ones(400)])
+    slopes = full.T @ (labels - 1 / (1 + np.exp(-full @ weights))) - 1e-2 * weights
+    assert np.abs(slopes).max() < 1e-6
+    assert not toxicity.logistic(rows.limit(0), 2).any()
+
+
 def test_toxicity_reads_signs_at_edges_long_words_and_spaced_runs(spark):
     draw, rows = random.Random(6), []
     for i in range(800):
