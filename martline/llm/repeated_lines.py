@@ -1,12 +1,15 @@
 """Remove lines and passages that repeat across a corpus, keeping the earliest one.
 
-Texts are divided at line breaks, and within lines after words whose hash says
-so, which finds the same places in every copy of a passage, wherever in a line
-it stands. The words from each such place on, and those up to each line's end,
-are looked up as a passage of fixed length: its earliest occurrence, by
-document id and then by place in the text, stays; the others go, and their
-places in the original text are reported. Longer passages are covered by
-overlapping ones.
+Every run of a fixed number of words is looked up, wherever in a line it
+begins: its earliest occurrence, by document id and then by place in the text,
+stays; the others go, and their places in the original text are reported.
+Longer passages are covered by overlapping runs.
+
+Most runs occur once, so they are first sorted out together. Of the shorter runs
+inside a run, the one with the least hash is its mark. Equal runs have equal
+marks, and runs that begin next to each other mostly share theirs, so one row
+per mark stands for about a dozen runs. Only runs whose mark occurs elsewhere
+too are then compared one by one.
 
 Words are compared with A-Z lower-cased, whatever white space is between them.
 """
@@ -26,55 +29,65 @@ from martline.llm.shingles import run_hashes, word_hashes, word_places
 #: Fewer words in a row often agree by chance or are part of a form; they are left alone.
 LEAST_WORDS = 12
 
-#: One word in so many ends a unit within a line.
-UNIT_WORDS = 6
-
-#: Passages handed back to Spark at a time, about.
-BATCH_ROWS = 100_000
+#: Runs handed back to Spark at a time, about.
+BATCH_RUNS = 1_000_000
 
 BLANK = " \t\n\r\v\f"
 
 
-def passages(text: str, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """(number of the first word, digest) of the passages of `length` words that are looked up."""
-    data, hashes = np.frombuffer(text.encode(), np.uint8), word_hashes(text)
+def least_places(values: np.ndarray, window: int) -> np.ndarray:
+    """The place of the least value, the first of equal ones, in every `window` values in a row."""
+    places, size = np.arange(len(values)), 1
+    while size < window:
+        step = min(size, window - size)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[right] < values[left], right, left)
+        size += step
+    return places
+
+
+def marked_runs(text: str, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(marks, number of the first run of each, digests of all runs of `length` words in order)."""
+    hashes = word_hashes(text)
     digests = run_hashes(hashes, length)
     if not len(digests):
-        return np.zeros(0, np.int64), digests
-    line = np.cumsum(data == 10)[word_places(data)[0]]
-    new_line = line[1:] != line[:-1]
-    starts = np.flatnonzero(np.r_[True, new_line | (hashes[:-1] % np.uint64(UNIT_WORDS) == 0)])
-    ends = np.flatnonzero(np.r_[new_line, True]) + 1
-    firsts = np.union1d(starts, ends - length)
-    firsts = firsts[(firsts >= 0) & (firsts < len(digests))]
-    return firsts, digests[firsts]
+        return digests, np.zeros(0, np.int64), digests
+    part = (length + 1) // 2
+    marks = run_hashes(hashes, part)
+    places = least_places(marks, length - part + 1)
+    firsts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
+    return marks[places[firsts]], firsts, digests
 
 
-def passage_digests(docs: DataFrame, length: int) -> DataFrame:
-    """(id, first, digest) of the passages of every text."""
+def run_digests(docs: DataFrame, length: int) -> DataFrame:
+    """(id, mark, first, digests) of every text: the runs from number `first` on that share a mark."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, firsts, digests, size = [], [], [], 0
+            rows, marks, firsts, starts, digests, size = [], [], [], [], [], 0
             for row, value in enumerate(batch.column(1)):
-                own, hashes = passages(value.as_py() or "", length)
-                rows.append(np.full(len(own), row))
-                firsts.append(own)
-                digests.append(hashes)
-                size += len(own)
-                if size >= BATCH_ROWS or row == len(batch) - 1:
+                own_marks, own_firsts, own_digests = marked_runs(value.as_py() or "", length)
+                rows.append(np.full(len(own_marks), row))
+                marks.append(own_marks)
+                firsts.append(own_firsts)
+                starts.append(own_firsts + size)
+                digests.append(own_digests)
+                size += len(own_digests)
+                if size >= BATCH_RUNS or row == len(batch) - 1:
+                    runs = pa.ListArray.from_arrays(pa.array(np.r_[np.concatenate(starts), size], pa.int32()),
+                                                    pa.array(np.concatenate(digests).view(np.int64)))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(firsts), pa.int64()),
-                         pa.array(np.concatenate(digests).view(np.int64))], ["id", "first", "digest"])
-                    rows, firsts, digests, size = [], [], [], 0
+                        [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(marks).view(np.int64)),
+                         pa.array(np.concatenate(firsts), pa.int64()), runs], ["id", "mark", "first", "digests"])
+                    rows, marks, firsts, starts, digests, size = [], [], [], [], [], 0
 
-    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("first", T.LongType()),
-                           T.StructField("digest", T.LongType())])
+    schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("mark", T.LongType()),
+                           T.StructField("first", T.LongType()), T.StructField("digests", T.ArrayType(T.LongType()))])
     return docs.mapInArrow(digest, schema)
 
 
-def without_passages(text: str, repeated: list[dict], length: int) -> tuple[str, list[dict]]:
-    """The text without its `repeated` passages, and the (start, end) characters of what went from each line.
+def without_passages(text: str, repeated: pa.StructArray, length: int) -> tuple[str, list[dict]]:
+    """The text without its `repeated` runs, and the (start, end) characters of what went from each line.
 
     A line of which nothing is left goes whole.
     """
@@ -82,11 +95,12 @@ def without_passages(text: str, repeated: list[dict], length: int) -> tuple[str,
     digests = run_hashes(word_hashes(text), length).view(np.int64)
     starts, ends = word_places(data)
     steps = np.zeros(len(starts) + 1, np.int64)
-    for x in repeated:
-        # Another text of the same document may have other words there.
-        if x["first"] < len(digests) and digests[x["first"]] == x["digest"]:
-            steps[x["from"]] += 1
-            steps[x["first"] + length] -= 1
+    first, begin, digest = (repeated.field(name).to_numpy() for name in ("first", "from", "digest"))
+    # Another text of the same document may have other words there.
+    own = first < len(digests)
+    own[own] = digests[first[own]] == digest[own]
+    np.add.at(steps, begin[own], 1)
+    np.add.at(steps, first[own] + length, -1)
     gone = np.cumsum(steps)[:-1] > 0
     if not gone.any():
         return text, []
@@ -116,8 +130,8 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
                           text_col: str = "text", removed_col: str = "removed", within: bool = True) -> DataFrame:
     """`docs` without the lines and passages that an earlier document already has, or, if `within`, an earlier place in them.
 
-    These are `least_words` or more words in a row, in one line or several. In
-    the middle of a line, a few words at the ends of a passage may stay.
+    These are `least_words` or more words in a row, in one line or several,
+    wherever they begin and end.
 
     Returns all columns of `docs`, the text without what was removed, and
     `removed_col`: an array of (start, end) character offsets in the original
@@ -127,18 +141,23 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
     document, of which each repeated row loses the same. Rows without an id are
     left as they are, and nothing is removed on their account.
 
-    Passages are told apart by 64 bits: among 10^12 of them, one in ten million
-    is taken for another.
+    Runs of words are told apart by 64 bits: among 10^12 of them, one in ten
+    million is taken for another.
     """
     known = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    found = passage_digests(known, least_words)
-    # Only digests that occur twice go on, so the join below meets few passages.
+    marked = run_digests(known, least_words)
+    # Keys get new names, so that Spark sees what both sides of a join have in common and computes it once.
+    shared = (marked.groupBy("mark").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"))
+              .filter("n > 1" if within else "least < most").select(F.col("mark").alias("shared")))
+    found = (marked.join(shared, F.col("mark") == F.col("shared")).select("id", "first", F.posexplode("digests").alias("place", "digest"))
+             .select("id", (F.col("first") + F.col("place")).alias("first"), "digest"))
+    # Only digests that occur twice go on, so the join below meets few runs.
     earliest = (found.groupBy("digest").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n"))
-                .filter("n > 1").select("digest", "kept"))
+                .filter("n > 1").select(F.col("digest").alias("repeated"), "kept"))
     # Where a passage overlaps its own earlier occurrence, the words of that one stay.
     beyond = F.when(F.col("kept.id") == F.col("id"), F.col("kept.first") + least_words)
     later = F.struct("id", "first") > F.col("kept") if within else F.col("id") > F.col("kept.id")
-    repeats = (found.join(earliest, "digest").filter(later)
+    repeats = (found.join(earliest, F.col("digest") == F.col("repeated")).filter(later)
                .groupBy("id").agg(F.collect_set(F.struct("first", F.greatest("first", beyond).alias("from"), "digest"))
                                   .alias("repeated")))
 
@@ -151,9 +170,9 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
         for batch in batches:
             texts, removed = [], []
             for value, repeated in zip(batch.column(1), batch.column(2)):
-                text, spans, repeated = value.as_py(), [], repeated.as_py()
-                if text and repeated:
-                    text, spans = without_passages(text, repeated, least_words)
+                text, spans = value.as_py(), []
+                if text and repeated.is_valid:
+                    text, spans = without_passages(text, repeated.values, least_words)
                 texts.append(text)
                 removed.append(spans)
             yield pa.RecordBatch.from_arrays(

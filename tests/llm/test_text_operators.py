@@ -173,6 +173,19 @@ def test_passages_inside_lines_go_as_brute_force_says(spark):
     assert got[50]["text"].split() == ["na"] * length and got[51]["text"] == rows[-1][1]
 
 
+@pytest.mark.parametrize("length", [12, 45])
+def test_passages_little_longer_than_the_least_go_whole(spark, length):
+    rows = []
+    for n in range(60):  # pairs of texts with one passage in common, from one word too short to five words longer than the least
+        shared, own = prose(700 + n // 2, length + n // 2 % 7 - 2), prose(900 + n, 80)
+        rows.append((n, " ".join([*own[:n], "<", *shared, f">{n}", *own[n:]])))
+    got = {r["doc_id"]: r for r in remove_repeated_lines(table(spark, rows), length, within=False).collect()}
+    for n, text in rows:
+        shared = text[text.index("<") : text.rindex(" >")]
+        whole = n % 2 and len(shared.split()) >= length
+        assert [text[s["start"] : s["end"]] for s in got[n]["removed"]] == ([shared] if whole else [])
+
+
 def test_contamination_is_found_in_documents_without_an_id(spark):
     item = " ".join(prose(50, 20))
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
