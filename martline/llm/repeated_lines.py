@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,6 +46,11 @@ def least_places(values: np.ndarray, window: int) -> np.ndarray:
     return places
 
 
+def short(digests: np.ndarray) -> np.ndarray:
+    """The half of each digest that is compared, as runs with equal marks have half of their words in common already."""
+    return digests.astype(np.uint32).view(np.int32)
+
+
 def marked_runs(text: str, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(marks, number of the first run of each, digests of all runs of `length` words in order)."""
     hashes = word_hashes(text)
@@ -71,18 +76,18 @@ def run_digests(docs: DataFrame, length: int) -> DataFrame:
                 marks.append(own_marks)
                 firsts.append(own_firsts)
                 starts.append(own_firsts + size)
-                digests.append(own_digests)
+                digests.append(short(own_digests))
                 size += len(own_digests)
                 if size >= BATCH_RUNS or row == len(batch) - 1:
                     runs = pa.ListArray.from_arrays(pa.array(np.r_[np.concatenate(starts), size], pa.int32()),
-                                                    pa.array(np.concatenate(digests).view(np.int64)))
+                                                    pa.array(np.concatenate(digests)))
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(marks).view(np.int64)),
                          pa.array(np.concatenate(firsts), pa.int64()), runs], ["id", "mark", "first", "digests"])
                     rows, marks, firsts, starts, digests, size = [], [], [], [], [], 0
 
     schema = T.StructType([T.StructField("id", docs.schema["id"].dataType), T.StructField("mark", T.LongType()),
-                           T.StructField("first", T.LongType()), T.StructField("digests", T.ArrayType(T.LongType()))])
+                           T.StructField("first", T.LongType()), T.StructField("digests", T.ArrayType(T.IntegerType()))])
     return docs.mapInArrow(digest, schema)
 
 
@@ -92,7 +97,7 @@ def without_passages(text: str, repeated: pa.StructArray, length: int) -> tuple[
     A line of which nothing is left goes whole.
     """
     data = np.frombuffer(text.encode(), np.uint8)
-    digests = run_hashes(word_hashes(text), length).view(np.int64)
+    digests = short(run_hashes(word_hashes(text), length))
     starts, ends = word_places(data)
     steps = np.zeros(len(starts) + 1, np.int64)
     first, begin, digest = (repeated.field(name).to_numpy() for name in ("first", "from", "digest"))
@@ -141,25 +146,23 @@ def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_co
     document, of which each repeated row loses the same. Rows without an id are
     left as they are, and nothing is removed on their account.
 
-    Runs of words are told apart by 64 bits: among 10^12 of them, one in ten
-    million is taken for another.
+    Runs of words are told apart by 64 bits for half of their words and 32 for
+    all: of two different runs that have that half in common, one pair in four
+    billion is taken for equal.
     """
     known = docs.filter(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marked = run_digests(known, least_words)
-    # Keys get new names, so that Spark sees what both sides of a join have in common and computes it once.
     shared = (marked.groupBy("mark").agg(F.min("id").alias("least"), F.max("id").alias("most"), F.count("*").alias("n"))
-              .filter("n > 1" if within else "least < most").select(F.col("mark").alias("shared")))
-    found = (marked.join(shared, F.col("mark") == F.col("shared")).select("id", "first", F.posexplode("digests").alias("place", "digest"))
-             .select("id", (F.col("first") + F.col("place")).alias("first"), "digest"))
-    # Only digests that occur twice go on, so the join below meets few runs.
-    earliest = (found.groupBy("digest").agg(F.min(F.struct("id", "first")).alias("kept"), F.count("*").alias("n"))
-                .filter("n > 1").select(F.col("digest").alias("repeated"), "kept"))
+              .filter("n > 1" if within else "least < most").select("mark"))
+    same = Window.partitionBy("mark", "digest")
+    found = (marked.join(shared, "mark").select("mark", "id", "first", F.posexplode("digests").alias("place", "digest"))
+             .withColumn("first", (F.col("first") + F.col("place")).cast("int"))
+             .withColumn("kept", F.min(F.struct("id", "first")).over(same)))
     # Where a passage overlaps its own earlier occurrence, the words of that one stay.
     beyond = F.when(F.col("kept.id") == F.col("id"), F.col("kept.first") + least_words)
     later = F.struct("id", "first") > F.col("kept") if within else F.col("id") > F.col("kept.id")
-    repeats = (found.join(earliest, F.col("digest") == F.col("repeated")).filter(later)
-               .groupBy("id").agg(F.collect_set(F.struct("first", F.greatest("first", beyond).alias("from"), "digest"))
-                                  .alias("repeated")))
+    repeats = found.filter(later).groupBy("id").agg(
+        F.collect_set(F.struct("first", F.greatest("first", beyond).alias("from"), "digest")).alias("repeated"))
 
     columns = [c for c in docs.columns if c != removed_col]
     rows = docs.select(F.struct(*(c for c in columns if c != text_col), F.lit(0).alias("")).alias("row"),
