@@ -81,8 +81,8 @@ class WarehouseConfig:
 
 
 def wide_rows(person: DataFrame, card: DataFrame, address: DataFrame,
-              account: DataFrame | None = None) -> DataFrame:
-    """Inner equi-join on guid, guid once, load stamps dropped.
+              account: DataFrame | None = None, *keep: str) -> DataFrame:
+    """Inner equi-join on guid, guid once, load stamps dropped; `keep` are further columns of the account lines.
 
     Every matching combination is a row: a person with two cards and two
     addresses gives four. NULL guids never match (Spark filters them before
@@ -90,7 +90,7 @@ def wide_rows(person: DataFrame, card: DataFrame, address: DataFrame,
     """
     others = [card, address]
     if account is not None:
-        others.append(account.select("guid", "account"))
+        others.append(account.select("guid", "account", *keep))
     return widen(person, others, "guid", drop=("ts",))
 
 
@@ -102,21 +102,26 @@ def is_foreign_man(gender: Column | str = "gender", account: Column | str = "acc
 
 
 def band_mart(wide: DataFrame, hour: int) -> DataFrame:
-    """Mart rows of one hour from its wide rows: (category, weight, mans_weight, hour).
+    """Mart rows of one hour from its wide rows: (category, weight, mans_weight, hour)."""
+    return band_marts(wide.withColumn("hour", F.lit(int(hour)).cast("bigint")))
 
-    One row per band present, a NULL-amount band included. The grouping is a
-    partial aggregate down to at most nine rows, so the grand total is a
-    window over those few rows only.
+
+def band_marts(wide: DataFrame) -> DataFrame:
+    """Mart rows of every `hour` from its wide rows: (category, weight, mans_weight, hour).
+
+    One row per hour and band present, a NULL-amount band included. The grouping
+    is a partial aggregate down to at most nine rows an hour, so the grand totals
+    are a window over those few rows only.
     """
-    counts = wide.groupBy(amount_band("amount").alias("category")).agg(
+    counts = wide.groupBy("hour", amount_band("amount").alias("category")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.coalesce(is_foreign_man(), F.lit(False))).alias("men"))
-    total = F.sum("n").over(Window.partitionBy())
+    total = F.sum("n").over(Window.partitionBy("hour"))
     return counts.select(
         "category",
         percent(F.col("n"), total).alias("weight"),
         percent(F.col("men"), F.col("n")).alias("mans_weight"),
-        F.lit(int(hour)).cast("bigint").alias("hour"))
+        "hour")
 
 
 def wide_factors(person: DataFrame, card: DataFrame, address: DataFrame) -> DataFrame:

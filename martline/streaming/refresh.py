@@ -6,7 +6,9 @@ For every micro-batch of newly landed files:
    replacing it, so a replayed batch stages the same rows again;
 2. for each hour H in which a file of the batch landed, the wide snapshot of
    H (all staged lines landed before the end of H, joined to persons, cards
-   and addresses) and the mart of H are rewritten, partition H only.
+   and addresses) and the mart of H are rewritten, and no other partition. All
+   these hours are written together, so a batch takes two writes, however many
+   hours it touches.
 
 Shares do not add up across batches, so each touched hour is recomputed from
 all staged rows rather than updated incrementally. The result for an hour
@@ -21,9 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.functions.time import hour_end, hour_key
-from martline.plans.warehouse import band_mart, wide_rows
-from martline.sources.catalog import read_snapshot, write_snapshot
+from martline.functions.time import hour_key
+from martline.plans.warehouse import band_marts, wide_rows
+from martline.sources.catalog import write_partitions, write_snapshot
 from martline.streaming.ingest import landed_accounts
 
 
@@ -48,12 +50,20 @@ def refresh_batch(spark: SparkSession, targets: RefreshTargets, batch: DataFrame
     staged = spark.table(targets.staging_table)
     hours = sorted(r[0] for r in staged.where(F.col("batch_id") == batch_id)
                    .select("landed_hour").distinct().collect())
+    if not hours:
+        return hours
+    upto = F.filter(F.array(*(F.lit(h).cast("bigint") for h in hours)), lambda h: h >= F.col("landed_hour"))
+    rows = wide_rows(targets.person, targets.card, targets.address, staged, "landed_hour")
+    wide = rows.withColumn("hour", F.explode(upto)).drop("landed_hour")
+    write_partitions(wide.hint("rebalance", "hour"), targets.snapshot_table, ["hour"])
+    marts = band_marts(spark.table(targets.snapshot_table).where(F.col("hour").isin(hours)))
+    write_partitions(marts, targets.mart_table, ["hour"])
+    # Hours before the first client's line have no rows, whatever an earlier run left there.
+    first = rows.agg(F.min("landed_hour")).first()[0]
     for hour in hours:
-        lines = staged.where(F.col("landed_at") < F.lit(hour_end(hour)))
-        wide = wide_rows(targets.person, targets.card, targets.address, lines)
-        write_snapshot(wide, targets.snapshot_table, hour)
-        write_snapshot(band_mart(read_snapshot(spark, targets.snapshot_table, hour), hour),
-                       targets.mart_table, hour)
+        if first is None or hour < first:
+            write_snapshot(wide.limit(0), targets.snapshot_table, hour)
+            write_snapshot(marts.limit(0), targets.mart_table, hour)
     return hours
 
 

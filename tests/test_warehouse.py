@@ -8,10 +8,12 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from martline.functions.time import hour_key
 from martline.plans import warehouse
 from martline.session import fresh_database, work_dir
 from martline.sources import read_snapshot, write_jdbc
 from martline.streaming import RefreshTargets, start_account_ingest, start_mart_refresh
+from martline.streaming.refresh import refresh_batch
 
 UTC = dt.timezone.utc
 # Made-up persons, cards, addresses and account files.
@@ -122,6 +124,26 @@ def test_refresh_on_arrival_equals_batch_marts(spark, bank):
     assert spark.table(targets.staging_table).where(F.col("batch_id").isNotNull()).count() == 4
 
 
+def test_refresh_takes_no_more_jobs_for_more_hours(spark):
+    dims = [spark.createDataFrame(PERSONS, "guid string, full_name string, gender string, age int"),
+            spark.createDataFrame(CARDS, "card_id bigint, guid string, card_type string, amount decimal(12,2)"),
+            spark.createDataFrame(ADDRESSES, "address_id bigint, guid string, province string, zip string, city string")]
+    jobs = []
+    for hours in (2, 9):
+        db, group = fresh_database(spark, "t_refresh_jobs"), uuid.uuid4().hex
+        targets = RefreshTargets(*dims, f"{db}.staged", f"{db}.wide", f"{db}.mart")
+        # The first hour has no line of a known client, so its mart is empty.
+        lines = [("p9" if h == 0 else f"p{h % 3 + 1}", "None", dt.datetime(2024, 3, 1, h, 5, tzinfo=UTC)) for h in range(hours)]
+        batch = spark.createDataFrame(lines, "guid string, account string, landed_at timestamp")
+        spark.sparkContext.setJobGroup(group, "refresh")
+        assert refresh_batch(spark, targets, batch, 0) == [2024030100 + h for h in range(hours)]
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        staged = batch.withColumn("landed_hour", hour_key("landed_at"))
+        assert marts(spark.table(targets.mart_table)) == marts(warehouse.band_mart_history(*dims, staged))
+        assert {r["hour"] for r in spark.table(targets.snapshot_table).collect()} == {2024030101 + h for h in range(hours - 1)}
+    assert jobs[1] <= jobs[0] + 3
+
+
 def test_band_mart_history_per_hour_and_empty(spark):
     person = spark.createDataFrame(PERSONS, "guid string, full_name string, gender string, age int")
     card = spark.createDataFrame(CARDS, "card_id bigint, guid string, card_type string, amount decimal(12,2)")
