@@ -9,11 +9,11 @@ arrives very late is still loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martline.plans.fruit import typed_sales
+from martline.plans.fruit import parse_sale_time, typed_sales
 from martline.sources.catalog import write_partitions, write_snapshot
 from martline.streaming.ingest import MAX_FILE_AGE
 
@@ -24,15 +24,18 @@ def load_sales_batch(table: str, quarantine: str, batch: DataFrame, batch_id: in
     """Add the sales of one batch that no earlier batch has; put rows without a valid time in the quarantine table.
 
     Both tables keep a batch's rows in partitions of its own, which a replay
-    replaces with the same rows.
+    replaces with the same rows. Each of the two writes reads the files of the
+    batch once; the first also notes the days that the second looks up.
     """
-    spark = batch.sparkSession
+    spark, seen = batch.sparkSession, Observation()
     accepted, rejected = typed_sales(batch)
+    if not spark.catalog.tableExists(quarantine):
+        write_snapshot(rejected.limit(0), quarantine, batch_id, "batch_id")  # creating it later would end the observation
+    _, rejected = typed_sales(batch.observe(seen, F.collect_set(F.to_date(parse_sale_time())).alias("days")))
     write_snapshot(rejected, quarantine, batch_id, "batch_id")
     accepted = accepted.withColumns({"sale_date": F.to_date("sale_ts"), "batch_id": F.lit(batch_id).cast("bigint")})
     if spark.catalog.tableExists(table):
-        days = [row[0] for row in accepted.select("sale_date").distinct().collect()]  # calendar days of one batch
-        known = spark.table(table).where(F.col("sale_date").isin(days) & (F.col("batch_id") < batch_id))
+        known = spark.table(table).where(F.col("sale_date").isin(seen.get["days"]) & (F.col("batch_id") < batch_id))
         accepted = accepted.join(known.select("order_uuid"), "order_uuid", "left_anti")
     write_partitions(accepted, table, ["sale_date", "batch_id"])
 

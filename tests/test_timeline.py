@@ -118,3 +118,25 @@ def test_sales_delivered_again_are_loaded_once(spark):
     assert Counter(r.order_uuid for r in read_table(spark, f"{db}.sales").collect()) == {"a": 1, "b": 1, "c": 1}
     rejected = read_table(spark, f"{db}.rejected").drop("batch_id")
     assert [*map(tuple, rejected.collect())] == [bad, bad]
+
+
+def test_a_batch_of_sales_is_read_once_for_each_table(spark):
+    db, read = fresh_database(spark, "sales_read"), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    first, again, unnamed, bad = (("a", "fig", "2024-01-05 10:00:00", 1, 1.0), ("b", "fig", "2024-01-06 10:00:00", 1, 1.0),
+                                  (None, None, "2024-01-06 10:00:00", None, None), ("d", "fig", None, 1, 1.0))
+    load_sales_batch(f"{db}.sales", f"{db}.rejected", spark.createDataFrame([first, unnamed], SALES_SCHEMA), 0)
+    # A batch without rows, one without a valid time, and one whose quarantine table is gone.
+    for number, rows in ((1, []), (2, [bad]), (3, [first, first, again, unnamed, bad])):
+        if number == 3:
+            spark.sql(f"DROP TABLE {db}.rejected")
+        batch = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), SALES_SCHEMA)
+        read.value = 0
+        load_sales_batch(f"{db}.sales", f"{db}.rejected", batch, number)
+        assert read.value == 2 * len(rows)
+    assert Counter(r.order_uuid for r in read_table(spark, f"{db}.sales").collect()) == {"a": 1, "b": 1, None: 2}
+    assert [*map(tuple, read_table(spark, f"{db}.rejected").drop("batch_id").collect())] == [bad]
