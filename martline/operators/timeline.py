Shuffle the ratings timeline once (fruit_rating_at_sale)

Symptom: finding the ratings before each sale shuffled far more than the two tables hold.
Evidence: over 201,200 sales and 30,090 reviews it wrote 56 MB and read 66 MB of shuffles. The plan built the timelines twice, for the sums within days and for whole days, and removed repeated sales a second time for their moments alone.
Fix: both sums need the same columns of the timelines, so Spark reuses one shuffle; the moments come from the sales as delivered.
Effect: at 1 GB of input CPU 897 -> 698 s, shuffle 5.42 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.82 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 369 -> 269 MB; at 6 GB of input CPU 4144 -> 3134 s, shuffle 32.25 -> 22.29 GB, spill 0.00 -> 0.00 GB, read 7.91 -> 4.95 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 939 -> 745 s, shuffle 5.42 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.82 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 269 MB.

@@ -15,20 +15,23 @@ def totals_before(moments: DataFrame, facts: DataFrame, by: str, at: str, totals
     key has no more rows than it has different moments (86,400 if times are whole
     seconds), however many facts the key has. `totals` names the sums; a sum
     without facts is 0. NULL keys and times are left out.
+
+    The sums within days and those of whole days need the same columns of the
+    timelines, so that both read one shuffle of the moments and facts.
     """
     names = [*totals]
     known = facts.select(by, at, *(value.alias(name) for name, value in totals.items()), F.lit(False).alias("_asked"))
     asked = moments.select(by, at, *(F.lit(0).alias(name) for name in names), F.lit(True).alias("_asked"))
-    points = (known.unionByName(asked).where(F.col(by).isNotNull() & F.col(at).isNotNull())
-              .groupBy(by, F.to_date(at).alias("_day"), at)
-              .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names), F.max("_asked").alias("_asked")))
+    points = (known.unionByName(asked).withColumn("_day", F.to_date(at)).where(F.col(by).isNotNull() & F.col("_day").isNotNull())
+              .groupBy(by, "_day", at)
+              .agg(F.max("_asked").alias("_asked"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)))
 
     def earlier(name: str, window) -> Column:
         return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-    days = points.groupBy(by, "_day").agg(*(F.sum(name).alias(name) for name in names))
-    carried = days.select(by, "_day", *(earlier(name, Window.partitionBy(by).orderBy("_day")).alias(f"_until_{name}")
-                                        for name in names))
+    days = points.groupBy(by, "_day").agg(F.max("_asked").alias("_asked"), *(F.sum(name).alias(name) for name in names))
+    carried = days.select(by, "_day", "_asked", *(earlier(name, Window.partitionBy(by).orderBy("_day")).alias(f"_until_{name}")
+                                                  for name in names)).where("_asked").drop("_asked")
     within = Window.partitionBy(by, "_day").orderBy(at)
     return (points.select(by, "_day", at, "_asked", *(earlier(name, within).alias(name) for name in names)).where("_asked")
             .join(carried, [by, "_day"]).select(by, at, *((F.col(name) + F.col(f"_until_{name}")).alias(name) for name in names)))

@@ -40,17 +40,35 @@ def test_totals_before_equal_a_sum_over_pairs(spark):
     assert got.count() == len(expected)
 
 
+def test_totals_before_read_moments_and_facts_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    schema = "name string, at timestamp_ntz, rating int"
+    moments, facts = (spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(counted), schema) for rows in (
+        [("a", day(2), 0), ("b", day(0), 0), (None, day(1), 0)], [("a", day(0), 3), ("a", day(1), 4), ("b", None, 5), ("c", day(1), 6)]))
+    got = totals_before(moments, facts, "name", "at", {"n": F.lit(1), "total": F.col("rating")}).collect()
+    assert sorted(map(tuple, got)) == [("a", day(2), 2, 7), ("b", day(0), 0, 0)]
+    assert read.value == 7
+
+
 def test_ratings_at_a_sale(spark):
     at = "2024-01-0{} 10:00:0{}".format
     sales = [("s1", "fig", at(2, 0), 1, 2.0), ("s1", "fig", at(2, 0), 1, 2.0), ("s2", "fig", at(2, 1), None, None),
              ("s3", None, at(3, 0), 1, 1.0), ("s4", "Fig", at(3, 0), 1, 1.0), ("s5", "fig", "2024-02-30 00:00:00", 1, 1.0)]
     reviews = [("r1", "fig", at(1, 0), 5, "x"), ("r1", "fig", at(1, 0), 5, "x"), ("r2", "fig", at(2, 0), 2, None),
                ("r3", "fig", at(1, 0), None, None), ("r4", None, at(1, 0), 1, None), ("r5", "fig", "bad", 1, None)]
-    accepted, _ = fruit.typed_sales(spark.createDataFrame(sales, SALES_SCHEMA))
-    got = fruit.rating_at_sale(accepted, spark.createDataFrame(
-        reviews, "uuid string, name string, review_datetime string, rating int, comment string"))
-    assert {r.order_uuid: (r.ratings, r.rating_avg) for r in got.collect()} == {
-        "s1": (1, 5.0), "s2": (2, 3.5), "s3": (0, None), "s4": (0, None)}
+    delivered = spark.createDataFrame(sales, SALES_SCHEMA)
+    accepted, _ = fruit.typed_sales(delivered)
+    rated = spark.createDataFrame(reviews, "uuid string, name string, review_datetime string, rating int, comment string")
+    for moments in (None, delivered.select("name", fruit.parse_sale_time().alias("sale_ts"))):
+        got = fruit.rating_at_sale(accepted, rated, moments).collect()
+        assert len(got) == 4
+        assert {r.order_uuid: (r.ratings, r.rating_avg) for r in got} == {
+            "s1": (1, 5.0), "s2": (2, 3.5), "s3": (0, None), "s4": (0, None)}
 
 
 def test_a_status_that_returns_opens_a_new_period(spark):
