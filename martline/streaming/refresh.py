@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,11 +55,16 @@ def refresh_batch(spark: SparkSession, targets: RefreshTargets, batch: DataFrame
     upto = F.filter(F.array(*(F.lit(h).cast("bigint") for h in hours)), lambda h: h >= F.col("landed_hour"))
     rows = wide_rows(targets.person, targets.card, targets.address, staged, "landed_hour")
     wide = rows.withColumn("hour", F.explode(upto)).drop("landed_hour")
-    write_partitions(wide.hint("rebalance", "hour"), targets.snapshot_table, ["hour"])
+    if not spark.catalog.tableExists(targets.snapshot_table):
+        write_snapshot(wide.limit(0), targets.snapshot_table, hours[0])  # creating it later would end the observation
+    written = Observation()
+    # Observed after the shuffle: of a shuffle without rows, Spark drops all that comes before it.
+    observed = wide.hint("rebalance", "hour").observe(written, F.min("hour").alias("first"))
+    write_partitions(observed, targets.snapshot_table, ["hour"])
     marts = band_marts(spark.table(targets.snapshot_table).where(F.col("hour").isin(hours)))
     write_partitions(marts, targets.mart_table, ["hour"])
     # Hours before the first client's line have no rows, whatever an earlier run left there.
-    first = rows.agg(F.min("landed_hour")).first()[0]
+    first = written.get["first"]
     for hour in hours:
         if first is None or hour < first:
             write_snapshot(wide.limit(0), targets.snapshot_table, hour)

@@ -144,6 +144,27 @@ def test_refresh_takes_no_more_jobs_for_more_hours(spark):
     assert jobs[1] <= jobs[0] + 3
 
 
+def test_refresh_joins_the_clients_once(spark):
+    read, db = spark.sparkContext.accumulator(0), fresh_database(spark, "t_refresh_reads")
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    person = spark.createDataFrame(spark.sparkContext.parallelize(PERSONS, 2).map(counted), "guid string, full_name string, gender string, age int")
+    card = spark.createDataFrame(CARDS, "card_id bigint, guid string, card_type string, amount decimal(12,2)")
+    address = spark.createDataFrame(ADDRESSES, "address_id bigint, guid string, province string, zip string, city string")
+    targets = RefreshTargets(person, card, address, f"{db}.staged", f"{db}.wide", f"{db}.mart")
+    # The first batch has no known client; the second is then replayed with the same lines.
+    for number, guids, hours in ((0, ["p9", None], []), (1, ["p8", "p1", "p1"], [2, 3]), (1, ["p8", "p1", "p1"], [2, 3])):
+        lines = [(guid, None, dt.datetime(2024, 3, 1, number + n, 5, tzinfo=UTC)) for n, guid in enumerate(guids)]
+        read.value = 0
+        refresh_batch(spark, targets, spark.createDataFrame(lines, "guid string, account string, landed_at timestamp"), number)
+        assert read.value == len(PERSONS)
+        for table in (targets.snapshot_table, targets.mart_table):
+            assert {r["hour"] for r in spark.table(table).collect()} == {2024030100 + h for h in hours}
+
+
 def test_band_mart_history_per_hour_and_empty(spark):
     person = spark.createDataFrame(PERSONS, "guid string, full_name string, gender string, age int")
     card = spark.createDataFrame(CARDS, "card_id bigint, guid string, card_type string, amount decimal(12,2)")
